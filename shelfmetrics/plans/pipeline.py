@@ -1,0 +1,108 @@
+"""The daily batch job: one snapshot of five tables in, four Parquet tables out.
+
+1. Read the batch's five CSV snapshots with their declared schemas.
+2. Build the daily staging tables; a day, store and product with differing
+   snapshots aborts the run (the check runs inside the staging aggregation).
+3. Aggregate the weekly fact with all thirteen metrics.
+4. Publish the store, product and calendar dimensions and the fact as
+   partitioned Parquet, each replacing its previous version whole, so a
+   rerun yields the same tables.
+5. Report how many rows were left out for a NULL key or a date outside the
+   calendar.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfmetrics.operators import dimensions as D
+from shelfmetrics.operators.weekly import weekly_fact
+from shelfmetrics.schemas import SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
+from shelfmetrics.sources.csv import read_csv
+from shelfmetrics.sources.parquet import read_partitioned, write_partitioned
+
+OUTPUTS = ("weekly_fact", "store_dim", "product_dim", "calendar_dim")
+
+DROP_REPORT = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+@dataclass
+class Published:
+    """Locations and partition columns of one run's outputs."""
+
+    paths: dict[str, str]
+    partition_columns: dict[str, str] = field(default_factory=lambda: dict(D.PARTITION_COLUMNS))
+    schemas: dict[str, T.StructType] = field(default_factory=dict)
+    dropped: list[tuple[str, str, int]] = field(default_factory=list)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return read_partitioned(spark, self.paths[name], self.schemas[name], self.partition_columns[name])
+
+
+def read_batch(spark: SparkSession, manifest: dict[str, str]) -> dict[str, DataFrame]:
+    """The five snapshots of a batch, typed; ``manifest`` maps table -> location."""
+    missing = [t for t in SNAPSHOT_TABLES if t not in manifest]
+    if missing:
+        raise ValueError(f"batch manifest lacks tables: {', '.join(missing)}")
+    return {t: read_csv(spark, manifest[t], SNAPSHOT_SCHEMAS[t]) for t in SNAPSHOT_TABLES}
+
+
+def dropped_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows the weekly fact leaves out, per table and reason.
+
+    One aggregation per fact table over its key columns only; calendar dates
+    come from the small calendar, broadcast by size.
+    """
+    days = tables["calendar"].where(F.col("cal_dt").isNotNull() & F.col("yr_wk_num").isNotNull()).select(
+        "cal_dt", F.lit(True).alias("_in_calendar")
+    ).distinct()
+
+    def report(df: DataFrame, name: str, date_col: str) -> DataFrame:
+        keyed = df.select(date_col, "store_key", "prod_key").join(
+            days.withColumnRenamed("cal_dt", date_col), date_col, "left"
+        )
+        null_key = F.col(date_col).isNull() | F.col("store_key").isNull() | F.col("prod_key").isNull()
+        agg = keyed.agg(
+            F.count_if(null_key).alias("null_key"),
+            F.count_if(~null_key & F.col("_in_calendar").isNull()).alias("outside_calendar"),
+        )
+        return agg.select(
+            F.explode(
+                F.array(
+                    F.struct(F.lit(name).alias("table_name"), F.lit("null_key").alias("reason"), F.col("null_key").alias("rows")),
+                    F.struct(F.lit(name).alias("table_name"), F.lit("outside_calendar").alias("reason"), F.col("outside_calendar").alias("rows")),
+                )
+            ).alias("r")
+        ).select("r.*")
+
+    return report(tables["sales"], "sales", "trans_dt").unionByName(report(tables["inventory"], "inventory", "cal_dt"))
+
+
+def run_weekly_job(spark: SparkSession, tables: dict[str, DataFrame], output_root: str) -> Published:
+    """Build and publish the dimensions and the weekly fact below ``output_root``."""
+    outputs = {
+        "store_dim": D.store_dim(tables["store"]),
+        "product_dim": D.product_dim(tables["product"]),
+        "calendar_dim": D.calendar_dim(tables["calendar"]),
+        "weekly_fact": weekly_fact(tables["sales"], tables["inventory"], tables["calendar"]),
+    }
+    published = Published(paths={name: f"{output_root}/{name}" for name in OUTPUTS})
+    for name in OUTPUTS:
+        df = outputs[name]
+        published.schemas[name] = df.schema
+        write_partitioned(df, published.paths[name], published.partition_columns[name])
+    published.dropped = [tuple(r) for r in dropped_rows(tables).collect()]
+    return published
+
+
+def run_batch(spark: SparkSession, manifest: dict[str, str], output_root: str) -> Published:
+    """Run the weekly job on one batch of CSV snapshots."""
+    return run_weekly_job(spark, read_batch(spark, manifest), output_root)
