@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.operators import daily as DL
 from shelfmetrics.operators import dimensions as D
-from shelfmetrics.plans.pipeline import OUTPUTS, Published
+from shelfmetrics.plans.weekly_job import OUTPUTS, Published
 from shelfmetrics.sources.parquet import is_string, stored_schema, value_column
 
 
