@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmetrics.operators import approx, arrivals, baskets, calendar as CAL, daily, dimensions as D, history, quality, reports
-from shelfmetrics.operators import snapshots, validation, weekly
+from shelfmetrics.operators import models, snapshots, validation, weekly
 from shelfmetrics.plans import catalog, export, load, merge, weekly_job
 from shelfmetrics.schemas import INVENTORY, PRODUCT, STORE
 from shelfmetrics.session import work_dir
@@ -459,3 +459,22 @@ def streaming_stockout_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "stockout_alerts")
     stockout_alerts.run(spark, sf_dir, f"{root}/alerts", f"{root}/checkpoint", pattern=f"{T.INVENTORY}.parquet")
     return stockout_alerts.current_alerts(spark, f"{root}/alerts")
+
+
+# Models.
+
+def demand_forecast_next_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.demand_forecast(_weekly(spark, sf_dir), T.calendar(spark, sf_dir))
+
+
+def stockout_risk_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    ds, di, _ = _daily(spark, sf_dir)
+    return models.stockout_risk(di, ds, T.inventory(spark, sf_dir), T.calendar(spark, sf_dir))
+
+
+def price_elasticity_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.price_elasticity(T.sales(spark, sf_dir))
+
+
+def product_clusters_by_sales_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.product_clusters(T.sales(spark, sf_dir), T.calendar(spark, sf_dir))
