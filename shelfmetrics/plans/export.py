@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,12 +47,14 @@ def publish_file(spark: SparkSession, df: DataFrame, root: str, file_name: str)
     token = uuid.uuid4().hex[:12]
     staging = f"{root}/.{file_name}.inprogress-{token}"
     final = f"{root}/{file_name}"
-    obs = Observation(f"export_{token}")
-    write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), staging)
+    # Counting scans only the columns the cut-off needs, so it costs far less
+    # than the CSV write itself.
+    rows = df.count()
+    write_csv(df, staging)
     if fs.exists(spark, final):
         fs.rename(spark, final, f"{root}/.{file_name}.replaced-{token}")
     fs.rename(spark, staging, final)
-    return int(obs.get["rows"])
+    return int(rows)
 
 
 def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, as_of: str | dt.date) -> DataFrame:
