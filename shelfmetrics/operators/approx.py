@@ -7,8 +7,6 @@ rows in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,16 +64,17 @@ def stratified_sales_sample(sales: DataFrame, fraction: float = 0.01, seed: int
     """Exactly ``ceil(fraction * n)`` random lines from each store's ``n`` lines.
 
     Every line draws a uniform random number; a stratum keeps its lines with
-    the smallest draws. Positions within a stratum come from a range-
-    partitioned sort, so a store holding a large share of all lines is
-    spread over many tasks rather than ranked in one.
+    the smallest draws. Only the narrow (store, draw, row id) triples are
+    ranked, by a range-partitioned sort that spreads a store holding a large
+    share of all lines over many tasks; the last kept draw of each store then
+    filters the full lines in a single further scan.
     """
     cols = sales.columns
     drawn = sales.withColumn("_r", F.rand(seed)).withColumn("_id", F.monotonically_increasing_id())
-    ranked = running_totals(drawn, ["store_key"], [F.col("_r").asc(), F.col("_id").asc()], {})
-    keep = F.col("_pos") <= F.ceil(F.lit(fraction) * F.col("_group_rows"))
-    return ranked.where(keep).select(*cols)
-
+    keys = drawn.select("store_key", "_r", "_id")
+    ranked = running_totals(keys, ["store_key"], [F.col("_r").asc(), F.col("_id").asc()], {})
+    kept = ranked.where(F.col("_pos") <= F.ceil(F.lit(fraction) * F.col("_group_rows")))
+    last = kept.groupBy("store_key").agg(F.max(F.struct("_r", "_id")).alias("_last")).withColumnRenamed("store_key", "_store")
+    joined = drawn.join(last, drawn["store_key"].eqNullSafe(last["_store"]))
+    return joined.where(F.struct("_r", "_id") <= F.col("_last")).select(*cols)
 
-def sample_size(n: int, fraction: float) -> int:
-    return math.ceil(fraction * n)

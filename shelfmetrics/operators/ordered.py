@@ -5,8 +5,9 @@ in a single task. Here the rows are instead range-partitioned by a global
 sort, which spreads even one huge group over many tasks; each task's totals
 per group form a small table whose prefix sums give every task its starting
 offsets; and a window confined to (task, group) finishes the running sums.
-The sorted rows are checkpointed so that both passes see the same
-partitioning, and the lineage is cut against executor loss.
+The sorted rows are written to the shared checkpoint folder so that both
+passes see the same partitioning, and the lineage is cut against executor
+loss.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmetrics.session import materialize
+
 
 def running_totals(
     df: DataFrame,
@@ -31,7 +34,7 @@ def running_totals(
     values = {"_pos": F.lit(1).cast("bigint"), **measures}
     data = df.select("*", *[values[n].alias(f"_v_{n}") for n in names])
     ordered = data.orderBy(*[F.col(g) for g in group_cols], *order_cols)
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
+    tagged = materialize(ordered.withColumn("_part", F.spark_partition_id()), "sorted")
 
     per_task = tagged.groupBy("_part", *group_cols).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from shelfmetrics.schemas import SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
 from shelfmetrics.sources import fs
 from shelfmetrics.sources.csv import write_csv
 
+# Rows per CSV part file. A part file is parsed by one task (quoted line
+# breaks make it unsplittable), so bounded parts keep the reload parallel.
+MAX_RECORDS_PER_FILE = 100_000
+
 EXPORT_RESULT = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("file_name", T.StringType()),
@@ -42,15 +47,24 @@ def snapshot_rows(tables: dict[str, DataFrame], as_of: dt.date) -> dict[str, Dat
     return out
 
 
-def publish_file(spark: SparkSession, df: DataFrame, root: str, file_name: str) -> int:
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several DataFrames in one job.
+
+    Counting reads no column but those the cut-offs need, so it costs far
+    less than the CSV writes themselves.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in frames.items()]
+    return {r["name"]: int(r["n"]) for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
+def publish_file(spark: SparkSession, df: DataFrame, root: str, file_name: str, rows: int | None = None) -> int:
     """Write ``df`` as ``root/file_name``, visible only once complete; returns rows written."""
     token = uuid.uuid4().hex[:12]
     staging = f"{root}/.{file_name}.inprogress-{token}"
     final = f"{root}/{file_name}"
-    # Counting scans only the columns the cut-off needs, so it costs far less
-    # than the CSV write itself.
-    rows = df.count()
-    write_csv(df, staging)
+    if rows is None:
+        rows = row_counts({"rows": df})["rows"]
+    write_csv(df, staging, max_records_per_file=MAX_RECORDS_PER_FILE)
     if fs.exists(spark, final):
         fs.rename(spark, final, f"{root}/.{file_name}.replaced-{token}")
     fs.rename(spark, staging, final)
@@ -65,10 +79,12 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str
     """
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     fs.mkdirs(spark, root)
+    frames = snapshot_rows(tables, as_of)
+    counts = row_counts(frames)
     rows = []
-    for name, df in snapshot_rows(tables, as_of).items():
+    for name, df in frames.items():
         file_name = f"{name}_{as_of.isoformat()}.csv"
-        rows.append((name, file_name, publish_file(spark, df, root, file_name), as_of))
+        rows.append((name, file_name, publish_file(spark, df, root, file_name, counts[name]), as_of))
     return spark.createDataFrame(rows, EXPORT_RESULT)
 
 
