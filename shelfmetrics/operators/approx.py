@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.functions.columns import all_not_null, business_year
+from shelfmetrics.functions.columns import business_year
 from shelfmetrics.operators.ordered import running_totals
 from shelfmetrics.operators.reports import sales_on_calendar
 

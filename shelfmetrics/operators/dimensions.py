@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 STORE_RENAMES = {"prov_state_desc": "prov_name", "prov_state_cd": "prov_code"}
 STORE_DROPS = ("store_size", "frnchs_flg")

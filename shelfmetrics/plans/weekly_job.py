@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmetrics.operators import dimensions as D
+from shelfmetrics.operators.calendar import calendar_integrity
 from shelfmetrics.operators.weekly import weekly_fact
 from shelfmetrics.schemas import SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
 from shelfmetrics.sources.csv import read_csv
@@ -86,8 +87,23 @@ def dropped_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return report(tables["sales"], "sales", "trans_dt").unionByName(report(tables["inventory"], "inventory", "cal_dt"))
 
 
-def run_weekly_job(spark: SparkSession, tables: dict[str, DataFrame], output_root: str) -> Published:
+def require_unique_calendar_dates(calendar: DataFrame, shown: int = 5) -> None:
+    """Stop the job when the calendar lists a date more than once.
+
+    The calendar is small and fixed in size, so this check is a tiny job.
+    """
+    dups = (
+        calendar_integrity(calendar).where(F.col("check") == "duplicate_date").select("cal_dt", "detail").limit(shown).collect()
+    )
+    if dups:
+        listed = ", ".join(f"{r['cal_dt']} ({r['detail']} rows)" for r in dups)
+        raise ValueError(f"calendar lists dates more than once: {listed}")
+
+
+def run_weekly_job(spark: SparkSession, tables: dict[str, DataFrame], output_root: str, check_calendar: bool = True) -> Published:
     """Build and publish the dimensions and the weekly fact below ``output_root``."""
+    if check_calendar:
+        require_unique_calendar_dates(tables["calendar"])
     outputs = {
         "store_dim": D.store_dim(tables["store"]),
         "product_dim": D.product_dim(tables["product"]),

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfmetrics.functions.files import parse_path
+from shelfmetrics.plans.weekly_job import run_batch
 from shelfmetrics.schemas import LANDING, SNAPSHOT_TABLES
 from shelfmetrics.streaming import changelog
 
@@ -126,6 +127,18 @@ def run(
     query.awaitTermination()
 
 
+def weekly_job_trigger(spark: SparkSession, output_root: str) -> Callable[[str, dict], None]:
+    """A publication callback that runs the weekly job on the batch's snapshots.
+
+    Each published batch date gets its own output folder, so a replayed
+    micro-batch rewrites the same folder and never mixes two batches.
+    """
+    def trigger(batch_dt: str, manifest: dict) -> None:
+        run_batch(spark, manifest, f"{output_root}/batch_dt={batch_dt}")
+
+    return trigger
+
+
 def refresh_history(spark: SparkSession, output: str) -> DataFrame:
     every = changelog.latest(spark, output, COMPLETIONS, ["batch_dt"])
     return published_batches(every).select("batch_dt", "completed_at", "published")

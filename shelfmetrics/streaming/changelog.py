@@ -20,13 +20,9 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest row of every key in a change log."""
+    """The rows of every key written by the newest batch that touched the key."""
     log_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(log_schema).parquet(path)
     newest = log.select("*", F.max("batch_id").over(Window.partitionBy(*keys)).alias("_newest"))
     return newest.where(F.col("batch_id") == F.col("_newest")).drop("batch_id", "_newest")
 
-
-def latest_groups(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """All rows of each key group as written by the newest batch that touched it."""
-    return latest(spark, path, schema, keys)

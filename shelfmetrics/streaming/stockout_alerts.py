@@ -113,4 +113,4 @@ def run(
 
 
 def current_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return changelog.latest_groups(spark, output, ALERTS, KEYS).where(F.col("alert_dt").isNotNull())
+    return changelog.latest(spark, output, ALERTS, KEYS).where(F.col("alert_dt").isNotNull())

@@ -1,7 +1,5 @@
 """Every query that ships a reference SQL statement returns exactly its rows."""
 
-import os
-
 import pytest
 
 from shelfmetrics import queries as Q

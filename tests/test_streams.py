@@ -75,3 +75,27 @@ def test_an_older_batch_completing_late_is_not_published(spark):
     assert got[dt.date(2024, 5, 15)] == (dt.datetime(2024, 5, 15, 19, 4), True)
     assert got[dt.date(2024, 5, 14)] == (dt.datetime(2024, 5, 15, 20, 4), False)
     assert published == ["2024-05-15"]
+
+
+def test_a_completed_real_batch_runs_the_weekly_job(spark, tiny):
+    from shelfmetrics.plans import export
+    from shelfmetrics.sources.landing import list_landing
+    from shelfmetrics.sources.parquet import read_partitioned
+
+    root = tempfile.mkdtemp(prefix="shelfmetrics-refresh-")
+    landing = f"{root}/landing"
+    export.export_snapshot(spark, T.source_tables(spark, tiny), landing, "2023-12-30")
+    listing = list_landing(spark, landing).select(F.concat(F.lit(landing + "/"), "path").alias("path"), "length", "modification_time")
+    listing.coalesce(1).write.parquet(f"{root}/listing")
+    out = f"{root}/published"
+    arrival_refresh.run(spark, f"{root}/listing", f"{root}/log", f"{root}/ck", on_publish=arrival_refresh.weekly_job_trigger(spark, out))
+    history = arrival_refresh.refresh_history(spark, f"{root}/log").collect()
+    assert [(r["batch_dt"], r["published"]) for r in history] == [(dt.date(2023, 12, 30), True)]
+    fact_path = f"{out}/batch_dt=2023-12-30/weekly_fact"
+    assert os.path.isdir(fact_path)
+    from shelfmetrics.operators.weekly import weekly_fact
+
+    expected = weekly_fact(T.sales(spark, tiny), T.inventory(spark, tiny), T.calendar(spark, tiny))
+    back = read_partitioned(spark, fact_path, expected.schema, "cal_dt")
+    assert back.count() == expected.count()
+    assert back.exceptAll(expected).count() == 0

@@ -6,7 +6,6 @@ import io
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmetrics.operators.weekly import weekly_fact
 from shelfmetrics.schemas import CALENDAR, INVENTORY, SALES
