@@ -123,3 +123,30 @@ def test_manifest_payload_round_trips_and_rejects_bad_payloads(spark):
     broken = spark.createDataFrame([("not json",)], "payload string")
     with pytest.raises(Exception, match="not valid JSON"):
         broken.select(manifest_url(F.col("payload"), "calendar")).collect()
+
+
+def test_outcome_alerts_on_missing_tables_and_triggers_when_ready(spark):
+    import json
+
+    from shelfmetrics.plans.arrival_check import check_batch
+
+    partial = [r for r in full_batch() if "sales" not in r[0] and "store" not in r[0]]
+    out = check_batch(listing(spark, partial), DAY)
+    assert not out.ready and out.missing == ["sales", "store"] and out.payload is None
+    assert "missing tables: sales, store" in out.alert
+    done = check_batch(listing(spark, full_batch()), DAY)
+    assert done.ready and done.alert is None
+    assert json.loads(done.payload)["conf"]["calendar"] == f"{ROOT}/calendar_2024-05-14.csv"
+
+
+def test_date_slice_reads_only_partitions_in_range(spark, tiny):
+    import contextlib
+    import io
+
+    from shelfmetrics import queries as Q
+
+    df = Q.published_fact_date_slice(spark, tiny)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(cal_dt" in buf.getvalue() and "(cal_dt#" in buf.getvalue()
