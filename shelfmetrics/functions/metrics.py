@@ -65,13 +65,26 @@ def potential_low_stock_impact() -> Column:
     )
 
 
-def weekly_metrics() -> list[Column]:
-    """Aggregates of the parts; the ratios are derived from them afterwards."""
+def closing_on_last_day(column: str, alias: str) -> Column:
+    """The stock value of the snapshot taken on the week's last day, else NULL."""
+    return F.max(F.when(F.col("snapshot_dt") == F.col("week_end_dt"), F.col(column))).cast("decimal(38,2)").alias(alias)
+
+
+def weekly_metrics(strict: bool = False) -> list[Column]:
+    """Aggregates of the parts; the ratios are derived from them afterwards.
+
+    Closing stock is the week's latest snapshot, or with ``strict`` only a
+    snapshot on the week's last calendar day.
+    """
+    closing = (
+        [closing_on_last_day("stock_on_hand_qty", "eow_stock_on_hand_qty"), closing_on_last_day("ordered_stock_qty", "eow_ordered_stock_qty")]
+        if strict
+        else [eow_stock_on_hand_qty(), eow_ordered_stock_qty()]
+    )
     return [
         total_sales_qty(),
         total_sales_amt(),
-        eow_stock_on_hand_qty(),
-        eow_ordered_stock_qty(),
+        *closing,
         total_cost_amt(),
         potential_low_stock_impact(),
         no_stock_impact(),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.columns import ratio
+from shelfmetrics.session import materialize
 
 
 def transaction_items(sales: DataFrame) -> DataFrame:
@@ -53,16 +54,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
     Min-label propagation over the undirected edges: each round a vertex
     takes the least label among itself and its neighbours, until no label
-    changes. Each round is a join and an aggregation; the labels are
-    checkpointed every round so the lineage stays short.
+    changes. Each round is a join and an aggregation; the labels are written
+    to the shared checkpoint folder every round so the lineage stays short.
     """
     undirected = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")).unionByName(
         edges.select(F.col(dst).alias("v"), F.col(src).alias("u"))
-    ).distinct().checkpoint()
-    labels = undirected.select("v").distinct().select("v", F.col("v").alias("label")).checkpoint()
+    ).distinct()
+    undirected = materialize(undirected, "pair_edges")
+    labels = materialize(undirected.select("v").distinct().select("v", F.col("v").alias("label")), "labels")
     for _ in range(max_rounds):
         proposals = undirected.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label")
-        new = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        new = materialize(labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")), "labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:

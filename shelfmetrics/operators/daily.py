@@ -92,12 +92,21 @@ def stock_value(stock_qty: str, sales_amt: str, sales_qty: str) -> F.Column:
     return F.try_divide(F.col(stock_qty) * F.col(sales_amt), F.col(sales_qty)).cast("decimal(38,6)")
 
 
-def daily_fact(daily_sales_df: DataFrame, daily_inventory_df: DataFrame) -> DataFrame:
+def daily_fact(
+    daily_sales_df: DataFrame,
+    daily_inventory_df: DataFrame,
+    low_stock: F.Column | None = None,
+    stock_on_hand_amt: F.Column | None = None,
+) -> DataFrame:
     """Align daily sales and stock on the key and flag the stock condition.
 
     A full outer join keeps out-of-stock days without sales and sales days
     without a snapshot. Both inputs are already hash-partitioned on the key
     by their aggregations, so the join adds no shuffle.
+
+    ``low_stock`` (a boolean column) and ``stock_on_hand_amt`` (a decimal
+    column) replace the default definitions: in stock but holding less than
+    the day's net units sold, and stock valued at the day's selling price.
     """
     s = daily_sales_df.withColumn("_has_sales", F.lit(True))
     joined = s.join(daily_inventory_df, KEY, "full")
@@ -116,11 +125,14 @@ def daily_fact(daily_sales_df: DataFrame, daily_inventory_df: DataFrame) -> Data
         "snapshot_dt",
         F.coalesce(F.col("out_of_stock_flg"), F.lit(0)).alias("out_of_stock_flg"),
     )
-    low = (F.col("out_of_stock_flg") == 0) & (F.col("stock_on_hand_qty") < F.col("sales_qty"))
+    if low_stock is None:
+        low_stock = (F.col("out_of_stock_flg") == 0) & (F.col("stock_on_hand_qty") < F.col("sales_qty"))
+    if stock_on_hand_amt is None:
+        stock_on_hand_amt = stock_value("stock_on_hand_qty", "sales_amt", "sales_qty")
     return out.select(
         "*",
-        F.when(low, 1).otherwise(0).alias("low_stock_flg"),
-        stock_value("stock_on_hand_qty", "sales_amt", "sales_qty").alias("stock_on_hand_amt"),
+        F.when(low_stock, 1).otherwise(0).alias("low_stock_flg"),
+        stock_on_hand_amt.cast("decimal(38,6)").alias("stock_on_hand_amt"),
     )
 
 

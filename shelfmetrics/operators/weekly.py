@@ -40,11 +40,13 @@ WEEKLY_COLUMNS = [
 ]
 
 
-def weekly_fact_from_daily(daily_fact_df: DataFrame, calendar: DataFrame) -> DataFrame:
+def weekly_fact_from_daily(daily_fact_df: DataFrame, calendar: DataFrame, strict: bool = False) -> DataFrame:
     """Aggregate daily fact rows to weeks and derive the ratio metrics."""
     dated = days_with_week(daily_fact_df, calendar)
-    agg = dated.groupBy("yr_wk_num", F.col("week_end_dt").alias("cal_dt"), "store_key", "prod_key").agg(
-        *M.weekly_metrics()
+    agg = (
+        dated.groupBy("yr_wk_num", "week_end_dt", "store_key", "prod_key")
+        .agg(*M.weekly_metrics(strict))
+        .withColumnRenamed("week_end_dt", "cal_dt")
     )
     return agg.select(
         "yr_wk_num",
@@ -68,7 +70,7 @@ def weekly_fact_from_daily(daily_fact_df: DataFrame, calendar: DataFrame) -> Dat
     )
 
 
-def weekly_fact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+def weekly_fact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, strict: bool = False) -> DataFrame:
     """Week x store x product fact with the thirteen metrics and in-stock share."""
     daily = daily_fact(daily_sales(sales), daily_inventory(inventory))
-    return weekly_fact_from_daily(daily, calendar)
+    return weekly_fact_from_daily(daily, calendar, strict)

@@ -48,6 +48,34 @@ class Published:
         return read_partitioned(spark, self.paths[name], self.schemas[name], self.partition_columns[name])
 
 
+def publish_weekly_fact(df: DataFrame, path: str) -> None:
+    """The weekly fact, one folder per week-end date."""
+    write_partitioned(df, path, D.PARTITION_COLUMNS["weekly_fact"])
+
+
+def publish_store_dim(df: DataFrame, path: str) -> None:
+    """The store dimension, one folder per country code."""
+    write_partitioned(df, path, D.PARTITION_COLUMNS["store_dim"])
+
+
+def publish_product_dim(df: DataFrame, path: str) -> None:
+    """The product dimension, one folder per product name."""
+    write_partitioned(df, path, D.PARTITION_COLUMNS["product_dim"])
+
+
+def publish_calendar_dim(df: DataFrame, path: str) -> None:
+    """The calendar dimension, one folder per week number (years share a folder)."""
+    write_partitioned(df, path, D.PARTITION_COLUMNS["calendar_dim"])
+
+
+PUBLISHERS = {
+    "weekly_fact": publish_weekly_fact,
+    "store_dim": publish_store_dim,
+    "product_dim": publish_product_dim,
+    "calendar_dim": publish_calendar_dim,
+}
+
+
 def read_batch(spark: SparkSession, manifest: dict[str, str]) -> dict[str, DataFrame]:
     """The five snapshots of a batch, typed; ``manifest`` maps table -> location."""
     missing = [t for t in SNAPSHOT_TABLES if t not in manifest]
@@ -114,7 +142,7 @@ def run_weekly_job(spark: SparkSession, tables: dict[str, DataFrame], output_roo
     for name in OUTPUTS:
         df = outputs[name]
         published.schemas[name] = df.schema
-        write_partitioned(df, published.paths[name], published.partition_columns[name])
+        PUBLISHERS[name](df, published.paths[name])
     published.dropped = [tuple(r) for r in dropped_rows(tables).collect()]
     return published
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfmetrics.sources import fs
+
 # An unquoted empty field means NULL; the reader is given a marker that never
 # occurs in the data as its NULL token so that a quoted "" stays an empty string.
 _READ_NULL_MARKER = "\u0001"
@@ -47,17 +49,30 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single: bool = False, max_records_per_file: int | None = None) -> None:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    single: bool = False,
+    max_records_per_file: int | None = None,
+    max_bytes: int | None = None,
+) -> None:
     """Write ``df`` as uncompressed CSV with header, replacing ``path``.
 
     ``single`` funnels the rows into one part file, as a one-file export
     requires; leave it off for large tables so every task writes its share.
+    ``max_bytes`` caps the size of any one written file: Spark can bound
+    records per file but not bytes, so sizes are checked after writing.
     """
     out = df.coalesce(1) if single else df
     writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.csv(path)
+    if max_bytes is not None:
+        spark = df.sparkSession
+        too_big = [(p, n) for p, n, _ in fs.list_files(spark, path) if n > max_bytes]
+        if too_big:
+            raise ValueError(f"CSV files over {max_bytes} bytes: {too_big[:5]}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

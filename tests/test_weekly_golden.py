@@ -136,3 +136,13 @@ def test_plan_stays_in_the_jvm_with_three_fact_shuffles(spark, sf):
     text = buf.getvalue()
     assert "ReadSchema: struct<prod_key:bigint,store_key:bigint,trans_dt:date,sales_qty:decimal(38,2),sales_amt:decimal(38,2),sales_cost:decimal(38,2)>" in text
     assert "PushedFilters: [IsNotNull(trans_dt), IsNotNull(store_key), IsNotNull(prod_key)]" in text
+
+
+def test_strict_closing_stock_needs_a_last_day_snapshot(spark):
+    sales = spark.createDataFrame(SALES_ROWS, SALES)
+    inventory = spark.createDataFrame(INVENTORY_ROWS, INVENTORY)
+    calendar = spark.createDataFrame(calendar_rows(), CALENDAR)
+    rows = {(r["yr_wk_num"], r["store_key"], r["prod_key"]): r for r in weekly_fact(sales, inventory, calendar, strict=True).collect()}
+    last = rows[(202501, 1, 10)]
+    assert last["eow_stock_on_hand_qty"] is None and last["eow_ordered_stock_qty"] is None and last["weeks_of_supply"] is None
+    assert rows[(202452, 1, 10)]["eow_stock_on_hand_qty"] == Decimal("5")
