@@ -385,3 +385,37 @@ def store_rank_within_market(weekly: DataFrame, stores: DataFrame) -> DataFrame:
     rev = store_week_revenue(weekly).join(store_rows(stores, "market_key"), "store_key", "left")
     w = Window.partitionBy("yr_wk_num", "market_key").orderBy(F.col("revenue").desc())
     return rev.select("yr_wk_num", "market_key", "store_key", "revenue", F.dense_rank().over(w).alias("dense_rank"))
+
+
+def stock_cover_days(daily_fact: DataFrame, days: int = 28) -> DataFrame:
+    """Days of stock cover on each snapshot day: stock over trailing mean daily units.
+
+    The trailing mean covers the ``days`` calendar days ending on the day
+    (days without sales count 0), through a date-range window per item.
+    """
+    day_no = F.unix_date("cal_dt")
+    w = Window.partitionBy(*PAIR).orderBy(day_no).rangeBetween(-(days - 1), Window.currentRow)
+    trailing = F.sum(F.coalesce(F.col("sales_qty"), F.lit(0)).cast("double")).over(w) / days
+    out = daily_fact.select("cal_dt", *PAIR, "snapshot_dt", "stock_on_hand_qty", trailing.alias("avg_daily_units"))
+    cover = F.when(F.col("avg_daily_units") > 0, F.col("stock_on_hand_qty").cast("double") / F.col("avg_daily_units"))
+    return out.where(F.col("snapshot_dt").isNotNull()).select(
+        "cal_dt", *PAIR, "stock_on_hand_qty", "avg_daily_units", cover.alias("cover_days")
+    )
+
+
+def weekly_region_rollup(weekly: DataFrame, stores: DataFrame) -> DataFrame:
+    """Weekly revenue, units and out-of-stock revenue by region, country and store, with subtotals."""
+    per_store = weekly.groupBy("yr_wk_num", "store_key").agg(
+        _sum("total_sales_amt").alias("a"), _sum("total_sales_qty").alias("q"), _sum("no_stock_impact").alias("i")
+    )
+    joined = per_store.join(store_rows(stores, "region", "cntry_cd"), "store_key", "left")
+    rolled = joined.rollup("yr_wk_num", "region", "cntry_cd", "store_key").agg(
+        _sum("a").alias("total_sales_amt"), _sum("q").alias("total_sales_qty"), _sum("i").alias("no_stock_impact"),
+        F.grouping_id().alias("_gid"),
+    )
+    level = (
+        F.when(F.col("_gid") == 0, "store").when(F.col("_gid") == 1, "country").when(F.col("_gid") == 3, "region").otherwise("week")
+    )
+    return rolled.where(F.col("_gid") < 15).select(
+        level.alias("level"), "yr_wk_num", "region", "cntry_cd", "store_key", "total_sales_amt", "total_sales_qty", "no_stock_impact"
+    )

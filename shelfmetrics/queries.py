@@ -478,3 +478,11 @@ def price_elasticity_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_clusters_by_sales_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.product_clusters(T.sales(spark, sf_dir), T.calendar(spark, sf_dir))
+
+
+def stock_cover_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.stock_cover_days(_daily(spark, sf_dir)[2])
+
+
+def weekly_region_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.weekly_region_rollup(_weekly(spark, sf_dir), T.stores(spark, sf_dir))
