@@ -18,6 +18,23 @@ from pyspark.sql import functions as F
 from shelfmetrics.session import materialize
 
 
+def dense_rank_within(df: DataFrame, group_cols: list[str], value: str, descending: bool = True) -> DataFrame:
+    """``df`` plus ``dense_rank``: 1 for the greatest (or least) ``value`` of its group.
+
+    Equal values share a rank and the next distinct value takes the next
+    integer. Ranks are positions among the group's distinct values, found
+    with :func:`running_totals`, so one very large group is ranked by many
+    tasks; the ranks then join back to the rows.
+    """
+    distinct_values = df.select(*group_cols, value).where(F.col(value).isNotNull()).distinct()
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    ranked = running_totals(distinct_values, group_cols, [order], {}).select(
+        *[F.col(g).alias(f"_k_{g}") for g in group_cols], F.col(value).alias("_k_value"), F.col("_pos").cast("int").alias("dense_rank")
+    )
+    cond = [df[g].eqNullSafe(ranked[f"_k_{g}"]) for g in group_cols] + [df[value] == ranked["_k_value"]]
+    return df.join(ranked, cond, "left").select(*df.columns, "dense_rank")
+
+
 def running_totals(
     df: DataFrame,
     group_cols: list[str],

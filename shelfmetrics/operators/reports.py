@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.columns import all_not_null, business_year, ratio
-from shelfmetrics.operators.ordered import running_totals
+from shelfmetrics.operators.ordered import dense_rank_within, running_totals
 
 PAIR = ["store_key", "prod_key"]
 
@@ -381,10 +381,16 @@ def stockout_lost_sales_ranking(weekly: DataFrame, top: int = 20) -> DataFrame:
 
 
 def store_rank_within_market(weekly: DataFrame, stores: DataFrame) -> DataFrame:
-    """Dense rank of stores by weekly revenue within their market."""
+    """Dense rank of stores by weekly revenue within their market.
+
+    A market's stores grow with the chain, so ranks come from a
+    range-partitioned sort of each week and market's distinct revenues
+    rather than from one window task per market. Weekly revenue is never
+    NULL (fact totals are 0 without sales).
+    """
     rev = store_week_revenue(weekly).join(store_rows(stores, "market_key"), "store_key", "left")
-    w = Window.partitionBy("yr_wk_num", "market_key").orderBy(F.col("revenue").desc())
-    return rev.select("yr_wk_num", "market_key", "store_key", "revenue", F.dense_rank().over(w).alias("dense_rank"))
+    ranked = dense_rank_within(rev, ["yr_wk_num", "market_key"], "revenue")
+    return ranked.select("yr_wk_num", "market_key", "store_key", "revenue", "dense_rank")
 
 
 def stock_cover_days(daily_fact: DataFrame, days: int = 28) -> DataFrame:

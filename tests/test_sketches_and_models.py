@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics import queries as Q
 from shelfmetrics.operators import approx, baskets, daily
-from shelfmetrics.operators.ordered import running_totals
+from shelfmetrics.operators.ordered import dense_rank_within, running_totals
 from shelfmetrics.sources import tables as T
 
 
@@ -26,6 +26,17 @@ def test_running_totals_match_a_sorted_cumulative_sum(spark):
     assert (out.groupby("g")["_group_rows"].first() == ref.groupby("g").size()).all()
 
 
+def test_dense_rank_within_matches_pandas_with_ties(spark):
+    # Made-up values: a hot group with many ties and a NULL group.
+    rows = [(g, i, float(i % 13)) for g, n in (("hot", 400), ("cold", 5), (None, 6)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, i int, v double").repartition(4)
+    out = dense_rank_within(df, ["g"], "v").toPandas().fillna({"g": "<null>"})
+    ref = pd.DataFrame(rows, columns=["g", "i", "v"]).fillna({"g": "<null>"})
+    ref["r"] = ref.groupby("g")["v"].rank(method="dense", ascending=False).astype(int)
+    m = out.merge(ref, on=["g", "i"])
+    assert len(m) == len(rows) and (m["dense_rank"] == m["r"]).all()
+
+
 def test_stratified_sample_takes_exactly_the_ceiling_per_store(spark, sf):
     sales = T.sales(spark, sf)
     sample = approx.stratified_sales_sample(sales, 0.01, seed=11)
