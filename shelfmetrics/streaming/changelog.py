@@ -8,7 +8,7 @@ The current table is the latest version of each key across the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,6 @@ def latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]
     """The rows of every key written by the newest batch that touched the key."""
     log_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(log_schema).parquet(path)
-    newest = log.select("*", F.max("batch_id").over(Window.partitionBy(*keys)).alias("_newest"))
-    return newest.where(F.col("batch_id") == F.col("_newest")).drop("batch_id", "_newest")
+    newest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")
 
