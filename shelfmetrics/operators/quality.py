@@ -29,11 +29,17 @@ def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
 def orphan_sales_keys(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Store and product keys of sales lines that no dimension row carries."""
 
+    # One pass over the lines: both reports roll up the same (store, product)
+    # aggregate, whose shuffle Spark reuses.
+    per_pair = sales.groupBy("store_key", "prod_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sales_amt").cast("decimal(38,2)").alias("a")
+    )
+
     def orphans(kind: str, key: str, dim: DataFrame) -> DataFrame:
         per_key = (
-            sales.where(F.col(key).isNotNull())
+            per_pair.where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("line_count"), F.sum("sales_amt").cast("decimal(38,2)").alias("sales_amt"))
+            .agg(F.sum("n").cast("bigint").alias("line_count"), F.sum("a").cast("decimal(38,2)").alias("sales_amt"))
         )
         known = dim.select(key).where(F.col(key).isNotNull()).distinct()
         return per_key.join(known, key, "left_anti").select(

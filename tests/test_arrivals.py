@@ -150,3 +150,19 @@ def test_date_slice_reads_only_partitions_in_range(spark, tiny):
     with contextlib.redirect_stdout(buf):
         df.explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(cal_dt" in buf.getvalue() and "(cal_dt#" in buf.getvalue()
+
+
+def test_scheduled_export_instant_does_not_depend_on_the_session_zone(spark):
+    from shelfmetrics.functions.files import scheduled_export_at
+
+    df = spark.createDataFrame([(DAY,)], "d date")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        values = []
+        for zone in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            values.append(df.select(F.unix_micros(scheduled_export_at(F.col("d"))).alias("us")).first()["us"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = int(dt.datetime(2024, 5, 14, 18, 0, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert values == [expected] * 3
