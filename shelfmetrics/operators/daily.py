@@ -41,7 +41,21 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def unique_snapshots(inventory: DataFrame, fail_on_conflict: bool = True) -> DataFrame:
+def sales_by_day(sales: DataFrame) -> DataFrame:
+    """Per day, store and product (NULL keys kept as groups): summed measures and line count.
+
+    :func:`daily_sales` is this table without its NULL-key groups; the line
+    counts also tell how many lines a weekly job leaves out.
+    """
+    return sales.groupBy(F.col("trans_dt").alias("cal_dt"), "store_key", "prod_key").agg(
+        F.sum("sales_qty").cast("decimal(38,2)").alias("sales_qty"),
+        F.sum("sales_amt").cast("decimal(38,2)").alias("sales_amt"),
+        F.sum("sales_cost").cast("decimal(38,2)").alias("cost_amt"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
+def unique_snapshots(inventory: DataFrame, fail_on_conflict: bool = True, keep_null_keys: bool = False) -> DataFrame:
     """One snapshot row per day, store and product, identical repeats merged.
 
     A key whose rows differ in any column aborts the job with that key in the
@@ -49,11 +63,16 @@ def unique_snapshots(inventory: DataFrame, fail_on_conflict: bool = True) -> Dat
     hash aggregation that removes the repeats: all rows of a key are equal
     exactly when, in every column, the values are all NULL or all non-NULL
     with equal least and greatest value.
+
+    With ``keep_null_keys`` rows with a NULL key part stay as groups of their
+    own (never checked, since they drop out of every staging table) and a
+    ``rows`` column counts the source rows of each group.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in SNAPSHOT_COLUMNS:
         aggs += [F.min(c).alias(c), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
-    agg = inventory.where(all_not_null(*KEY)).groupBy(*KEY).agg(*aggs)
+    rows = inventory if keep_null_keys else inventory.where(all_not_null(*KEY))
+    agg = rows.groupBy(*KEY).agg(*aggs)
     if fail_on_conflict:
         differs = F.lit(False)
         for c in SNAPSHOT_COLUMNS:
@@ -67,14 +86,19 @@ def unique_snapshots(inventory: DataFrame, fail_on_conflict: bool = True) -> Dat
             F.lit(", prod_key="),
             F.col("prod_key").cast("string"),
         )
-        agg = agg.where(fail_when(differs, message))
-    return agg.select(*KEY, *SNAPSHOT_COLUMNS)
+        agg = agg.where(fail_when(all_not_null(*KEY) & differs, message))
+    extra = [F.col("_n").alias("rows")] if keep_null_keys else []
+    return agg.select(*KEY, *SNAPSHOT_COLUMNS, *extra)
 
 
 def daily_inventory(inventory: DataFrame, fail_on_conflict: bool = True) -> DataFrame:
     """Daily stock staging with the stock levels renamed for the weekly metrics."""
-    snaps = unique_snapshots(inventory, fail_on_conflict)
-    return snaps.select(
+    return inventory_stage(unique_snapshots(inventory, fail_on_conflict))
+
+
+def inventory_stage(snaps: DataFrame) -> DataFrame:
+    """Rename de-duplicated snapshot rows (non-NULL keys) for the weekly metrics."""
+    return snaps.where(all_not_null(*KEY)).select(
         *KEY,
         F.col("inventory_on_hand_qty").alias("stock_on_hand_qty"),
         F.col("inventory_on_order_qty").alias("ordered_stock_qty"),

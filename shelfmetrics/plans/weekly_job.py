@@ -1,8 +1,9 @@
 """The daily batch job: one snapshot of five tables in, four Parquet tables out.
 
 1. Read the batch's five CSV snapshots with their declared schemas.
-2. Build the daily staging tables; a day, store and product with differing
-   snapshots aborts the run (the check runs inside the staging aggregation).
+2. Reduce sales and snapshots once to one row per day, store and product
+   (kept for the rest of the job); a day, store and product with differing
+   snapshots aborts the run (the check runs inside that aggregation).
 3. Aggregate the weekly fact with all thirteen metrics.
 4. Publish the store, product and calendar dimensions and the fact as
    partitioned Parquet, each replacing its previous version whole, so a
@@ -19,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import StorageLevel
+
+from shelfmetrics.functions.columns import all_not_null
+from shelfmetrics.operators import daily as DL
 from shelfmetrics.operators import dimensions as D
 from shelfmetrics.operators.calendar import calendar_integrity
-from shelfmetrics.operators.weekly import weekly_fact
-from shelfmetrics.schemas import SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
+from shelfmetrics.operators.weekly import weekly_fact_from_daily
+from shelfmetrics.schemas import KEY, SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
 from shelfmetrics.sources.csv import read_csv
 from shelfmetrics.sources.parquet import read_partitioned, write_partitioned
 
@@ -84,24 +89,32 @@ def read_batch(spark: SparkSession, manifest: dict[str, str]) -> dict[str, DataF
     return {t: read_csv(spark, manifest[t], SNAPSHOT_SCHEMAS[t]) for t in SNAPSHOT_TABLES}
 
 
-def dropped_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows the weekly fact leaves out, per table and reason.
+def staged_inputs(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Daily sales totals and de-duplicated snapshots, NULL-key groups included.
 
-    One aggregation per fact table over its key columns only; calendar dates
-    come from the small calendar, broadcast by size.
+    Both are kept (memory, spilling to disk) after their first use, so the
+    raw snapshot files are parsed a single time: the weekly fact and the
+    report of left-out rows both read these reduced tables, and the cached
+    tables keep their hash partitioning on the key, so the daily join still
+    needs no shuffle. A lost cache block is recomputed from its lineage.
     """
-    days = tables["calendar"].where(F.col("cal_dt").isNotNull() & F.col("yr_wk_num").isNotNull()).select(
+    sales_days = DL.sales_by_day(tables["sales"]).persist(StorageLevel.MEMORY_AND_DISK)
+    snapshots = DL.unique_snapshots(tables["inventory"], keep_null_keys=True).persist(StorageLevel.MEMORY_AND_DISK)
+    return sales_days, snapshots
+
+
+def staged_dropped_rows(sales_days: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rows the weekly fact leaves out, per table and reason, from the staged tables."""
+    days = calendar.where(F.col("cal_dt").isNotNull() & F.col("yr_wk_num").isNotNull()).select(
         "cal_dt", F.lit(True).alias("_in_calendar")
     ).distinct()
 
-    def report(df: DataFrame, name: str, date_col: str) -> DataFrame:
-        keyed = df.select(date_col, "store_key", "prod_key").join(
-            days.withColumnRenamed("cal_dt", date_col), date_col, "left"
-        )
-        null_key = F.col(date_col).isNull() | F.col("store_key").isNull() | F.col("prod_key").isNull()
+    def report(df: DataFrame, name: str, count_col: str) -> DataFrame:
+        keyed = df.select(*KEY, count_col).join(days, "cal_dt", "left")
+        null_key = ~all_not_null(*KEY)
         agg = keyed.agg(
-            F.count_if(null_key).alias("null_key"),
-            F.count_if(~null_key & F.col("_in_calendar").isNull()).alias("outside_calendar"),
+            F.coalesce(F.sum(F.when(null_key, F.col(count_col))), F.lit(0)).cast("bigint").alias("null_key"),
+            F.coalesce(F.sum(F.when(~null_key & F.col("_in_calendar").isNull(), F.col(count_col))), F.lit(0)).cast("bigint").alias("outside_calendar"),
         )
         return agg.select(
             F.explode(
@@ -112,7 +125,7 @@ def dropped_rows(tables: dict[str, DataFrame]) -> DataFrame:
             ).alias("r")
         ).select("r.*")
 
-    return report(tables["sales"], "sales", "trans_dt").unionByName(report(tables["inventory"], "inventory", "cal_dt"))
+    return report(sales_days, "sales", "lines").unionByName(report(snapshots, "inventory", "rows"))
 
 
 def require_unique_calendar_dates(calendar: DataFrame, shown: int = 5) -> None:
@@ -132,18 +145,26 @@ def run_weekly_job(spark: SparkSession, tables: dict[str, DataFrame], output_roo
     """Build and publish the dimensions and the weekly fact below ``output_root``."""
     if check_calendar:
         require_unique_calendar_dates(tables["calendar"])
+    sales_days, snapshots = staged_inputs(tables)
+    daily = DL.daily_fact(
+        sales_days.where(all_not_null(*KEY)).drop("lines"), DL.inventory_stage(snapshots.drop("rows"))
+    )
     outputs = {
         "store_dim": D.store_dim(tables["store"]),
         "product_dim": D.product_dim(tables["product"]),
         "calendar_dim": D.calendar_dim(tables["calendar"]),
-        "weekly_fact": weekly_fact(tables["sales"], tables["inventory"], tables["calendar"]),
+        "weekly_fact": weekly_fact_from_daily(daily, tables["calendar"]),
     }
     published = Published(paths={name: f"{output_root}/{name}" for name in OUTPUTS})
-    for name in OUTPUTS:
-        df = outputs[name]
-        published.schemas[name] = df.schema
-        PUBLISHERS[name](df, published.paths[name])
-    published.dropped = [tuple(r) for r in dropped_rows(tables).collect()]
+    try:
+        for name in OUTPUTS:
+            df = outputs[name]
+            published.schemas[name] = df.schema
+            PUBLISHERS[name](df, published.paths[name])
+        published.dropped = [tuple(r) for r in staged_dropped_rows(sales_days, snapshots, tables["calendar"]).collect()]
+    finally:
+        sales_days.unpersist()
+        snapshots.unpersist()
     return published
 
 

@@ -123,3 +123,43 @@ def test_load_is_all_or_nothing(spark, tiny):
     assert out["calendar"] == (tables.calendar(spark, tiny).count(), 0)
     assert spark.table("raw_store").count() == 0
     assert spark.table("raw_calendar").count() == out["calendar"][0]
+
+
+def test_weekly_job_reports_left_out_rows_and_publishes_four_tables(spark, tiny):
+    import duckdb
+
+    from shelfmetrics.operators.weekly import weekly_fact
+    from shelfmetrics.plans import weekly_job
+    from shelfmetrics.sources import tables
+
+    out = fresh("published")
+    published = weekly_job.run_weekly_job(spark, tables.source_tables(spark, tiny), out)
+    assert sorted(os.listdir(out)) == ["calendar_dim", "product_dim", "store_dim", "weekly_fact"]
+    got = {(t, r): n for t, r, n in published.dropped}
+    con = duckdb.connect()
+    sales = os.path.join(tiny, "sales_txn.parquet")
+    cal = os.path.join(tiny, "calendar_days.parquet")
+    null_key, outside = con.execute(
+        f"SELECT COUNT(*) FILTER (WHERE trans_dt IS NULL OR store_key IS NULL OR prod_key IS NULL),"
+        f" COUNT(*) FILTER (WHERE trans_dt IS NOT NULL AND store_key IS NOT NULL AND prod_key IS NOT NULL"
+        f" AND trans_dt NOT IN (SELECT cal_dt FROM '{cal}')) FROM '{sales}'"
+    ).fetchone()
+    assert got[("sales", "null_key")] == null_key and got[("sales", "outside_calendar")] == outside
+    expected = weekly_fact(tables.sales(spark, tiny), tables.inventory(spark, tiny), tables.calendar(spark, tiny))
+    assert published.read(spark, "weekly_fact").exceptAll(expected).count() == 0
+    assert published.read(spark, "weekly_fact").count() == expected.count()
+
+
+def test_weekly_job_publishes_nothing_on_conflicting_snapshots(spark, tiny):
+    from shelfmetrics.plans import weekly_job
+    from shelfmetrics.sources import tables
+
+    source = tables.source_tables(spark, tiny)
+    first = source["inventory"].where(F.col("cal_dt").isNotNull() & F.col("store_key").isNotNull() & F.col("prod_key").isNotNull()).limit(1)
+    changed = first.withColumn("inventory_on_hand_qty", F.col("inventory_on_hand_qty") + 1)
+    source["inventory"] = source["inventory"].unionByName(changed)
+    out = fresh("published")
+    with pytest.raises(Exception, match="differing inventory snapshots"):
+        weekly_job.run_weekly_job(spark, source, out)
+    assert not os.path.exists(os.path.join(out, "weekly_fact", "_SUCCESS"))
+    assert not os.path.exists(os.path.join(out, "store_dim"))
