@@ -10,7 +10,6 @@ product holding a large share of the lines never lands whole in one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmetrics.functions import metrics as M
 from shelfmetrics.operators.calendar import days_with_week

@@ -8,7 +8,6 @@ sub-folder per call, so concurrent runs never share output paths.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -103,11 +102,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def materialize(df, name: str):
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 

@@ -37,12 +37,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this process created earlier in the same run."""
-    fs, p = _path(spark, path)
-    fs.delete(p, True)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme and authority included)."""
     fs, p = _path(spark, path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmetrics.schemas import LANDING
 from shelfmetrics.sources import fs
@@ -26,13 +25,3 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
         when = dt.datetime.fromtimestamp(millis / 1000.0, tz=dt.timezone.utc)
         rows.append((rel, length, when))
     return spark.createDataFrame(rows, LANDING)
-
-
-def strip_prefix(landing: DataFrame, prefix: str) -> DataFrame:
-    """Paths of a listing with a bucket prefix removed."""
-    n = len(prefix)
-    return landing.select(
-        F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {n + 1})")).otherwise(F.col("path")).alias("path"),
-        "length",
-        "modification_time",
-    )

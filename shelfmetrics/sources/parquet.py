@@ -77,11 +77,3 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, by: s
     if isinstance(schema[by].dataType, T.StringType):
         df = df.withColumn(by, F.coalesce(F.col(value_column(by)), F.col(by)))
     return df.select(*[f.name for f in schema.fields])
-
-
-def partition_filter(by: str, values: list, string_column: bool) -> Column:
-    """A predicate on the folder column selecting the given logical values."""
-    if string_column:
-        tokens = [partition_token(F.lit(v)) for v in values]
-        return F.col(by).isin(*tokens)
-    return F.col(by).isin(*values)

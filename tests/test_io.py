@@ -163,3 +163,27 @@ def test_weekly_job_publishes_nothing_on_conflicting_snapshots(spark, tiny):
         weekly_job.run_weekly_job(spark, source, out)
     assert not os.path.exists(os.path.join(out, "weekly_fact", "_SUCCESS"))
     assert not os.path.exists(os.path.join(out, "store_dim"))
+
+
+def test_bad_rows_are_kept_aside_with_their_rules(spark):
+    flagged = validation.flag_rows(spark.createDataFrame([store(1), store(2, postal="12345678901")], STORE), "store")
+    assert [r["store_key"] for r in validation.clean_rows(flagged).collect()] == [1]
+    bad = validation.rejected_rows(flagged).collect()
+    assert [(r["store_key"], [(v["column_name"], v["rule"]) for v in r["_violations"]]) for r in bad] == [(2, [("postal_zip_cd", "too_long")])]
+
+
+def test_rule_report_names_bad_types_in_a_snapshot(spark):
+    path = fresh("store.csv")
+    text = spark.createDataFrame([("1", "x"), ("not a number", "y")], "store_key string, store_num string")
+    full = text.select(*[F.col(f.name) if f.name in text.columns else F.lit(None).cast("string").alias(f.name) for f in STORE.fields])
+    write_csv(full, path)
+    rules = {(r["key_value"], r["column_name"], r["rule"]) for r in load.rule_report(spark, "store", path).collect()}
+    assert rules == {("not a number", "store_key", "bad_type")}
+
+
+def test_scale_settings_size_partitions_to_the_input():
+    from shelfmetrics.session import scale_settings
+
+    conf = scale_settings(100 * 2**40, total_cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_settings(10 * 2**20, total_cores=8)["spark.sql.shuffle.partitions"] == "16"
