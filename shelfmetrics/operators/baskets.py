@@ -14,26 +14,63 @@ def transaction_items(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("prod_key").isNotNull() & (F.col("sales_qty") > 0)).select("trans_id", "prod_key").distinct()
 
 
-def frequent_product_pairs(sales: DataFrame, min_count: int = 20) -> DataFrame:
+# Baskets with more distinct frequent products than this may be set apart
+# as hot baskets, whose pairs are never formed one by one.
+HOT_BASKET_ITEMS = 200
+
+
+def frequent_product_pairs(sales: DataFrame, min_count: int = 20, hot_basket_items: int = HOT_BASKET_ITEMS) -> DataFrame:
     """Product pairs bought together in at least ``min_count`` transactions.
 
     A pair can only reach ``min_count`` if each product does, so baskets are
-    first cut down to their frequent products (the Apriori property) before
-    pairs are formed by a self-join on the transaction. Pair counts are then
-    partial-aggregated map-side.
+    first cut down to their frequent products (the Apriori property). Pairs
+    of ordinary baskets come from a self-join on the transaction, with
+    map-side partial counts.
+
+    The largest baskets (at most ``min_count - 1`` of them, each with more
+    than ``hot_basket_items`` frequent products) are set apart so that a
+    basket holding a large share of all lines never expands into all of its
+    pairs: since they are fewer than ``min_count``, every frequent pair also
+    occurs in an ordinary basket, and their contribution is added to those
+    candidate pairs only, by joining each candidate with the hot baskets
+    holding its first product and then its second. Counts stay exact.
     """
     items = transaction_items(sales)
     n_tx = items.select(F.count_distinct("trans_id")).scalar()
     support = items.groupBy("prod_key").agg(F.count(F.lit(1)).alias("n"))
     frequent = support.where(F.col("n") >= min_count)
     kept = items.join(frequent.select("prod_key"), "prod_key", "left_semi")
-    a = kept.select("trans_id", F.col("prod_key").alias("prod_a"))
-    b = kept.select("trans_id", F.col("prod_key").alias("prod_b"))
-    pairs = (
+    sizes = kept.groupBy("trans_id").agg(F.count(F.lit(1)).alias("k"))
+    hot = (
+        sizes.where(F.col("k") > hot_basket_items)
+        .orderBy(F.col("k").desc(), F.col("trans_id").asc())
+        .limit(max(min_count - 1, 0))
+        .select("trans_id")
+    )
+    n_hot = hot.select(F.count(F.lit(1))).scalar()
+    ordinary = kept.join(hot, "trans_id", "left_anti")
+    hot_items = kept.join(hot, "trans_id", "left_semi")
+    a = ordinary.select("trans_id", F.col("prod_key").alias("prod_a"))
+    b = ordinary.select("trans_id", F.col("prod_key").alias("prod_b"))
+    candidates = (
         a.join(b, "trans_id")
         .where(F.col("prod_a") < F.col("prod_b"))
         .groupBy("prod_a", "prod_b")
-        .agg(F.count(F.lit(1)).alias("pair_count"))
+        .agg(F.count(F.lit(1)).alias("ordinary_count"))
+        .where(F.col("ordinary_count") >= F.lit(min_count) - n_hot)
+    )
+    in_hot_a = hot_items.select(F.col("prod_key").alias("prod_a"), "trans_id")
+    in_hot_b = hot_items.select(F.col("prod_key").alias("prod_b"), "trans_id")
+    hot_counts = (
+        candidates.select("prod_a", "prod_b")
+        .join(in_hot_a, "prod_a")
+        .join(in_hot_b, ["prod_b", "trans_id"], "left_semi")
+        .groupBy("prod_a", "prod_b")
+        .agg(F.count(F.lit(1)).alias("hot_count"))
+    )
+    pairs = (
+        candidates.join(hot_counts, ["prod_a", "prod_b"], "left")
+        .select("prod_a", "prod_b", (F.col("ordinary_count") + F.coalesce("hot_count", F.lit(0))).alias("pair_count"))
         .where(F.col("pair_count") >= min_count)
     )
     na = frequent.select(F.col("prod_key").alias("prod_a"), F.col("n").alias("n_a"))

@@ -128,3 +128,27 @@ def test_sales_profile_clusters_cover_every_selling_product(spark, sf):
     out = Q.product_clusters_by_sales_profile(spark, sf).toPandas()
     assert out.prod_key.is_unique and out.cluster.between(0, 3).all()
     assert (out.peak_share > 0).all() and (out.peak_share <= 1).all()
+
+
+def test_frequent_pairs_stay_exact_with_huge_baskets(spark):
+    import itertools
+    import random
+    from collections import Counter
+    from decimal import Decimal
+
+    from shelfmetrics.schemas import SALES
+
+    # Made-up baskets: six huge ones (more than the hot-basket limit) and many small ones.
+    rng = random.Random(5)
+    carts = {t: set(range(1, 150 + 10 * t)) for t in range(1, 7)}
+    for t in range(100, 400):
+        carts[t] = set(rng.sample(range(1, 40), rng.randint(2, 5)))
+    rows = []
+    for t, prods in carts.items():
+        for p in sorted(prods):
+            rows.append((t, p, 1, None, 1200, Decimal("1.00"), None, Decimal("1.00"), None, None, None, None))
+    rows.append((999, 7, 1, None, 1200, Decimal("-1.00"), None, None, None, None, None, None))
+    df = spark.createDataFrame(rows, SALES)
+    got = {(r["prod_a"], r["prod_b"]): r["pair_count"] for r in baskets.frequent_product_pairs(df, min_count=5, hot_basket_items=100).collect()}
+    counts = Counter(pair for prods in carts.values() for pair in itertools.combinations(sorted(prods), 2))
+    assert got == {pair: n for pair, n in counts.items() if n >= 5}
