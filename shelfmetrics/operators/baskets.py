@@ -90,9 +90,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """Label each vertex with the least vertex id of its connected component.
 
     Min-label propagation over the undirected edges: each round a vertex
-    takes the least label among itself and its neighbours, until no label
-    changes. Each round is a join and an aggregation; the labels are written
-    to the shared checkpoint folder every round so the lineage stays short.
+    takes the least label among itself and its neighbours, then jumps to its
+    label's label (pointer jumping, which shortens long chains to a few
+    rounds), until no label changes. Labels are always vertices of the same
+    component and never increase, so the fixpoint is the component minimum.
+    Each round is two joins and an aggregation; the labels are written to the
+    shared checkpoint folder every round so the lineage stays short.
     """
     undirected = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")).unionByName(
         edges.select(F.col(dst).alias("v"), F.col(src).alias("u"))
@@ -101,7 +104,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     labels = materialize(undirected.select("v").distinct().select("v", F.col("v").alias("label")), "labels")
     for _ in range(max_rounds):
         proposals = undirected.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label")
-        new = materialize(labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")), "labels")
+        spread = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("v").alias("label"), F.col("label").alias("_via"))
+        jumped = spread.join(hop, "label", "left").select("v", F.least("label", F.coalesce("_via", "label")).alias("label"))
+        new = materialize(jumped, "labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:

@@ -152,3 +152,13 @@ def test_frequent_pairs_stay_exact_with_huge_baskets(spark):
     got = {(r["prod_a"], r["prod_b"]): r["pair_count"] for r in baskets.frequent_product_pairs(df, min_count=5, hot_basket_items=100).collect()}
     counts = Counter(pair for prods in carts.values() for pair in itertools.combinations(sorted(prods), 2))
     assert got == {pair: n for pair, n in counts.items() if n >= 5}
+
+
+def test_connected_components_on_a_long_chain_and_a_star(spark):
+    # Made-up graph: a 60-vertex chain numbered backwards, a star, and an isolated edge.
+    edges = [(i + 1, i) for i in range(100, 160)] + [(500, j) for j in range(501, 520)] + [(900, 901)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["v"]: r["label"] for r in baskets.connected_components(df).collect()}
+    assert all(got[v] == 100 for v in range(100, 161))
+    assert all(got[v] == 500 for v in range(500, 520))
+    assert got[900] == got[901] == 900
