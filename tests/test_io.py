@@ -187,3 +187,32 @@ def test_scale_settings_size_partitions_to_the_input():
     conf = scale_settings(100 * 2**40, total_cores=8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert scale_settings(10 * 2**20, total_cores=8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_incremental_merge_rewrites_only_touched_weeks_and_is_idempotent(spark, tiny):
+    from shelfmetrics.operators import snapshots
+    from shelfmetrics.operators.weekly import weekly_fact
+    from shelfmetrics.plans import merge
+    from shelfmetrics.sources import tables
+
+    base = tables.source_tables(spark, tiny)
+
+    def cut(day):
+        return {**base, "sales": snapshots.sales_as_of(base["sales"], day), "inventory": snapshots.inventory_as_of(base["inventory"], day)}
+
+    path = fresh("weekly_fact")
+    first = weekly_fact(cut("2023-06-14")["sales"], cut("2023-06-14")["inventory"], base["calendar"])
+    write_partitioned(first, path, "cal_dt")
+    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("cal_dt=")}
+    merge.merge_weekly_fact(spark, cut("2023-06-28"), path, "2023-06-14", "2023-06-28")
+    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("cal_dt=")}
+    touched = {"cal_dt=2023-06-17", "cal_dt=2023-06-24", "cal_dt=2023-07-01"}
+    assert {d for d in after if after[d] != before.get(d)} <= touched
+    assert all(after[d] == before[d] for d in before if d not in touched)
+    full = weekly_fact(cut("2023-06-28")["sales"], cut("2023-06-28")["inventory"], base["calendar"])
+    merged = read_partitioned(spark, path, first.schema, "cal_dt")
+    assert merged.count() == full.count() and merged.exceptAll(full).count() == 0
+    rows = sorted(map(str, merged.collect()))
+    merge.merge_weekly_fact(spark, cut("2023-06-28"), path, "2023-06-14", "2023-06-28")
+    again = read_partitioned(spark, path, first.schema, "cal_dt")
+    assert sorted(map(str, again.collect())) == rows
