@@ -41,15 +41,17 @@ def frequent_product_pairs(sales: DataFrame, min_count: int = 20, hot_basket_ite
     frequent = support.where(F.col("n") >= min_count)
     kept = items.join(frequent.select("prod_key"), "prod_key", "left_semi")
     sizes = kept.groupBy("trans_id").agg(F.count(F.lit(1)).alias("k"))
-    hot = (
-        sizes.where(F.col("k") > hot_basket_items)
+    # At most min_count - 1 transaction ids reach the driver.
+    hot_ids = [
+        r["trans_id"]
+        for r in sizes.where(F.col("k") > hot_basket_items)
         .orderBy(F.col("k").desc(), F.col("trans_id").asc())
         .limit(max(min_count - 1, 0))
-        .select("trans_id")
-    )
-    n_hot = hot.select(F.count(F.lit(1))).scalar()
-    ordinary = kept.join(hot, "trans_id", "left_anti")
-    hot_items = kept.join(hot, "trans_id", "left_semi")
+        .collect()
+    ]
+    n_hot = len(hot_ids)
+    is_hot = F.col("trans_id").isin(hot_ids) if hot_ids else F.lit(False)
+    ordinary = kept.where(~is_hot)
     a = ordinary.select("trans_id", F.col("prod_key").alias("prod_a"))
     b = ordinary.select("trans_id", F.col("prod_key").alias("prod_b"))
     candidates = (
@@ -57,8 +59,12 @@ def frequent_product_pairs(sales: DataFrame, min_count: int = 20, hot_basket_ite
         .where(F.col("prod_a") < F.col("prod_b"))
         .groupBy("prod_a", "prod_b")
         .agg(F.count(F.lit(1)).alias("ordinary_count"))
-        .where(F.col("ordinary_count") >= F.lit(min_count) - n_hot)
+        .where(F.col("ordinary_count") >= min_count - n_hot)
     )
+    if not hot_ids:
+        pairs = candidates.withColumnRenamed("ordinary_count", "pair_count")
+        return _pair_measures(pairs, frequent, n_tx)
+    hot_items = kept.where(is_hot)
     in_hot_a = hot_items.select(F.col("prod_key").alias("prod_a"), "trans_id")
     in_hot_b = hot_items.select(F.col("prod_key").alias("prod_b"), "trans_id")
     hot_counts = (
@@ -73,6 +79,11 @@ def frequent_product_pairs(sales: DataFrame, min_count: int = 20, hot_basket_ite
         .select("prod_a", "prod_b", (F.col("ordinary_count") + F.coalesce("hot_count", F.lit(0))).alias("pair_count"))
         .where(F.col("pair_count") >= min_count)
     )
+    return _pair_measures(pairs, frequent, n_tx)
+
+
+def _pair_measures(pairs: DataFrame, frequent: DataFrame, n_tx) -> DataFrame:
+    """Support, confidences and lift of counted pairs."""
     na = frequent.select(F.col("prod_key").alias("prod_a"), F.col("n").alias("n_a"))
     nb = frequent.select(F.col("prod_key").alias("prod_b"), F.col("n").alias("n_b"))
     return pairs.join(na, "prod_a").join(nb, "prod_b").select(
