@@ -425,3 +425,22 @@ def weekly_region_rollup(weekly: DataFrame, stores: DataFrame) -> DataFrame:
     return rolled.where(F.col("_gid") < 15).select(
         level.alias("level"), "yr_wk_num", "region", "cntry_cd", "store_key", "total_sales_amt", "total_sales_qty", "no_stock_impact"
     )
+
+
+def category_share_of_store_week(weekly: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's share of a store's weekly revenue.
+
+    Revenue is first summed per store, week and category, so the share's
+    denominator is a sum over a store-week's categories only.
+    """
+    per_cat = (
+        weekly.join(product_rows(products, "category_key", "category_name"), "prod_key", "left")
+        .groupBy("yr_wk_num", "store_key", "category_key", "category_name")
+        .agg(_sum("total_sales_amt").alias("revenue"))
+    )
+    store_week = Window.partitionBy("yr_wk_num", "store_key")
+    total = F.sum("revenue").over(store_week)
+    return per_cat.select(
+        "yr_wk_num", "store_key", "category_key", "category_name", "revenue",
+        F.try_divide(F.col("revenue").cast("double"), total.cast("double")).alias("revenue_share"),
+    )

@@ -486,3 +486,7 @@ def stock_cover_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_region_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.weekly_region_rollup(_weekly(spark, sf_dir), T.stores(spark, sf_dir))
+
+
+def category_share_of_store_week(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.category_share_of_store_week(_weekly(spark, sf_dir), T.products(spark, sf_dir))
