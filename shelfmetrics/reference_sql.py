@@ -6,7 +6,8 @@ table names). The statements document each operator's semantics and let the
 test suite check the Spark plans against an independent formulation.
 
 A statement may use another one as a sub-query by writing ``@name@``; the
-marker is replaced by that statement in parentheses.
+marker is replaced by that statement in parentheses. ``@name|t=u@`` does
+the same with table ``t`` read from ``u`` instead (several as ``t=u,v=w``).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import lru_cache
 from importlib import resources
 
 _PACKAGES = ("shelfmetrics.operators", "shelfmetrics.plans", "shelfmetrics.streaming")
-_MARKER = re.compile(r"@([a-z_0-9]+)@")
+_MARKER = re.compile(r"@([a-z_0-9]+)(?:\|([a-z_0-9=,]+))?@")
 
 
 @lru_cache(maxsize=None)
@@ -38,7 +39,12 @@ def statement(name: str) -> str:
     text = _files()[name]
 
     def expand(m: re.Match[str]) -> str:
-        return "(" + statement(m.group(1)) + ")"
+        inner = statement(m.group(1))
+        for pair in (m.group(2) or "").split(","):
+            if pair:
+                table, source = pair.split("=")
+                inner = re.sub(rf"\b{table}\b", source, inner)
+        return "(" + inner + ")"
 
     return _MARKER.sub(expand, text)
 
