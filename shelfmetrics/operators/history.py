@@ -164,3 +164,21 @@ def daily_sales_anomalies(sales: DataFrame, weeks: int = 8, min_refs: int = 4, t
         .select("store_key", "trans_dt", "revenue", "ref_mean", "ref_sd", z.alias("z"))
         .where(F.abs("z") >= threshold)
     )
+
+
+def replenishment_lead_time(daily_inventory: DataFrame) -> DataFrame:
+    """Days from the start of each stock-out streak to the next snapshot holding stock.
+
+    A snapshot holds stock when it is not flagged out of stock and its stock
+    on hand is above 0. Streaks not yet followed by such a snapshot have a
+    NULL restock date and lead time.
+    """
+    streaks = stockout_streaks(daily_inventory)
+    in_stock = (F.col("out_of_stock_flg") == 0) & (F.col("stock_on_hand_qty") > 0)
+    after = Window.partitionBy(*PAIR).orderBy("cal_dt").rowsBetween(1, Window.unboundedFollowing)
+    nxt = daily_inventory.select(
+        *PAIR, F.col("cal_dt").alias("streak_end"), F.min(F.when(in_stock, F.col("cal_dt"))).over(after).alias("restocked_dt")
+    )
+    return streaks.join(nxt, [*PAIR, "streak_end"], "left").select(
+        *PAIR, "streak_start", "streak_end", "restocked_dt", F.datediff("restocked_dt", "streak_start").alias("lead_days")
+    )

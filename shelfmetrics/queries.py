@@ -490,3 +490,7 @@ def weekly_region_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def category_share_of_store_week(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.category_share_of_store_week(_weekly(spark, sf_dir), T.products(spark, sf_dir))
+
+
+def replenishment_lead_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return history.replenishment_lead_time(daily_inventory_stage(spark, sf_dir))
