@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.columns import all_not_null, business_year, ratio
+from shelfmetrics.operators.daily import unique_snapshots
 from shelfmetrics.operators.ordered import dense_rank_within, running_totals
 
 PAIR = ["store_key", "prod_key"]
@@ -444,3 +445,31 @@ def category_share_of_store_week(weekly: DataFrame, products: DataFrame) -> Data
         "yr_wk_num", "store_key", "category_key", "category_name", "revenue",
         F.try_divide(F.col("revenue").cast("double"), total.cast("double")).alias("revenue_share"),
     )
+
+
+def promotion_stockout_risk(inventory: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Out-of-stock rates on promotion days against other days, per category and month.
+
+    Snapshots are de-duplicated by the staging rule (conflicting rows stop
+    the job), pre-aggregated per product and month, then joined to products.
+    """
+    snaps = unique_snapshots(inventory).where(F.col("promotion_flg").isNotNull() & F.col("out_of_stock_flg").isNotNull())
+    out = F.col("out_of_stock_flg") != 0
+    promo = F.col("promotion_flg")
+    per_prod = (
+        snaps.join(calendar_days(calendar, "yr_mnth_num"), "cal_dt")
+        .groupBy("yr_mnth_num", "prod_key")
+        .agg(
+            F.count_if(promo).alias("pd"), F.count_if(promo & out).alias("po"),
+            F.count_if(~promo).alias("bd"), F.count_if(~promo & out).alias("bo"),
+        )
+    )
+    agg = (
+        per_prod.join(product_rows(products, "category_key"), "prod_key", "left")
+        .groupBy("yr_mnth_num", "category_key")
+        .agg(*[F.sum(c).cast("bigint").alias(n) for c, n in (("pd", "promo_days"), ("po", "promo_out_days"), ("bd", "base_days"), ("bo", "base_out_days"))])
+    )
+    return agg.select(
+        "yr_mnth_num", "category_key", "promo_days", "promo_out_days", ratio("promo_out_days", "promo_days").alias("promo_out_rate"),
+        "base_days", "base_out_days", ratio("base_out_days", "base_days").alias("base_out_rate"),
+    )

@@ -494,3 +494,7 @@ def category_share_of_store_week(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def replenishment_lead_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.replenishment_lead_time(daily_inventory_stage(spark, sf_dir))
+
+
+def promotion_stockout_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.promotion_stockout_risk(T.inventory(spark, sf_dir), T.products(spark, sf_dir), T.calendar(spark, sf_dir))
