@@ -1,6 +1,7 @@
 """Every query that ships a reference SQL statement returns exactly its rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmetrics import queries as Q
 from shelfmetrics import reference_sql
@@ -24,3 +25,18 @@ def test_matches_reference_sql(spark, sf, name):
 def test_every_statement_is_named_for_a_query_or_a_shared_step():
     shared = {"landing_parsed_paths", "landing_arrived_tables"}
     assert set(reference_sql.names()) - set(NAMES) <= shared
+
+
+@pytest.mark.parametrize("name", ["weekly_inventory_fact", "business_date", "batch_completion_latency"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, tiny, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = getattr(Q, name)(spark, tiny)
+        stamps = [c for c, t in df.dtypes if t == "timestamp"]
+        rows = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    df = getattr(Q, name)(spark, tiny)
+    again = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns]).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, again))
