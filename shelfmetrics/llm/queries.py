@@ -9,12 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmetrics.llm.decontamination import contamination
+from shelfmetrics.llm.language_id import identify_language, train_language_id
+from shelfmetrics.llm.near_duplicates import near_duplicate_groups
 from shelfmetrics.llm.packing import pack_documents
+from shelfmetrics.llm.personal_data import KINDS, find_personal_data
+from shelfmetrics.llm.quality_model import score_quality
 from shelfmetrics.llm.repeated_passages import remove_repeated_passages
 from shelfmetrics.llm.token_files import token_digests, write_token_files
+from shelfmetrics.llm.toxicity import score_toxicity, train_toxicity
+from shelfmetrics.llm.vector_search import nearest_vectors
 from shelfmetrics.session import work_dir
 from shelfmetrics.sources.tables import read_table
 
@@ -33,6 +40,65 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def _fold(doc_id: Column, folds: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo the number of folds."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, from a model that has not seen one fifth of the labels."""
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(_fold(F.col("doc_id"), 5) != 0)
+    scored = score_toxicity(documents, train_toxicity(documents, labels))
+    held_out, predicted = _fold(F.col("doc_id"), 5) == 0, (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of personal data items in each document, with their places."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+
+    def listed(kinds: tuple[str, ...]) -> Column:
+        chosen = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = KINDS[:4]
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in base]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(KINDS).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and the one to keep of each."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats ten-word windows of benchmark items, and of which."""
+    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
+    digest = F.sha2(F.array_join("item_ids", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from a model that has not seen one quarter of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = _fold(F.col("doc_id"), 4) == 2
+    found = identify_language(documents, train_language_id(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled good, and whether to keep it."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    return score_quality(read_table(spark, folder, "documents"), trusted)
+
+
 def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and report each document's tokens as read back."""
     path = work_dir(spark, "token_files")

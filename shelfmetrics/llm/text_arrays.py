@@ -78,9 +78,6 @@ class Texts(NamedTuple):
     offsets: np.ndarray
     first_row: int
 
-    def __len__(self) -> int:
-        return len(self.offsets) - 1
-
 
 class Words(NamedTuple):
     """Words of consecutive texts; text i has the words firsts[i] to firsts[i+1]."""
@@ -89,10 +86,6 @@ class Words(NamedTuple):
     ends: np.ndarray
     firsts: np.ndarray
 
-    @property
-    def text_of(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
-
 
 def texts(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     """The column's texts in slices of about ``slice_bytes``; null counts as empty."""
@@ -123,10 +116,3 @@ def words(of: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
     ends[of.offsets[filled + 1] - 1] = inside[of.offsets[filled + 1] - 1]
     starts = np.flatnonzero(begins)
     return Words(starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, of.offsets))
-
-
-def whole_windows(of: Words, size: int) -> np.ndarray:
-    """Numbers of the words at which a window of ``size`` words of one text starts."""
-    n = of.firsts[-1]
-    left = np.repeat(of.firsts[1:], np.diff(of.firsts)) - np.arange(n)
-    return np.flatnonzero(left >= size)
