@@ -58,12 +58,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers of personal data items in each document, with their places."""
     found = find_personal_data(read_table(spark, folder, "documents"))
 
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     def listed(kinds: tuple[str, ...]) -> Column:
-        chosen = F.filter("spans", lambda s: s["kind"].isin(*kinds))
-        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.transform(of(*kinds), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = KINDS[:4]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in base]
+    counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(KINDS).alias("spans"))
 
 
