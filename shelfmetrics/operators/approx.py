@@ -31,7 +31,7 @@ def approx_distinct_products_per_store(sales: DataFrame, calendar: DataFrame) ->
 def basket_values(sales: DataFrame) -> DataFrame:
     """One row per basket (trans_id within its store) with its summed value."""
     return (
-        sales.where(F.col("store_key").isNotNull())
+        sales.where(F.col("store_key").isNotNull() & F.col("trans_id").isNotNull())
         .groupBy("store_key", "trans_id")
         .agg(F.sum("sales_amt").alias("value"))
         .where(F.col("value").isNotNull())

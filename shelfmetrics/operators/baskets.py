@@ -9,74 +9,40 @@ from shelfmetrics.functions.columns import ratio
 from shelfmetrics.session import materialize
 
 
-def transaction_items(sales: DataFrame) -> DataFrame:
-    """Distinct (transaction, product) of lines with positive quantity."""
-    return sales.where(F.col("prod_key").isNotNull() & (F.col("sales_qty") > 0)).select("trans_id", "prod_key").distinct()
+# Parts that each transaction's pairs are split into, whatever its size.
+PAIR_PARTS = 4
 
 
-# Baskets with more distinct frequent products than this may be set apart
-# as hot baskets, whose pairs are never formed one by one.
-HOT_BASKET_ITEMS = 200
+def transaction_items(sales: DataFrame) -> DataFrame:
+    """Distinct (transaction, product) of lines with positive quantity; lines without a transaction belong to none."""
+    known = F.col("trans_id").isNotNull() & F.col("prod_key").isNotNull()
+    return sales.where(known & (F.col("sales_qty") > 0)).select("trans_id", "prod_key").distinct()
 
 
-def frequent_product_pairs(sales: DataFrame, min_count: int = 20, hot_basket_items: int = HOT_BASKET_ITEMS) -> DataFrame:
+def frequent_product_pairs(sales: DataFrame, min_count: int = 20, parts: int = PAIR_PARTS) -> DataFrame:
     """Product pairs bought together in at least ``min_count`` transactions.
 
     A pair can only reach ``min_count`` if each product does, so baskets are
-    first cut down to their frequent products (the Apriori property). Pairs
-    of ordinary baskets come from a self-join on the transaction, with
-    map-side partial counts.
-
-    The largest baskets (at most ``min_count - 1`` of them, each with more
-    than ``hot_basket_items`` frequent products) are set apart so that a
-    basket holding a large share of all lines never expands into all of its
-    pairs: since they are fewer than ``min_count``, every frequent pair also
-    occurs in an ordinary basket, and their contribution is added to those
-    candidate pairs only, by joining each candidate with the hot baskets
-    holding its first product and then its second. Counts stay exact.
+    first cut down to their frequent products (the Apriori property) and
+    written once for the passes that follow. Pairs come from a self-join on
+    the transaction, with map-side partial counts. Each basket's first
+    products are dealt to ``parts`` keys by a hash of the product, and its
+    second products stand under all of them, so the pairs of one very large
+    basket are formed by several tasks.
     """
-    items = transaction_items(sales)
+    items = materialize(transaction_items(sales), "transaction_items")
     n_tx = items.select(F.count_distinct("trans_id")).scalar()
     support = items.groupBy("prod_key").agg(F.count(F.lit(1)).alias("n"))
     frequent = support.where(F.col("n") >= min_count)
     kept = items.join(frequent.select("prod_key"), "prod_key", "left_semi")
-    sizes = kept.groupBy("trans_id").agg(F.count(F.lit(1)).alias("k"))
-    # At most min_count - 1 transaction ids reach the driver.
-    hot_ids = [
-        r["trans_id"]
-        for r in sizes.where(F.col("k") > hot_basket_items)
-        .orderBy(F.col("k").desc(), F.col("trans_id").asc())
-        .limit(max(min_count - 1, 0))
-        .collect()
-    ]
-    n_hot = len(hot_ids)
-    is_hot = F.col("trans_id").isin(hot_ids) if hot_ids else F.lit(False)
-    ordinary = kept.where(~is_hot)
-    a = ordinary.select("trans_id", F.col("prod_key").alias("prod_a"))
-    b = ordinary.select("trans_id", F.col("prod_key").alias("prod_b"))
-    candidates = (
-        a.join(b, "trans_id")
+    part = F.pmod(F.hash("prod_key"), F.lit(parts))
+    a = kept.select("trans_id", F.col("prod_key").alias("prod_a"), part.alias("part"))
+    b = kept.select("trans_id", F.col("prod_key").alias("prod_b"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    pairs = (
+        a.join(b, ["trans_id", "part"])
         .where(F.col("prod_a") < F.col("prod_b"))
         .groupBy("prod_a", "prod_b")
-        .agg(F.count(F.lit(1)).alias("ordinary_count"))
-        .where(F.col("ordinary_count") >= min_count - n_hot)
-    )
-    if not hot_ids:
-        pairs = candidates.withColumnRenamed("ordinary_count", "pair_count")
-        return _pair_measures(pairs, frequent, n_tx)
-    hot_items = kept.where(is_hot)
-    in_hot_a = hot_items.select(F.col("prod_key").alias("prod_a"), "trans_id")
-    in_hot_b = hot_items.select(F.col("prod_key").alias("prod_b"), "trans_id")
-    hot_counts = (
-        candidates.select("prod_a", "prod_b")
-        .join(in_hot_a, "prod_a")
-        .join(in_hot_b, ["prod_b", "trans_id"], "left_semi")
-        .groupBy("prod_a", "prod_b")
-        .agg(F.count(F.lit(1)).alias("hot_count"))
-    )
-    pairs = (
-        candidates.join(hot_counts, ["prod_a", "prod_b"], "left")
-        .select("prod_a", "prod_b", (F.col("ordinary_count") + F.coalesce("hot_count", F.lit(0))).alias("pair_count"))
+        .agg(F.count(F.lit(1)).alias("pair_count"))
         .where(F.col("pair_count") >= min_count)
     )
     return _pair_measures(pairs, frequent, n_tx)
@@ -97,7 +63,7 @@ def _pair_measures(pairs: DataFrame, frequent: DataFrame, n_tx) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label each vertex with the least vertex id of its connected component.
 
     Min-label propagation over the undirected edges: each round a vertex
@@ -113,7 +79,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     ).distinct()
     undirected = materialize(undirected, "pair_edges")
     labels = materialize(undirected.select("v").distinct().select("v", F.col("v").alias("label")), "labels")
-    for _ in range(max_rounds):
+    while True:
         proposals = undirected.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label")
         spread = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label"))
         hop = spread.select(F.col("v").alias("label"), F.col("label").alias("_via"))
@@ -123,7 +89,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def product_affinity_groups(pairs: DataFrame) -> DataFrame:

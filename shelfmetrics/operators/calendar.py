@@ -107,5 +107,6 @@ def calendar_integrity(calendar: DataFrame) -> DataFrame:
             F.lit(None).cast("int").alias("yr_wk_num"),
             F.lit(None).cast("bigint").alias("detail"),
         )
+        .distinct()
     )
     return dup.unionByName(missing).unionByName(short).unionByName(split).unionByName(bad)

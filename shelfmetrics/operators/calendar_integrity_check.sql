@@ -17,5 +17,5 @@ WHERE n < 7 AND yr_wk_num <> (SELECT MIN(yr_wk_num) FROM w) AND yr_wk_num <> (SE
 UNION ALL
 SELECT 'split_week', NULL, yr_wk_num, NULL FROM w WHERE date_diff('day', lo, hi) + 1 <> n
 UNION ALL
-SELECT 'bad_derived', cal_dt, NULL, NULL FROM calendar_days
+SELECT DISTINCT 'bad_derived', cal_dt, NULL, NULL FROM calendar_days
 WHERE NOT COALESCE(yr_mnth_num = yr_num * 100 + mnth_num, FALSE) OR NOT COALESCE(yr_qtr_num = yr_num * 10 + qtr_num, FALSE)

@@ -95,12 +95,13 @@ def risk_features(daily_inventory: DataFrame, daily_sales: DataFrame, inventory:
         q.isNull().cast("double").alias("stock_unknown"),
         F.coalesce(F.col("out_of_stock_flg"), F.lit(0)).cast("double").alias("out_today"),
         F.log1p(F.greatest(F.coalesce(F.col("ordered_stock_qty").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_on_order"),
-        F.least(F.coalesce(days_to_delivery, F.lit(30.0)), F.lit(30.0)).alias("days_to_delivery"),
+        F.coalesce(days_to_delivery, F.lit(0.0)).alias("days_to_delivery"),
+        days_to_delivery.isNull().cast("double").alias("delivery_unknown"),
         F.log1p(F.greatest(F.coalesce(F.col("units"), F.lit(0.0)), F.lit(0.0))).alias("log_units"),
     )
 
 
-RISK_FEATURES = ["log_stock", "no_stock", "stock_unknown", "out_today", "log_on_order", "days_to_delivery", "log_units"]
+RISK_FEATURES = ["log_stock", "no_stock", "stock_unknown", "out_today", "log_on_order", "days_to_delivery", "delivery_unknown", "log_units"]
 
 
 def next_day_labels(daily_inventory: DataFrame) -> DataFrame:
@@ -147,11 +148,13 @@ def price_elasticity(sales: DataFrame, min_observations: int = 30) -> DataFrame:
             "prod_key",
             F.col("units").cast("double").alias("units"),
             (F.col("revenue_at_price").cast("double") / F.col("units").cast("double")).alias("price"),
+            # Equal prices must count once, so they are compared as decimals.
+            (F.col("revenue_at_price").cast("decimal(18,4)") / F.col("units").cast("decimal(18,2)")).alias("exact_price"),
         )
     )
     per_prod = obs.groupBy("prod_key").agg(
         F.count(F.lit(1)).alias("observations"),
-        F.count_distinct("price").alias("distinct_prices"),
+        F.count_distinct("exact_price").alias("distinct_prices"),
         F.regr_slope(F.log("units"), F.log("price")).alias("elasticity"),
     )
     return per_prod.where((F.col("observations") >= min_observations) & (F.col("distinct_prices") >= 2))

@@ -6,7 +6,7 @@ WITH o AS (
   WHERE store_key IS NOT NULL AND prod_key IS NOT NULL AND trans_dt IS NOT NULL AND sales_qty > 0 AND sales_price > 0
   GROUP BY prod_key, store_key, trans_dt
 )
-SELECT prod_key, CAST(COUNT(*) AS BIGINT) AS observations, CAST(COUNT(DISTINCT price) AS BIGINT) AS distinct_prices,
+SELECT prod_key, CAST(COUNT(*) AS BIGINT) AS observations, CAST(COUNT(DISTINCT round(price, 9)) AS BIGINT) AS distinct_prices,
        regr_slope(ln(units), ln(price)) AS elasticity
 FROM o GROUP BY prod_key
-HAVING COUNT(*) >= 30 AND COUNT(DISTINCT price) >= 2
+HAVING COUNT(*) >= 30 AND COUNT(DISTINCT round(price, 9)) >= 2

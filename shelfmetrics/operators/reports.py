@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfmetrics.functions.columns import all_not_null, business_year, ratio
 from shelfmetrics.operators.daily import unique_snapshots
 from shelfmetrics.operators.ordered import dense_rank_within, running_totals
+from shelfmetrics.session import materialize
 
 PAIR = ["store_key", "prod_key"]
 
@@ -390,6 +391,7 @@ def store_rank_within_market(weekly: DataFrame, stores: DataFrame) -> DataFrame:
     NULL (fact totals are 0 without sales).
     """
     rev = store_week_revenue(weekly).join(store_rows(stores, "market_key"), "store_key", "left")
+    rev = materialize(rev.select("yr_wk_num", "market_key", "store_key", "revenue").distinct(), "store_revenue")  # read by the ranking and the join back
     ranked = dense_rank_within(rev, ["yr_wk_num", "market_key"], "revenue")
     return ranked.select("yr_wk_num", "market_key", "store_key", "revenue", "dense_rank")
 
@@ -398,11 +400,13 @@ def stock_cover_days(daily_fact: DataFrame, days: int = 28) -> DataFrame:
     """Days of stock cover on each snapshot day: stock over trailing mean daily units.
 
     The trailing mean covers the ``days`` calendar days ending on the day
-    (days without sales count 0), through a date-range window per item.
+    (days without sales count 0), or the days since the item's first row where
+    those are fewer, through a date-range window per item.
     """
     day_no = F.unix_date("cal_dt")
     w = Window.partitionBy(*PAIR).orderBy(day_no).rangeBetween(-(days - 1), Window.currentRow)
-    trailing = F.sum(F.coalesce(F.col("sales_qty"), F.lit(0)).cast("double")).over(w) / days
+    so_far = Window.partitionBy(*PAIR).orderBy(day_no).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    trailing = F.sum(F.coalesce(F.col("sales_qty"), F.lit(0)).cast("double")).over(w) / F.least(F.lit(days), day_no - F.min(day_no).over(so_far) + 1)
     out = daily_fact.select("cal_dt", *PAIR, "snapshot_dt", "stock_on_hand_qty", trailing.alias("avg_daily_units"))
     cover = F.when(F.col("avg_daily_units") > 0, F.col("stock_on_hand_qty").cast("double") / F.col("avg_daily_units"))
     return out.where(F.col("snapshot_dt").isNotNull()).select(
@@ -411,17 +415,17 @@ def stock_cover_days(daily_fact: DataFrame, days: int = 28) -> DataFrame:
 
 
 def weekly_region_rollup(weekly: DataFrame, stores: DataFrame) -> DataFrame:
-    """Weekly revenue, units and out-of-stock revenue by region, country and store, with subtotals."""
+    """Weekly revenue, units and out-of-stock revenue by country, its regions and their stores, with subtotals."""
     per_store = weekly.groupBy("yr_wk_num", "store_key").agg(
         _sum("total_sales_amt").alias("a"), _sum("total_sales_qty").alias("q"), _sum("no_stock_impact").alias("i")
     )
     joined = per_store.join(store_rows(stores, "region", "cntry_cd"), "store_key", "left")
-    rolled = joined.rollup("yr_wk_num", "region", "cntry_cd", "store_key").agg(
+    rolled = joined.rollup("yr_wk_num", "cntry_cd", "region", "store_key").agg(
         _sum("a").alias("total_sales_amt"), _sum("q").alias("total_sales_qty"), _sum("i").alias("no_stock_impact"),
         F.grouping_id().alias("_gid"),
     )
     level = (
-        F.when(F.col("_gid") == 0, "store").when(F.col("_gid") == 1, "country").when(F.col("_gid") == 3, "region").otherwise("week")
+        F.when(F.col("_gid") == 0, "store").when(F.col("_gid") == 1, "region").when(F.col("_gid") == 3, "country").otherwise("week")
     )
     return rolled.where(F.col("_gid") < 15).select(
         level.alias("level"), "yr_wk_num", "region", "cntry_cd", "store_key", "total_sales_amt", "total_sales_qty", "no_stock_impact"

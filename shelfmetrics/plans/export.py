@@ -22,9 +22,10 @@ from shelfmetrics.schemas import SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
 from shelfmetrics.sources import fs
 from shelfmetrics.sources.csv import write_csv
 
-# Rows per CSV part file. A part file is parsed by one task (quoted line
-# breaks make it unsplittable), so bounded parts keep the reload parallel.
-MAX_RECORDS_PER_FILE = 100_000
+# Rows per CSV part file, about 256 MB of sales lines. A part file is parsed by
+# one task (quoted line breaks make it unsplittable), so bounded parts keep the
+# reload parallel.
+MAX_RECORDS_PER_FILE = 2_500_000
 
 EXPORT_RESULT = T.StructType([
     T.StructField("table_name", T.StringType()),

@@ -9,6 +9,8 @@ declared columns in order (case aside) rejects the file outright.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +43,13 @@ def column_ddl(table: str) -> str:
 
 
 def create_table(spark: SparkSession, table: str, location: str, prefix: str = "raw_") -> str:
-    """Create (or replace) the empty typed table ``<prefix><table>`` at ``location``."""
+    """Create (or replace) the empty typed table ``<prefix><table>`` below ``location``.
+
+    Each creation takes a new folder, so the table starts empty even where an
+    earlier one left its files.
+    """
     name = f"{prefix}{table}"
+    location = f"{location.rstrip('/')}/{uuid.uuid4().hex[:12]}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({column_ddl(table)}) USING parquet LOCATION '{location}'")
     return name

@@ -31,8 +31,10 @@ def touched_weeks(calendar: DataFrame, t0: str | dt.date, t1: str | dt.date) ->
 def recompute_touched(tables: dict[str, DataFrame], t0: str | dt.date, t1: str | dt.date) -> DataFrame:
     """Weekly fact rows of the touched weeks, from the batch cut off at ``t1``."""
     days = touched_weeks(tables["calendar"], t0, t1)
-    sales = tables["sales"].join(days.withColumnRenamed("cal_dt", "trans_dt"), "trans_dt", "left_semi")
-    inventory = tables["inventory"].join(days, "cal_dt", "left_semi")
+    # The literal bounds reach the scans, so history outside them is not read.
+    first, last = days.agg(F.min("cal_dt"), F.max("cal_dt")).first()
+    sales = tables["sales"].where(F.col("trans_dt").between(F.lit(first), F.lit(last))).join(days.withColumnRenamed("cal_dt", "trans_dt"), "trans_dt", "left_semi")
+    inventory = tables["inventory"].where(F.col("cal_dt").between(F.lit(first), F.lit(last))).join(days, "cal_dt", "left_semi")
     calendar = tables["calendar"]
     return weekly_fact(sales, inventory, calendar)
 

@@ -1,4 +1,4 @@
--- All-or-nothing loads of the 2023-06-30 export: a table with any row over a declared length or NULL in a NOT NULL column stays empty.
+-- All-or-nothing loads of an export up to the calendar's end: a table with any row over a declared length or NULL in a NOT NULL column stays empty.
 WITH store_bad AS (
   SELECT COUNT(*) AS n FROM stores
   WHERE length(store_num) > 30 OR length(store_desc) > 150 OR length(addr) > 500 OR length(city) > 50
@@ -12,9 +12,9 @@ WITH store_bad AS (
 SELECT 'calendar' AS table_name,
        CAST(CASE WHEN (SELECT n FROM cal_bad) > 0 THEN 0 ELSE (SELECT COUNT(*) FROM calendar_days) END AS BIGINT) AS rows_loaded,
        CAST((SELECT n FROM cal_bad) AS BIGINT) AS bad_rows
-UNION ALL SELECT 'inventory', (SELECT COUNT(*) FROM inventory_snap WHERE cal_dt <= DATE '2023-06-30'), 0
+UNION ALL SELECT 'inventory', (SELECT COUNT(*) FROM inventory_snap WHERE cal_dt <= (SELECT MAX(cal_dt) FROM calendar_days)), 0
 UNION ALL SELECT 'product', (SELECT COUNT(*) FROM products), 0
-UNION ALL SELECT 'sales', (SELECT COUNT(*) FROM sales_txn WHERE trans_dt <= DATE '2023-06-30'), 0
+UNION ALL SELECT 'sales', (SELECT COUNT(*) FROM sales_txn WHERE trans_dt <= (SELECT MAX(cal_dt) FROM calendar_days)), 0
 UNION ALL SELECT 'store',
        CASE WHEN (SELECT n FROM store_bad) > 0 THEN 0 ELSE (SELECT COUNT(*) FROM stores) END,
        (SELECT n FROM store_bad)

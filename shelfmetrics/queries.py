@@ -157,8 +157,9 @@ def snapshot_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "raw_load")
-    export.export_snapshot(spark, T.source_tables(spark, sf_dir), f"{root}/landing", AS_OF)
-    return load.raw_table_load(spark, export.snapshot_manifest(f"{root}/landing", AS_OF), f"{root}/tables")
+    as_of = _calendar_end(spark, sf_dir)
+    export.export_snapshot(spark, T.source_tables(spark, sf_dir), f"{root}/landing", as_of)
+    return load.raw_table_load(spark, export.snapshot_manifest(f"{root}/landing", as_of), f"{root}/tables")
 
 
 def row_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -182,8 +183,8 @@ SELECT f.cal_dt, s.cntry_cd, p.category_name,
        SUM(f.total_sales_qty) AS units,
        SUM(f.no_stock_impact) AS revenue_on_out_of_stock_days
 FROM published_weekly_fact f
-JOIN published_store_dim s ON f.store_key = s.store_key
-JOIN published_product_dim p ON f.prod_key = p.prod_key
+LEFT JOIN (SELECT DISTINCT store_key, cntry_cd FROM published_store_dim) s ON f.store_key = s.store_key
+LEFT JOIN (SELECT DISTINCT prod_key, category_name FROM published_product_dim) p ON f.prod_key = p.prod_key
 WHERE f.cal_dt BETWEEN :from_dt AND :to_dt
 GROUP BY f.cal_dt, s.cntry_cd, p.category_name
 """
@@ -274,7 +275,7 @@ def batch_arrival_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def arrival_triggered_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "arrival_refresh")
-    arrival_refresh.run(spark, sf_dir, f"{root}/completions", f"{root}/checkpoint", pattern=f"{T.LANDING}.parquet")
+    arrival_refresh.run(spark, T.stream_source(spark, sf_dir, T.LANDING), f"{root}/completions", f"{root}/checkpoint")
     return arrival_refresh.refresh_history(spark, f"{root}/completions")
 
 
@@ -451,13 +452,13 @@ def product_affinity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def streaming_daily_store_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "daily_store_sales")
-    daily_store_sales.run(spark, sf_dir, f"{root}/totals", f"{root}/checkpoint", pattern=f"{T.SALES}.parquet")
+    daily_store_sales.run(spark, T.stream_source(spark, sf_dir, T.SALES), f"{root}/totals", f"{root}/checkpoint")
     return daily_store_sales.current_totals(spark, f"{root}/totals")
 
 
 def streaming_stockout_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "stockout_alerts")
-    stockout_alerts.run(spark, sf_dir, f"{root}/alerts", f"{root}/checkpoint", pattern=f"{T.INVENTORY}.parquet")
+    stockout_alerts.run(spark, T.stream_source(spark, sf_dir, T.INVENTORY), f"{root}/alerts", f"{root}/checkpoint")
     return stockout_alerts.current_alerts(spark, f"{root}/alerts")
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmetrics.sources import fs
+
 SALES = "sales_txn"
 INVENTORY = "inventory_snap"
 STORES = "stores"
@@ -22,6 +24,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_source(spark: SparkSession, folder: str, name: str) -> str:
+    """The path from which a stream reads one table, a folder of part files or a single file.
+
+    A stream takes folders only; a pattern that matches just the one file stands for it.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return path if fs.is_folder(spark, path) else f"{path[:-1]}[t]"
+
+
 def sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SALES)
 

@@ -138,7 +138,7 @@ def test_frequent_pairs_stay_exact_with_huge_baskets(spark):
 
     from shelfmetrics.schemas import SALES
 
-    # Made-up baskets: six huge ones (more than the hot-basket limit) and many small ones.
+    # Made-up baskets: six huge ones, many small ones, and lines without a transaction.
     rng = random.Random(5)
     carts = {t: set(range(1, 150 + 10 * t)) for t in range(1, 7)}
     for t in range(100, 400):
@@ -148,8 +148,9 @@ def test_frequent_pairs_stay_exact_with_huge_baskets(spark):
         for p in sorted(prods):
             rows.append((t, p, 1, None, 1200, Decimal("1.00"), None, Decimal("1.00"), None, None, None, None))
     rows.append((999, 7, 1, None, 1200, Decimal("-1.00"), None, None, None, None, None, None))
+    rows += [(None, p, 1, None, 1200, Decimal("1.00"), None, None, None, None, None, None) for p in range(1, 300)]
     df = spark.createDataFrame(rows, SALES)
-    got = {(r["prod_a"], r["prod_b"]): r["pair_count"] for r in baskets.frequent_product_pairs(df, min_count=5, hot_basket_items=100).collect()}
+    got = {(r["prod_a"], r["prod_b"]): r["pair_count"] for r in baskets.frequent_product_pairs(df, min_count=5).collect()}
     counts = Counter(pair for prods in carts.values() for pair in itertools.combinations(sorted(prods), 2))
     assert got == {pair: n for pair, n in counts.items() if n >= 5}
 
