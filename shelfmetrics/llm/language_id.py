@@ -124,14 +124,15 @@ def fit(column: pa.ChunkedArray, labels: np.ndarray, languages: list[str], idf:
     return model
 
 
-def train_language_id(documents: DataFrame, sample: int = 8000) -> LanguageModel:
+def train_language_id(documents: DataFrame, sample: int = 6000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the given documents; rows with a null in either are left out."""
     known = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     n = known.count()
     counts = known.select("text").mapInArrow(_count_documents, "feature bigint, n bigint").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(FEATURES)
     frequency[counts["feature"].to_numpy()] = counts["n"].to_numpy()
-    table = known.orderBy(F.xxhash64("doc_id")).limit(sample).select("text", "lang").toArrow()
+    drawn = known.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample)
+    table = known.join(F.broadcast(drawn), "doc_id", "left_semi").select("text", "lang").toArrow()
     languages = sorted(set(table["lang"].to_pylist()))
     labels = np.array([languages.index(x) for x in table["lang"].to_pylist()], np.int64)
     return fit(table["text"], labels, languages, np.log((1 + n) / (1 + frequency)) + 1)

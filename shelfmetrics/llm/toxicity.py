@@ -211,10 +211,14 @@ def fit(column: pa.ChunkedArray, labels: np.ndarray, rounds: int = 40) -> Toxici
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 2000) -> ToxicityModel:
-    """Fit on at most ``sample`` documents of each label; null labels and texts are left out."""
-    known = documents.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)"), "doc_id")
-    drawn = [known.where((F.col("toxic") == k) & F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(sample) for k in (0, 1)]
-    table = drawn[0].unionByName(drawn[1]).select("text", "toxic").toArrow()
+    """Fit on at most ``sample`` labels of each kind; null labels and documents without text are left out.
+
+    The labels are drawn first and the few drawn are broadcast, so no text is shuffled.
+    """
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(sample) for k in (0, 1)]
+    texts_of = documents.select("doc_id", "text").where("text is not null")
+    table = texts_of.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").select("text", "toxic").toArrow()
     return fit(table["text"], table["toxic"].to_numpy().astype(int))
 
 
