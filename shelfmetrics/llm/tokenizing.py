@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 # Words remembered by one Python worker, about 200 bytes each.
@@ -12,6 +13,8 @@ REMEMBERED_WORDS = 600_000
 # A space with another space on either side may be merged with it by a
 # tokenizer, so a text is cut at single spaces only.
 _SINGLE_SPACE = re.compile(r"(?<! ) (?! )")
+# Letters, then something that starts with ASCII punctuation: tokenizers part them there.
+_ENDING = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~].*)", re.DOTALL)
 
 
 class WordwiseEncoder:
@@ -20,8 +23,9 @@ class WordwiseEncoder:
     The byte-level and word-level BPE tokenizers never join characters across a
     single space, and a space belongs to the word after it. A text is thus the
     sequence of its first word and further words with a leading space, and each
-    may be looked up where it was seen before. Texts that name special tokens
-    are ordinary text.
+    may be looked up where it was seen before. Punctuation after a word is looked
+    up by itself, since a word occurs with several endings. Texts that name special
+    tokens are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -32,13 +36,41 @@ class WordwiseEncoder:
         self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
+        self._endings: dict[str, bytes] = {}
+        self._starts: dict[str, bytes] = {}  # words without a space before them
+        # How the model sees a word of ASCII letters that follows a space.
+        normalizer = self._tokenizer.normalizer
+        normal = normalizer.normalize_str(" A") if normalizer else " A"
+        self._mark = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)[-1][0][:-1]
+        self._lowers = normal.endswith("a")
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         import numpy as np
 
-        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False) if pieces else []
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of the given words, which follow a space."""
+        known, endings = self._known, self._endings
+        parted = {word: m.groups() for word in new if (m := _ENDING.fullmatch(word))}
+        plain = [w for w in dict.fromkeys([*(w for w in new if w not in parted), *(a for a, _ in parted.values())]) if w not in known]
+        self._learn_letters([w for w in plain if w.isascii() and w.isalpha()])
+        plain = [w for w in plain if w not in known]
+        known.update(zip(plain, self._ids([" " + w for w in plain]), strict=True))
+        last = [e for e in dict.fromkeys(e for _, e in parted.values()) if e not in endings]
+        endings.update(zip(last, self._ids(last), strict=True))
+        known.update((word, known[a] + endings[b]) for word, (a, b) in parted.items())
+
+    def _learn_letters(self, new: list[str]) -> None:
+        """Words of ASCII letters go straight to the model, once for all spellings that it lowers."""
+        known, model = self._known, self._tokenizer.model
+        for word in new:
+            base = word.lower() if self._lowers else word
+            if base not in known:
+                known[base] = array("I", [t.id for t in model.tokenize(self._mark + base)]).tobytes()
+            known[word] = known[base]
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         parts = _SINGLE_SPACE.split(text) if "  " in text else text.split(" ")
@@ -48,10 +80,17 @@ class WordwiseEncoder:
         except KeyError:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-            new = [p for p in dict.fromkeys(parts[1:]) if p not in known]
-            known.update(zip(new, self._ids([" " + p for p in new]), strict=True))
+                self._endings.clear()
+            self._learn([p for p in dict.fromkeys(parts[1:]) if p not in known])
             rest = [known[p] for p in parts[1:]]
-        return self._ids(parts[:1])[0] + b"".join(rest) if text else b""
+        if not text:
+            return b""
+        start = self._starts.get(parts[0])
+        if start is None:
+            if len(self._starts) > REMEMBERED_WORDS // 10:
+                self._starts.clear()
+            start = self._starts[parts[0]] = self._ids(parts[:1])[0]
+        return start + b"".join(rest)
 
 
 @lru_cache(maxsize=2)
