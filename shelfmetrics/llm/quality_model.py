@@ -82,7 +82,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _asked(table: pa.Table) -> pa.Table:
-    grams, _ = _distinct_grams(table["text"], counted=False)
+    grams = sorted(_distinct_grams(table["text"], counted=False)[0])  # in order, they compress better
     return pa.table([pa.array(grams, pa.string()), pa.array(np.full(len(grams), table["part"][0].as_py()), pa.int32())], names=["gram", "part"])
 
 
@@ -145,11 +145,11 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     """
     ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "lang")
-    dealt = source.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(2 * ranges))).repartition(ranges, "part")
-    asked = dealt.groupBy("part").applyInArrow(_asked, "gram string, part int")
+    dealt = source.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(ranges))).repartition(ranges, "part")
+    # Dealt by n-gram once, for what the model needs to answer and for whom.
+    asked = dealt.groupBy("part").applyInArrow(_asked, "gram string, part int").repartition(ranges, "gram")
     trusted = source.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    asked = materialize(asked, "asked_grams")
-    chances = gram_chances(trusted, asked.select("gram").distinct())
+    chances = gram_chances(trusted, asked.groupBy("gram").agg(F.min("part").alias("first_part")))
     answers = asked.join(chances, "gram").select(F.col("part").alias("for_part"), "gram", "log_chance")
     scored = dealt.groupBy("part").cogroup(answers.groupBy("for_part")).applyInArrow(_scored, "doc_id bigint, lang string, n_grams bigint, perplexity double")
     scored = materialize(scored, "perplexities")
