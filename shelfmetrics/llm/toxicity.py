@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -89,13 +90,14 @@ def _chains(part: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts[order], length[order]
 
 
-def forward_backward(score: np.ndarray, starts: np.ndarray, length: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(score: np.ndarray, starts: np.ndarray, length: np.ndarray, transitions: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability of the toxic tag, and expected numbers of tag changes.
 
     ``score`` is the log odds that the word itself gives; ``transitions[i, j]`` the
     score of tag j after tag i. Chains are ordered by length, so that step t works on
-    the first ones only.
+    the first ones only. ``times`` says how often each chain counts in the tag changes.
     """
+    times = np.ones(len(length)) if times is None else times
     gain, t = np.exp(np.clip(score, -30, 30)), np.exp(transitions)
     ahead = np.zeros((len(score), 2))
     active = np.searchsorted(-length, -np.arange(1, (length[0] if len(length) else 0) + 1), "right")
@@ -113,7 +115,7 @@ def forward_backward(score: np.ndarray, starts: np.ndarray, length: np.ndarray,
         if step:
             later = back[:n] * np.stack([np.ones(n), gain[at]], axis=1)
             pairs = ahead[at - 1][:, :, None] * t * later[:, None, :]
-            changes += (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            changes += (pairs * (times[:n] / pairs.sum(axis=(1, 2)))[:, None, None]).sum(axis=0)
             back[:n] = later @ t.T
             back[:n] /= back[:n].sum(axis=1, keepdims=True)
     return toxic, changes
@@ -155,6 +157,41 @@ def _associated(parts: list, labels: np.ndarray) -> np.ndarray:
     return toxic[odds >= LEAST_ODDS]
 
 
+class _Condensed(NamedTuple):
+    """Chains of all training texts, those without any feature once for each length."""
+
+    at: np.ndarray
+    which: np.ndarray
+    tags: np.ndarray
+    starts: np.ndarray
+    length: np.ndarray
+    times: np.ndarray
+
+
+def _condensed(data: list) -> _Condensed:
+    """Chains without features differ in length only, so equal ones are counted, not repeated."""
+    ats, whiches, hits, lengths, size, plain = [], [], [], [], 0, np.zeros(CHAIN_WORDS + 1, np.int64)
+    for at, which, tags, starts, length, _ in data:
+        by_place = np.argsort(starts)
+        owner = by_place[np.searchsorted(starts[by_place], at, "right") - 1]
+        held = np.zeros(len(starts), bool)
+        held[owner] = True
+        plain += np.bincount(length[~held], minlength=len(plain))
+        moved = size + np.cumsum(length * held) - length
+        ats.append(at - starts[owner] + moved[owner])
+        whiches.append(which)
+        hits.append(ats[-1][tags[at]])
+        lengths.append(length[held])
+        size += int(lengths[-1].sum())
+    alike = np.flatnonzero(plain)
+    length = np.concatenate([*lengths, alike])
+    times = np.concatenate([np.ones(len(length) - len(alike)), plain[alike]])
+    tags = np.zeros(length.sum(), bool)
+    tags[np.concatenate(hits)] = True
+    order = np.argsort(-length, kind="stable")
+    return _Condensed(np.concatenate(ats), np.concatenate(whiches), tags, (np.cumsum(length) - length)[order], length[order], times[order])
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
     """Logistic regression by Newton's method with a weak ridge penalty."""
     w = np.zeros(x.shape[1])
@@ -183,30 +220,27 @@ def fit(column: pa.ChunkedArray, labels: np.ndarray, rounds: int = 40) -> Toxici
         tags &= labels[np.repeat(np.arange(len(found.firsts) - 1), np.diff(found.firsts)) + part.first_row] == 1
         data.append((at, which, tags, *_chains(part, found), found.firsts))
     # Adaptive gradient ascent on the likelihood of the tags.
-    total = [np.zeros(len(features)), 0.0, np.zeros((2, 2))]
-    for last in [False] * rounds + [True]:
-        gradient, documents = [-0.5 * model.weights, 0.0, -0.5 * model.transitions], []
-        for at, which, tags, starts, length, firsts in data:
-            score = np.full(len(tags), model.bias)
-            np.add.at(score, at, model.weights[which])
-            toxic, changes = forward_backward(score, starts, length, model.transitions)
-            if last:
-                documents.append(_document_features(toxic, firsts))
-                continue
-            off = tags - toxic
-            gradient[0] += np.bincount(which, off[at], len(features))
-            gradient[1] += off.sum()
-            inner = np.ones(len(tags), bool)
-            inner[starts] = False
-            pairs = np.flatnonzero(inner)
-            gradient[2] += np.bincount(2 * tags[pairs - 1] + tags[pairs], minlength=4).reshape(2, 2) - changes
-        if last:
-            model.document = _logistic(np.concatenate(documents), labels)
-        else:
-            for k, g in enumerate(gradient):
-                total[k] = total[k] + g * g
-            step = [0.5 * g / (np.sqrt(s) + 1e-9) for g, s in zip(gradient, total, strict=True)]
-            model.weights, model.bias, model.transitions = model.weights + step[0], model.bias + step[1], model.transitions + step[2]
+    chains, total = _condensed(data), [np.zeros(len(features)), 0.0, np.zeros((2, 2))]
+    by_place = np.argsort(chains.starts)
+    often = np.repeat(chains.times[by_place], chains.length[by_place])  # how often each word counts
+    inner = np.ones(len(chains.tags), bool)
+    inner[chains.starts] = False
+    pairs = np.flatnonzero(inner)
+    changed = np.bincount(2 * chains.tags[pairs - 1] + chains.tags[pairs], often[pairs], 4).reshape(2, 2)
+    for _ in range(rounds):
+        score = model.bias + np.bincount(chains.at, model.weights[chains.which], len(chains.tags))
+        toxic, changes = forward_backward(score, chains.starts, chains.length, model.transitions, chains.times)
+        off = chains.tags - toxic
+        gradient = [np.bincount(chains.which, off[chains.at], len(features)) - 0.5 * model.weights, off @ often, changed - changes - 0.5 * model.transitions]
+        for k, g in enumerate(gradient):
+            total[k] = total[k] + g * g
+        step = [0.5 * g / (np.sqrt(s) + 1e-9) for g, s in zip(gradient, total, strict=True)]
+        model.weights, model.bias, model.transitions = model.weights + step[0], model.bias + step[1], model.transitions + step[2]
+    documents = []
+    for at, which, tags, starts, length, firsts in data:
+        score = model.bias + np.bincount(at, model.weights[which], len(tags))
+        documents.append(_document_features(forward_backward(score, starts, length, model.transitions)[0], firsts))
+    model.document = _logistic(np.concatenate(documents), labels)
     return model
 
 
