@@ -7,24 +7,29 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfmetrics.operators import daily as DL
 from shelfmetrics.operators import dimensions as D
 from shelfmetrics.plans.weekly_job import OUTPUTS, Published
-from shelfmetrics.sources.parquet import is_string, stored_schema, value_column
+from shelfmetrics.sources.parquet import TOKEN_PATTERN, stored_schema, value_column
 
 
 def catalog_outputs(spark: SparkSession, published: Published, prefix: str = "") -> dict[str, str]:
-    """Register the four published folders as partitioned tables.
+    """Register the four published folders under ``prefix`` and their output name.
 
-    Each table is declared with its stored schema and partition column, then
-    its partition folders are recovered so every published partition is
-    visible at once. Returns output name -> table name.
+    Each folder becomes a partitioned table, whose partition folders are
+    recovered so every published partition is visible at once. Where folder
+    names cannot carry every value (strings that are long or empty), that
+    table is named ``<name>_files`` and the name itself is a view with exact
+    values. Returns output name -> registered name.
     """
     names = {}
     for out in OUTPUTS:
-        table = f"{prefix}{out}"
+        names[out] = f"{prefix}{out}"
         by = published.partition_columns[out]
+        exact_view = isinstance(published.schemas[out][by].dataType, StringType)
+        table = f"{names[out]}_files" if exact_view else names[out]
         schema = stored_schema(published.schemas[out], by)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -32,17 +37,28 @@ def catalog_outputs(spark: SparkSession, published: Published, prefix: str = "")
             f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (`{by}`) LOCATION '{published.paths[out]}'"
         )
         spark.catalog.recoverPartitions(table)
-        names[out] = table
+        if exact_view:
+            spark.sql(f"CREATE OR REPLACE VIEW {names[out]} AS {exact_values_sql(table, published.schemas[out].fieldNames(), by)}")
     return names
 
 
-def logical_table(spark: SparkSession, published: Published, table: str, out: str) -> DataFrame:
-    """A registered output with exact partition values and its published columns."""
-    by = published.partition_columns[out]
-    df = spark.table(table)
-    if is_string(spark.table(table).select(by), by):
-        df = df.withColumn(by, F.coalesce(F.col(value_column(by)), F.col(by)))
-    return df.select(*published.schemas[out].fieldNames())
+def exact_values_sql(table: str, columns: list[str], by: str) -> str:
+    """Rows of a partitioned table with the exact values of its string partition column.
+
+    Rows whose folder carries the value itself are kept apart from the few
+    whose folder has a token instead. A filter on the column thus prunes
+    folders for the former, and only folders that can be tokens are opened
+    for the latter.
+    """
+    exact = value_column(by)
+
+    def rows(value: str) -> str:
+        return ", ".join(f"`{value}` AS `{c}`" if c == by else f"`{c}`" for c in columns)
+
+    return (
+        f"SELECT {rows(by)} FROM {table} WHERE `{exact}` IS NULL "
+        f"UNION ALL SELECT {rows(exact)} FROM {table} WHERE `{exact}` IS NOT NULL AND `{by}` LIKE '{TOKEN_PATTERN}'"
+    )
 
 
 def output_catalog_report(spark: SparkSession, published: Published, names: dict[str, str]) -> DataFrame:
@@ -50,7 +66,7 @@ def output_catalog_report(spark: SparkSession, published: Published, names: dict
     parts = []
     for out in OUTPUTS:
         by = published.partition_columns[out]
-        df = logical_table(spark, published, names[out], out)
+        df = spark.table(names[out])
         parts.append(
             df.agg(
                 (F.count_distinct(by) + F.max(F.col(by).isNull().cast("int"))).cast("bigint").alias("partition_count"),

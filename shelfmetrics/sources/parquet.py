@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 # triple a byte, so 80 bytes stay below a 255-byte path segment.
 MAX_SAFE_BYTES = 80
 PREFIX_CHARS = 24
+# What every token ends in, as a LIKE pattern: "~" and 16 digits of the digest.
+TOKEN_PATTERN = "%~" + "_" * 16
 
 
 def value_column(by: str) -> str:
