@@ -175,7 +175,8 @@ def replenishment_lead_time(daily_inventory: DataFrame) -> DataFrame:
     """
     streaks = stockout_streaks(daily_inventory)
     in_stock = (F.col("out_of_stock_flg") == 0) & (F.col("stock_on_hand_qty") > 0)
-    after = Window.partitionBy(*PAIR).orderBy("cal_dt").rowsBetween(1, Window.unboundedFollowing)
+    # From the latest day backwards, so the frame only grows and one running minimum serves it.
+    after = Window.partitionBy(*PAIR).orderBy(F.desc("cal_dt")).rowsBetween(Window.unboundedPreceding, -1)
     nxt = daily_inventory.select(
         *PAIR, F.col("cal_dt").alias("streak_end"), F.min(F.when(in_stock, F.col("cal_dt"))).over(after).alias("restocked_dt")
     )
