@@ -58,8 +58,11 @@ def no_stock_impact() -> Column:
 
 
 def potential_low_stock_impact() -> Column:
-    """Revenue above the value of the stock held, summed over low-stock days."""
-    gap = F.coalesce(F.col("sales_amt"), F.lit(0)) - F.coalesce(F.col("stock_on_hand_amt"), F.lit(0))
+    """Revenue above the value of the stock held, summed over low-stock days.
+
+    A day whose stock has no value (units sold and returned net to zero) adds 0.
+    """
+    gap = F.col("sales_amt") - F.col("stock_on_hand_amt")
     return _sum0(F.when(F.col("low_stock_flg") == 1, gap).otherwise(0), "decimal(38,6)").alias(
         "potential_low_stock_impact"
     )

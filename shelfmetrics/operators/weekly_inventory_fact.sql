@@ -16,7 +16,7 @@ a AS (
          CAST(arg_max_null(d.ordered_stock_qty, d.snapshot_dt) AS DECIMAL(38,2)) AS eow_ordered_stock_qty,
          CAST(COALESCE(SUM(d.cost_amt), 0) AS DECIMAL(38,2)) AS total_cost_amt,
          CAST(COALESCE(SUM(CASE WHEN d.low_stock_flg = 1
-                                THEN COALESCE(d.sales_amt, 0) - COALESCE(d.stock_on_hand_amt, 0) ELSE 0 END), 0)
+                                THEN d.sales_amt - d.stock_on_hand_amt ELSE 0 END), 0)
               AS DECIMAL(38,6)) AS potential_low_stock_impact,
          CAST(COALESCE(SUM(CASE WHEN d.out_of_stock_flg = 1 THEN COALESCE(d.sales_amt, 0) ELSE 0 END), 0)
               AS DECIMAL(38,2)) AS no_stock_impact,
