@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shelfmetrics") -> SparkSession:
@@ -107,8 +108,15 @@ def materialize(df, name: str):
 
     This cuts the lineage like ``checkpoint()``, survives executor loss (the
     files live on shared storage), and is columnar, so later passes read
-    only the columns they need.
+    only the columns they need. The write's shuffle files are of no further
+    use then, so Spark removes them at once instead of at some later
+    garbage collection; a job of many steps needs the disk of its largest.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path, before = work_dir(spark, name), spark.conf.get(CLEANUP_CONF)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_CONF, before)
+    return spark.read.parquet(path)
