@@ -15,10 +15,9 @@ perplexity is at most a quantile of that of trusted documents in its language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,33 +56,29 @@ def _grams(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return row[whole], a, b, FIRST.spans(FIRST.running(part.data), a, b)
 
 
-def _distinct_grams(column: pa.Array | pa.ChunkedArray, counted: bool) -> tuple[list[str], np.ndarray]:
-    """The column's distinct n-grams, with their counts if asked for."""
+def _distinct_grams(column: pa.Array | pa.ChunkedArray, counted: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The column's distinct n-grams, with their counts in the texts that ``counted`` marks."""
     hashes, grams, counts = np.zeros(0, np.uint64), [], np.zeros(0, np.int64)
     known = _Known(hashes)
     for part in texts(column):
-        _, a, b, found = _grams(part)
-        number = known.numbers(found)
-        if counted:
-            counts += np.bincount(number[number >= 0], minlength=len(counts))
+        row, a, b, found = _grams(part)
+        number, counts_here = known.numbers(found), counted[part.first_row + row]
+        counts += np.bincount(number[(number >= 0) & counts_here], minlength=len(counts))
         new = np.flatnonzero(number < 0)
         if len(new):
-            own, first, n = np.unique(found[new], return_index=True, return_counts=True)
+            own, first, which = np.unique(found[new], return_index=True, return_inverse=True)
             grams += [part.data[x:y].tobytes().decode() for x, y in zip(a[new[first]], b[new[first]], strict=True)]
-            hashes, counts = np.concatenate([hashes, own]), np.concatenate([counts, n])
+            hashes = np.concatenate([hashes, own])
+            counts = np.concatenate([counts, np.bincount(which[counts_here[new]], minlength=len(own))])
             known = _Known(hashes)
     return grams, counts
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams, counts = _distinct_grams(batch["text"], counted=True)
-        yield pa.record_batch([pa.array(grams, pa.string()), pa.array(counts)], names=["gram", "n"])
-
-
-def _asked(table: pa.Table) -> pa.Table:
-    grams = sorted(_distinct_grams(table["text"], counted=False)[0])  # in order, they compress better
-    return pa.table([pa.array(grams, pa.string()), pa.array(np.full(len(grams), table["part"][0].as_py()), pa.int32())], names=["gram", "part"])
+def _part_grams(key: tuple[pa.Scalar, ...], table: pa.Table, trusted: pa.Table) -> pa.Table:
+    counted = pc.is_in(table["doc_id"], value_set=trusted["doc_id"].combine_chunks()).to_numpy()
+    grams, counts = _distinct_grams(table["text"], counted)
+    rows = pa.table([pa.array(grams, pa.string()), pa.array(np.full(len(grams), key[0].as_py()), pa.int32()), pa.array(counts, pa.int64())], names=["gram", "part", "n"])
+    return rows.sort_by("gram")  # in order, they compress better
 
 
 def _scored(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -114,9 +109,12 @@ def _order(counts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     return shares, contexts.select("context", "passed_on")
 
 
-def gram_chances(trusted: DataFrame, asked: DataFrame) -> DataFrame:
-    """``gram, log_chance``: of each n-gram asked for, its last character's probability after the others."""
-    counts = materialize(trusted.select("text").mapInArrow(_count, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n")), "gram_counts")
+def gram_chances(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """``gram, log_chance``: of each n-gram asked for, its last character's probability after the others.
+
+    ``counts`` has each n-gram of the trusted texts once (``gram``) with its number ``n``.
+    """
+    counts = materialize(counts, "gram_counts")
     orders = []
     for size in range(ORDER, 0, -1):
         orders.append((size, *_order(counts, size)))
@@ -145,16 +143,21 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     """
     ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "lang")
-    dealt = source.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(ranges))).repartition(ranges, "part")
+    part = F.pmod(F.hash("doc_id"), F.lit(ranges)).alias("part")
+    dealt = source.select("*", part).repartition(ranges, "part")
+    ids = trusted_ids.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    # One pass over the texts finds what to ask for and counts what trusted ones hold.
+    grams = dealt.groupBy("part").cogroup(ids.select("*", part).groupBy("part")).applyInArrow(_part_grams, "gram string, part int, n bigint")
+    grams = materialize(grams, "part_grams")
+    counts = grams.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n"))
     # Dealt by n-gram once, for what the model needs to answer and for whom.
-    asked = dealt.groupBy("part").applyInArrow(_asked, "gram string, part int").repartition(ranges, "gram")
-    trusted = source.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    chances = gram_chances(trusted, asked.groupBy("gram").agg(F.min("part").alias("first_part")))
+    asked = grams.select("gram", "part").repartition(ranges, "gram")
+    chances = gram_chances(counts, asked.groupBy("gram").agg(F.min("part").alias("first_part")))
     answers = asked.join(chances, "gram").select(F.col("part").alias("for_part"), "gram", "log_chance")
     scored = dealt.groupBy("part").cogroup(answers.groupBy("for_part")).applyInArrow(_scored, "doc_id bigint, lang string, n_grams bigint, perplexity double")
     scored = materialize(scored, "perplexities")
 
-    reference = scored.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    reference = scored.join(ids, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     by_language = reference.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("own_limit"))
     overall = reference.agg(limit.alias("any_limit"))  # one row

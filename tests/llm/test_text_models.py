@@ -78,7 +78,8 @@ def test_chances_of_all_characters_sum_to_one(spark):
     contexts = ["abc", "zzz", "ab ", text[:3]]
     asked = spark.createDataFrame([(c + x,) for c in contexts for x in letters], "gram string")
     got = defaultdict(float)
-    for r in gram_chances(spark.createDataFrame([(text,)], "text string"), asked).collect():
+    counts = Counter(text[k : k + 4] for k in range(len(text) - 3))
+    for r in gram_chances(spark.createDataFrame(list(counts.items()), "gram string, n bigint"), asked).collect():
         got[r["gram"][:3]] += math.exp(r["log_chance"])
     unseen = 1 / (len(letters) + 1)
     assert all(1 - unseen <= total <= 1 + 1e-9 for total in got.values())
@@ -88,8 +89,11 @@ def test_counts_equal_plain_ones():
     import pyarrow as pa
 
     strings = ["abcabcé", "ébcabc", None, "abc", "xabca" * 50]
-    grams, counts = quality_model._distinct_grams(pa.array(strings), counted=True)
-    assert dict(zip(grams, counts.tolist(), strict=True)) == Counter(s[k : k + 4] for s in strings if s for k in range(len(s) - 3))
+    counted = np.array([True, False, True, True, True])
+    grams, counts = quality_model._distinct_grams(pa.array(strings), counted)
+    want = Counter({s[k : k + 4]: 0 for s in strings if s for k in range(len(s) - 3)})
+    want.update(s[k : k + 4] for s, c in zip(strings, counted, strict=True) if s and c for k in range(len(s) - 3))
+    assert dict(zip(grams, counts.tolist(), strict=True)) == want
 
 
 def test_quality_keeps_text_like_the_trusted(spark):
