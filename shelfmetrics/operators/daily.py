@@ -55,29 +55,40 @@ def sales_by_day(sales: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_groups(inventory: DataFrame) -> DataFrame:
+    """One row per day, store and product (NULL keys kept as groups), with ``rows`` and ``differs``.
+
+    All rows of a key are equal exactly when, in every column, the values are
+    all NULL or all non-NULL with equal least and greatest value; so one hash
+    aggregation both removes identical repeats and finds differing rows.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in SNAPSHOT_COLUMNS:
+        aggs += [F.min(c).alias(c), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
+    differs = F.lit(False)
+    for c in SNAPSHOT_COLUMNS:
+        nn = F.col(f"_nn_{c}")
+        differs = differs | ((nn > 0) & (nn < F.col("rows"))) | F.coalesce(F.col(c) != F.col(f"_hi_{c}"), F.lit(False))
+    return inventory.groupBy(*KEY).agg(*aggs).select(*KEY, *SNAPSHOT_COLUMNS, "rows", differs.alias("differs"))
+
+
+def agreeing_snapshots(inventory: DataFrame) -> DataFrame:
+    """One snapshot row per key; keys whose rows differ drop out."""
+    return snapshot_groups(inventory).where(~F.col("differs")).drop("rows", "differs")
+
+
 def unique_snapshots(inventory: DataFrame, fail_on_conflict: bool = True, keep_null_keys: bool = False) -> DataFrame:
     """One snapshot row per day, store and product, identical repeats merged.
 
     A key whose rows differ in any column aborts the job with that key in the
-    error, since such rows would multiply sales. The check rides on the same
-    hash aggregation that removes the repeats: all rows of a key are equal
-    exactly when, in every column, the values are all NULL or all non-NULL
-    with equal least and greatest value.
+    error, since such rows would multiply sales.
 
     With ``keep_null_keys`` rows with a NULL key part stay as groups of their
     own (never checked, since they drop out of every staging table) and a
     ``rows`` column counts the source rows of each group.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in SNAPSHOT_COLUMNS:
-        aggs += [F.min(c).alias(c), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
-    rows = inventory if keep_null_keys else inventory.where(all_not_null(*KEY))
-    agg = rows.groupBy(*KEY).agg(*aggs)
+    groups = snapshot_groups(inventory if keep_null_keys else inventory.where(all_not_null(*KEY)))
     if fail_on_conflict:
-        differs = F.lit(False)
-        for c in SNAPSHOT_COLUMNS:
-            nn = F.col(f"_nn_{c}")
-            differs = differs | ((nn > 0) & (nn < F.col("_n"))) | (F.col(c) != F.col(f"_hi_{c}"))
         message = F.concat(
             F.lit("differing inventory snapshots for cal_dt="),
             F.col("cal_dt").cast("string"),
@@ -86,9 +97,8 @@ def unique_snapshots(inventory: DataFrame, fail_on_conflict: bool = True, keep_n
             F.lit(", prod_key="),
             F.col("prod_key").cast("string"),
         )
-        agg = agg.where(fail_when(all_not_null(*KEY) & differs, message))
-    extra = [F.col("_n").alias("rows")] if keep_null_keys else []
-    return agg.select(*KEY, *SNAPSHOT_COLUMNS, *extra)
+        groups = groups.where(fail_when(all_not_null(*KEY) & F.col("differs"), message))
+    return groups.drop("differs") if keep_null_keys else groups.drop("rows", "differs")
 
 
 def daily_inventory(inventory: DataFrame, fail_on_conflict: bool = True) -> DataFrame:

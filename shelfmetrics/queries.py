@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmetrics.operators import approx, arrivals, baskets, calendar as CAL, daily, dimensions as D, history, quality, reports
-from shelfmetrics.operators import models, snapshots, validation, weekly
-from shelfmetrics.plans import catalog, export, load, merge, weekly_job
+from shelfmetrics.operators import models, reconciliation, snapshots, stock_planning, validation, weekly
+from shelfmetrics.plans import catalog, export, load, merge, reconcile, weekly_job
 from shelfmetrics.schemas import INVENTORY, PRODUCT, STORE
-from shelfmetrics.session import work_dir
+from shelfmetrics.session import materialize, work_dir
 from shelfmetrics.sources import tables as T
 from shelfmetrics.sources.csv import read_csv, write_csv
 from shelfmetrics.sources.parquet import read_partitioned, write_partitioned
@@ -305,6 +305,31 @@ def sales_amount_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.sales_amount_consistency(T.sales(spark, sf_dir))
 
 
+def late_sales_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines posted after their week was published; the lines themselves are written as a table first."""
+    late = reconciliation.late_sales_lines(T.sales(spark, sf_dir), T.postings(spark, sf_dir), T.calendar(spark, sf_dir))
+    return reconciliation.late_sales_by_week(materialize(late, "late_sales_lines"))
+
+
+def source_to_fact_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every source row's outcome, checked against the published weekly fact where the job can run."""
+    outcomes = reconciliation.source_outcomes(T.sales(spark, sf_dir), T.inventory(spark, sf_dir), T.calendar(spark, sf_dir))
+    outcomes = materialize(outcomes, "source_outcomes")
+    if not reconcile.stops_weekly_job(outcomes):
+        reconcile.check_published(outcomes, publish_batch(spark, sf_dir, "reconciliation").read(spark, "weekly_fact"))
+    return outcomes
+
+
+# Stock planning.
+
+def replenishment_order_proposal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return stock_planning.order_proposal(T.inventory(spark, sf_dir), T.sales(spark, sf_dir), T.products(spark, sf_dir))
+
+
+def weekly_stock_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return stock_planning.weekly_stock_ledger(T.inventory(spark, sf_dir), T.sales(spark, sf_dir), T.calendar(spark, sf_dir))
+
+
 # Item histories.
 
 def inventory_snapshot_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmetrics.sources import fs
 
 SALES = "sales_txn"
+POSTINGS = "sales_postings"
 INVENTORY = "inventory_snap"
 STORES = "stores"
 PRODUCTS = "products"
@@ -37,6 +38,10 @@ def sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SALES)
 
 
+def postings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, POSTINGS)
+
+
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, INVENTORY)
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("sales_txn", "inventory_snap", "stores", "products", "calendar_days", "landing_files")
+TABLES = ("sales_txn", "sales_postings", "inventory_snap", "stores", "products", "calendar_days", "landing_files")
 
 
 def duck(folder: str):
