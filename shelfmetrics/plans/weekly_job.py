@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,20 @@ DROP_REPORT = T.StructType([
 ])
 
 
+@dataclass(frozen=True)
+class RunRequest:
+    """What one run reads and where it publishes.
+
+    ``snapshots`` maps each source table to its CSV location, ``folders`` each
+    output to its folder, and ``partition_columns`` an output to one of its
+    columns (case aside) where the usual one does not suit.
+    """
+
+    snapshots: dict[str, str]
+    folders: dict[str, str]
+    partition_columns: dict[str, str] = field(default_factory=dict)
+
+
 @dataclass
 class Published:
     """Locations and partition columns of one run's outputs."""
@@ -53,24 +68,24 @@ class Published:
         return read_partitioned(spark, self.paths[name], self.schemas[name], self.partition_columns[name])
 
 
-def publish_weekly_fact(df: DataFrame, path: str) -> None:
-    """The weekly fact, one folder per week-end date."""
-    write_partitioned(df, path, D.PARTITION_COLUMNS["weekly_fact"])
+def publish_weekly_fact(df: DataFrame, path: str, by: str = D.PARTITION_COLUMNS["weekly_fact"]) -> None:
+    """The weekly fact, one folder per week-end date unless told otherwise."""
+    write_partitioned(df, path, by)
 
 
-def publish_store_dim(df: DataFrame, path: str) -> None:
-    """The store dimension, one folder per country code."""
-    write_partitioned(df, path, D.PARTITION_COLUMNS["store_dim"])
+def publish_store_dim(df: DataFrame, path: str, by: str = D.PARTITION_COLUMNS["store_dim"]) -> None:
+    """The store dimension, one folder per country code unless told otherwise."""
+    write_partitioned(df, path, by)
 
 
-def publish_product_dim(df: DataFrame, path: str) -> None:
-    """The product dimension, one folder per product name."""
-    write_partitioned(df, path, D.PARTITION_COLUMNS["product_dim"])
+def publish_product_dim(df: DataFrame, path: str, by: str = D.PARTITION_COLUMNS["product_dim"]) -> None:
+    """The product dimension, one folder per product name unless told otherwise."""
+    write_partitioned(df, path, by)
 
 
-def publish_calendar_dim(df: DataFrame, path: str) -> None:
-    """The calendar dimension, one folder per week number (years share a folder)."""
-    write_partitioned(df, path, D.PARTITION_COLUMNS["calendar_dim"])
+def publish_calendar_dim(df: DataFrame, path: str, by: str = D.PARTITION_COLUMNS["calendar_dim"]) -> None:
+    """The calendar dimension, one folder per week number (years share it) unless told otherwise."""
+    write_partitioned(df, path, by)
 
 
 PUBLISHERS = {
@@ -141,26 +156,42 @@ def require_unique_calendar_dates(calendar: DataFrame, shown: int = 5) -> None:
         raise ValueError(f"calendar lists dates more than once: {listed}")
 
 
-def run_weekly_job(spark: SparkSession, tables: dict[str, DataFrame], output_root: str, check_calendar: bool = True) -> Published:
-    """Build and publish the dimensions and the weekly fact below ``output_root``."""
+def chosen_columns(outputs: dict[str, DataFrame], requested: dict[str, str]) -> dict[str, str]:
+    """The partition column of each output, as requested or the usual one."""
+    if unknown := sorted(set(requested) - set(outputs)):
+        raise ValueError(f"no such outputs: {', '.join(unknown)}")
+    chosen = {}
+    for name, df in outputs.items():
+        by = requested.get(name) or D.PARTITION_COLUMNS[name]
+        found = [c for c in df.columns if c.lower() == by.lower()]
+        if not found:
+            raise ValueError(f"{name} has no column {by} to partition by")
+        chosen[name] = found[0]
+    return chosen
+
+
+def publish_outputs(
+    spark: SparkSession, tables: dict[str, DataFrame], folders: dict[str, str], partition_columns: dict[str, str], check_calendar: bool = True
+) -> Published:
+    """Build the dimensions and the weekly fact and publish each in its folder, by its column."""
     if check_calendar:
         require_unique_calendar_dates(tables["calendar"])
     sales_days, snapshots = staged_inputs(tables)
-    daily = DL.daily_fact(
-        sales_days.where(all_not_null(*KEY)).drop("lines"), DL.inventory_stage(snapshots.drop("rows"))
-    )
-    outputs = {
-        "store_dim": D.store_dim(tables["store"]),
-        "product_dim": D.product_dim(tables["product"]),
-        "calendar_dim": D.calendar_dim(tables["calendar"]),
-        "weekly_fact": weekly_fact_from_daily(daily, tables["calendar"]),
-    }
-    published = Published(paths={name: f"{output_root}/{name}" for name in OUTPUTS})
     try:
+        daily = DL.daily_fact(
+            sales_days.where(all_not_null(*KEY)).drop("lines"), DL.inventory_stage(snapshots.drop("rows"))
+        )
+        outputs = {
+            "store_dim": D.store_dim(tables["store"]),
+            "product_dim": D.product_dim(tables["product"]),
+            "calendar_dim": D.calendar_dim(tables["calendar"]),
+            "weekly_fact": weekly_fact_from_daily(daily, tables["calendar"]),
+        }
+        published = Published(dict(folders), chosen_columns(outputs, partition_columns))
         for name in OUTPUTS:
             df = outputs[name]
             published.schemas[name] = df.schema
-            PUBLISHERS[name](df, published.paths[name])
+            PUBLISHERS[name](df, published.paths[name], published.partition_columns[name])
         published.dropped = [tuple(r) for r in staged_dropped_rows(sales_days, snapshots, tables["calendar"]).collect()]
     finally:
         sales_days.unpersist()
@@ -168,6 +199,30 @@ def run_weekly_job(spark: SparkSession, tables: dict[str, DataFrame], output_roo
     return published
 
 
+def run_weekly_job(spark: SparkSession, tables: dict[str, DataFrame], output_root: str, check_calendar: bool = True) -> Published:
+    """Build and publish the dimensions and the weekly fact below ``output_root``."""
+    return publish_outputs(spark, tables, {name: f"{output_root}/{name}" for name in OUTPUTS}, {}, check_calendar)
+
+
+def run_request(spark: SparkSession, request: RunRequest) -> Published:
+    """Run the weekly job as requested; a request that lacks a location or names an unknown column writes nothing."""
+    lacking = [t for t in SNAPSHOT_TABLES if not request.snapshots.get(t)] + [o for o in OUTPUTS if not request.folders.get(o)]
+    if lacking:
+        raise ValueError(f"the request names no location for: {', '.join(lacking)}")
+    return publish_outputs(spark, read_batch(spark, request.snapshots), request.folders, request.partition_columns)
+
+
+def partition_report(spark: SparkSession, published: Published) -> DataFrame:
+    """Per output: its partition column, that column's distinct values (NULL is one) and the rows read back."""
+    reports = []
+    for name in OUTPUTS:
+        by = published.partition_columns[name]
+        values = published.read(spark, name).groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+        totals = values.agg(F.count(F.lit(1)).alias("partition_count"), F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"))
+        reports.append(totals.select(F.lit(name).alias("table_name"), F.lit(by.lower()).alias("partition_column"), "partition_count", "row_count"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def run_batch(spark: SparkSession, manifest: dict[str, str], output_root: str) -> Published:
     """Run the weekly job on one batch of CSV snapshots."""
     return run_weekly_job(spark, read_batch(spark, manifest), output_root)

@@ -33,6 +33,7 @@ MERGE_T0, MERGE_T1 = "2023-06-14", "2023-06-28"
 MIN_PAIR_COUNT = 20
 SAMPLE_FRACTION, SAMPLE_SEED = 0.01, 42
 EXPORT_TZ = "America/Edmonton"
+RUN_PARTITIONS = {"weekly_fact": "yr_wk_num", "store_dim": "market_key", "product_dim": "category_key", "calendar_dim": "year_num"}
 
 
 def _daily(spark: SparkSession, sf_dir: str):
@@ -64,6 +65,20 @@ def weekly_inventory_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_batch(spark, sf_dir, "weekly_inventory_fact").read(spark, "weekly_fact")
 
 
+def run_request(spark: SparkSession, sf_dir: str, root: str) -> weekly_job.RunRequest:
+    """Export the tables below ``root`` and ask for outputs there, partitioned by numbers of weeks, markets, categories and years."""
+    as_of = _calendar_end(spark, sf_dir)
+    export.export_snapshot(spark, T.source_tables(spark, sf_dir), f"{root}/landing", as_of)
+    folders = {name: f"{root}/{name}" for name in weekly_job.OUTPUTS}
+    return weekly_job.RunRequest(export.snapshot_manifest(f"{root}/landing", as_of), folders, RUN_PARTITIONS)
+
+
+def configured_weekly_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The weekly job run from one request; returns what each output's folder holds."""
+    request = run_request(spark, sf_dir, work_dir(spark, "configured_run"))
+    return weekly_job.partition_report(spark, weekly_job.run_request(spark, request))
+
+
 def weekly_fact_computed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weekly fact computed straight from the Parquet tables, without publishing."""
     return _weekly(spark, sf_dir)
