@@ -1,6 +1,10 @@
-"""Text quality as perplexity under a character n-gram model of trusted text.
+"""Text quality as perplexity under n-gram models of trusted text.
 
-The model is an interpolated modified Kneser-Ney model: each order discounts its counts
+A model of word n-grams (``word_model``) judges the choice and order of words. A model of
+character n-grams judges spelling and layout, also of words that no trusted text has. A
+document must pass both.
+
+The character model is an interpolated modified Kneser-Ney model: each order discounts its counts
 by one of three amounts and passes the freed probability on to the next lower order,
 which counts in how many surroundings a character occurs rather than how often.
 
@@ -10,7 +14,7 @@ with the collection. Each group of documents asks once for each distinct n-gram
 holds, however often that occurs, and gets back its probability.
 
 Perplexity is comparable within a language only, so a document is kept when its
-perplexity is at most a quantile of that of trusted documents in its language.
+perplexities are at most a quantile of those of trusted documents in its language.
 """
 
 from __future__ import annotations
@@ -21,30 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.llm.text_arrays import FIRST, Texts, texts
+from shelfmetrics.llm.text_arrays import FIRST, KnownHashes, Texts, texts
+from shelfmetrics.llm.word_model import Order, word_answers, word_perplexity
 from shelfmetrics.session import materialize
 
 ORDER = 4
-_SLOT_BITS = 21
-
-
-class _Known:
-    """Hashes with their numbers; most are found with a single look at a table."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.order = np.argsort(hashes)
-        self.hashes = hashes[self.order]
-        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        self.slots[self.hashes >> np.uint64(64 - _SLOT_BITS)] = np.arange(len(hashes))
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each hash, or -1."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        at = self.slots[hashes >> np.uint64(64 - _SLOT_BITS)]
-        other = np.flatnonzero(self.hashes[at] != hashes)
-        at[other] = np.minimum(np.searchsorted(self.hashes, hashes[other]), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.order[at], -1)
 
 
 def _grams(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +44,7 @@ def _grams(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 def _distinct_grams(column: pa.Array | pa.ChunkedArray, counted: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The column's distinct n-grams, with their counts in the texts that ``counted`` marks."""
     hashes, grams, counts = np.zeros(0, np.uint64), [], np.zeros(0, np.int64)
-    known = _Known(hashes)
+    known = KnownHashes(hashes)
     for part in texts(column):
         row, a, b, found = _grams(part)
         number, counts_here = known.numbers(found), counted[part.first_row + row]
@@ -70,7 +55,7 @@ def _distinct_grams(column: pa.Array | pa.ChunkedArray, counted: np.ndarray) ->
             grams += [part.data[x:y].tobytes().decode() for x, y in zip(a[new[first]], b[new[first]], strict=True)]
             hashes = np.concatenate([hashes, own])
             counts = np.concatenate([counts, np.bincount(which[counts_here[new]], minlength=len(own))])
-            known = _Known(hashes)
+            known = KnownHashes(hashes)
     return grams, counts
 
 
@@ -81,18 +66,22 @@ def _part_grams(key: tuple[pa.Scalar, ...], table: pa.Table, trusted: pa.Table)
     return rows.sort_by("gram")  # in order, they compress better
 
 
-def _scored(table: pa.Table, answers: pa.Table) -> pa.Table:
+def _scored(table: pa.Table, answers: pa.Table, orders: list[Order], floor: float) -> pa.Table:
+    of_words = answers["gram"].is_null()
+    n_words, perplexity = word_perplexity(table, answers.filter(of_words), orders, floor)
+    answers = answers.filter(pc.invert(of_words))
     hashes, chance = [np.zeros(0, np.uint64)], answers["log_chance"].to_numpy()
     for part in texts(answers["gram"]):
         hashes.append(FIRST.spans(FIRST.running(part.data), part.offsets[:-1], part.offsets[1:]))
-    known, sums, counts = _Known(np.concatenate(hashes)), [], []
+    known, sums, counts = KnownHashes(np.concatenate(hashes)), [], []
     for part in texts(table["text"]):
         row, _, _, found = _grams(part)
         sums.append(np.bincount(row, chance[known.numbers(found)] if len(row) else None, len(part.offsets) - 1))
         counts.append(np.bincount(row, minlength=len(part.offsets) - 1))
     n, total = (np.concatenate(x) if x else np.zeros(0) for x in (counts, sums))
-    perplexity = np.exp(-total / np.maximum(n, 1))
-    return pa.table([table["doc_id"], table["lang"], pa.array(n.astype(np.int64)), pa.array(perplexity, mask=n == 0)], names=["doc_id", "lang", "n_grams", "perplexity"])
+    spelling = np.exp(-total / np.maximum(n, 1))
+    columns = [pa.array(n_words), pa.array(perplexity, mask=n_words == 0), pa.array(spelling, mask=n == 0)]
+    return pa.table([table["doc_id"], table["lang"], *columns], names=["doc_id", "lang", "n_grams", "perplexity", "spelling"])
 
 
 def _order(counts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
@@ -133,11 +122,14 @@ def gram_chances(counts: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) -> DataFrame:
-    """One row for each document: ``doc_id, lang, n_grams, perplexity, threshold, keep``.
+    """One row for each document: ``doc_id, lang, n_grams, perplexity, threshold, spelling, spelling_threshold, keep``.
+
+    ``perplexity`` is that of the ``n_grams`` words, ``spelling`` that of the characters.
 
     ``trusted_ids`` lists the documents (``doc_id``) to learn from. Reads ``doc_id``,
-    ``text`` and ``lang``; a null language is a language of its own. Null texts and texts
-    of fewer than four characters have no perplexity and are not kept. Documents in a
+    ``text`` and ``lang``; a null language is a language of its own. Texts
+    without a word have no perplexity, those of fewer than four characters no spelling;
+    neither are kept. Documents in a
     language without trusted ones are measured against all trusted documents; without
     any trusted document nothing is kept. An empty table gives an empty result.
     """
@@ -145,22 +137,26 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "lang")
     part = F.pmod(F.hash("doc_id"), F.lit(ranges)).alias("part")
     dealt = source.select("*", part).repartition(ranges, "part")
-    ids = trusted_ids.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    ids = trusted_ids.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id IS NOT NULL").distinct().select("*", part)
     # One pass over the texts finds what to ask for and counts what trusted ones hold.
-    grams = dealt.groupBy("part").cogroup(ids.select("*", part).groupBy("part")).applyInArrow(_part_grams, "gram string, part int, n bigint")
+    grams = dealt.groupBy("part").cogroup(ids.groupBy("part")).applyInArrow(_part_grams, "gram string, part int, n bigint")
     grams = materialize(grams, "part_grams")
     counts = grams.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n"))
     # Dealt by n-gram once, for what the model needs to answer and for whom.
     asked = grams.select("gram", "part").repartition(ranges, "gram")
     chances = gram_chances(counts, asked.groupBy("gram").agg(F.min("part").alias("first_part")))
     answers = asked.join(chances, "gram").select(F.col("part").alias("for_part"), "gram", "log_chance")
-    scored = dealt.groupBy("part").cogroup(answers.groupBy("for_part")).applyInArrow(_scored, "doc_id bigint, lang string, n_grams bigint, perplexity double")
+    of_words, orders, floor = word_answers(dealt, ids)
+    answers = answers.unionByName(of_words, allowMissingColumns=True).groupBy("for_part")
+    columns = "doc_id bigint, lang string, n_grams bigint, perplexity double, spelling double"
+    scored = dealt.groupBy("part").cogroup(answers).applyInArrow(lambda table, found: _scored(table, found, orders, floor), columns)
     scored = materialize(scored, "perplexities")
 
     reference = scored.join(ids, "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    by_language = reference.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("own_limit"))
-    overall = reference.agg(limit.alias("any_limit"))  # one row
-    threshold = F.coalesce("own_limit", "any_limit")
+    limits = [F.percentile_approx(k, F.lit(quantile), F.lit(10_000)) for k in ("perplexity", "spelling")]
+    by_language = reference.groupBy(F.col("lang").alias("_lang")).agg(limits[0].alias("own_limit"), limits[1].alias("own_spelling"))
+    overall = reference.agg(limits[0].alias("any_limit"), limits[1].alias("any_spelling"))  # one row
+    threshold, spelling_threshold = F.coalesce("own_limit", "any_limit"), F.coalesce("own_spelling", "any_spelling")
     joined = scored.join(by_language, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(F.broadcast(overall))
-    return joined.select("doc_id", "lang", "n_grams", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("keep"))
+    keep = F.coalesce((F.col("perplexity") <= threshold) & (F.col("spelling") <= spelling_threshold), F.lit(False))
+    return joined.select("doc_id", "lang", "n_grams", "perplexity", threshold.alias("threshold"), "spelling", spelling_threshold.alias("spelling_threshold"), keep.alias("keep"))

@@ -98,7 +98,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled good, and whether to keep it."""
     trusted = read_table(spark, folder, "labels").where("quality = 1")
-    return score_quality(read_table(spark, folder, "documents"), trusted)
+    return score_quality(read_table(spark, folder, "documents"), trusted).drop("spelling", "spelling_threshold")
 
 
 def token_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from shelfmetrics.llm import quality_model
+from shelfmetrics.llm import quality_model, word_model
 from shelfmetrics.llm.language_id import identify_language, train_language_id
 from shelfmetrics.llm.quality_model import gram_chances, score_quality
+from shelfmetrics.llm.text_arrays import texts
 from shelfmetrics.llm.toxicity import forward_backward, score_toxicity, train_toxicity
 
 ODD = [None, "", " \n ", "12 345!", "x" * 200_000, "é"]
@@ -96,6 +97,57 @@ def test_counts_equal_plain_ones():
     assert dict(zip(grams, counts.tolist(), strict=True)) == want
 
 
+def test_chances_of_all_words_sum_to_one(spark):
+    rng = random.Random(3)
+    text = sentences(rng, ["a", "b", "ab", "bca"], 40)
+    vocabulary = sorted(set(text.split()))
+    contexts = [text.split()[:2], text.split()[70:72], ["zzz", "zzz"], ["zzz", "ab"]]
+    asked = [c + end for c in contexts for end in [[], *([x] for x in vocabulary)]]
+    docs = spark.createDataFrame([(0, text, "x"), *((k + 1, " ".join(ws), "x") for k, ws in enumerate(asked))], "doc_id long, text string, lang string")
+    log_chance = {r["doc_id"]: -r["n_grams"] * math.log(r["perplexity"]) for r in score_quality(docs, docs.where("doc_id = 0")).collect()}
+    unseen = 1 / (len(vocabulary) + 1)
+    for k in range(1, len(asked) + 1, len(vocabulary) + 1):
+        total = sum(math.exp(log_chance[k + j] - log_chance[k]) for j in range(1, len(vocabulary) + 1))
+        assert 1 - unseen - 1e-9 <= total <= 1 + 1e-9
+
+
+def test_word_counts_equal_plain_ones():
+    import pyarrow as pa
+
+    strings = ["ab c ab c é", "é c\nab c", None, "ab", "x ab  c " * 50, "ab 你好c"]
+    split = [["ab", "c", "ab", "c", "é"], ["é", "c", "ab", "c"], [], ["ab"], ["x", "ab", "c"] * 50, ["ab", "你", "好", "c"]]
+    table = pa.table({"doc_id": range(6), "text": strings})
+    code = {w: int(word_model._grams(next(texts(pa.array([w]))))[1][-1].view(np.int64)[0]) for ws in split for w in ws}
+    start = int(np.array([word_model.START]).view(np.int64)[0])
+    want = Counter()
+    for k in (0, 2, 3, 4, 5):
+        ws = [start, start, *(code[w] for w in split[k])]
+        want.update(zip(ws, ws[1:], ws[2:]))
+    got = word_model._trusted_grams((), table, pa.table({"doc_id": [0, 2, 3, 4, 5]})).to_pylist()
+    assert {(r["a"], r["b"], r["c"]): r["n"] for r in got} == want
+
+
+def test_quality_sees_the_order_of_words(spark):
+    rng = random.Random(5)
+    names = [f"unn{a}{b}edd" for a in "bcdfgh" for b in "aeiou"]  # alike at both ends
+    follows = {w: rng.sample(names, 2) for w in names}
+
+    def text():
+        ws = [rng.choice(names)]
+        while len(ws) < 80:
+            ws.append(rng.choice(follows[ws[-1]]))
+        return ws
+
+    rows = [(i, " ".join(text() if i < 200 else rng.sample(ws := text(), len(ws))), "x") for i in range(250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r for r in score_quality(docs, docs.where("doc_id < 100").select("doc_id")).collect()}
+    assert np.mean([got[i]["keep"] for i in range(100, 200)]) > 0.9
+    assert not any(got[i]["keep"] for i in range(200, 250))
+    # Trusted texts look no better than new ones of the same kind.
+    seen, new = (np.mean([math.log(got[i]["perplexity"]) for i in ids]) for ids in (range(100), range(100, 200)))
+    assert abs(seen - new) < 0.05
+
+
 def test_quality_keeps_text_like_the_trusted(spark):
     rng = random.Random(4)
     rows = [(i, sentences(rng, ["ba", "ko", "li", "te"], 5), ["x", None][i % 2]) for i in range(200)]
