@@ -7,8 +7,9 @@ follow-the-regularised-leader with an elastic-net penalty, which keeps few weigh
 different from zero; a temperature fitted on documents set aside calibrates its
 probabilities.
 
-Document frequencies cover all training documents. The weights are fitted on a bounded
-sample of them (``sample`` documents, the ones whose ids hash lowest).
+Document frequencies and the list of languages cover all training documents. The weights
+are fitted on a bounded sample: about ``sample`` documents of each language, chosen by the
+hash of their ids, and all documents of a language that has no more than that.
 """
 
 from __future__ import annotations
@@ -124,17 +125,20 @@ def fit(column: pa.ChunkedArray, labels: np.ndarray, languages: list[str], idf:
     return model
 
 
-def train_language_id(documents: DataFrame, sample: int = 6000) -> LanguageModel:
+def train_language_id(documents: DataFrame, sample: int = 1500) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the given documents; rows with a null in either are left out."""
     known = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    n = known.count()
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").toArrow()
     counts = known.select("text").mapInArrow(_count_documents, "feature bigint, n bigint").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(FEATURES)
     frequency[counts["feature"].to_numpy()] = counts["n"].to_numpy()
-    drawn = known.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample)
-    table = known.join(F.broadcast(drawn), "doc_id", "left_semi").select("text", "lang").toArrow()
-    languages = sorted(set(table["lang"].to_pylist()))
-    labels = np.array([languages.index(x) for x in table["lang"].to_pylist()], np.int64)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))  # from 0 to 1
+    of_language = F.broadcast(documents.sparkSession.createDataFrame(sizes, "lang string, n bigint"))
+    table = known.join(of_language, "lang").where(place * F.col("n") < sample).select("text", "lang").toArrow()
+    languages = sizes["lang"].to_pylist()
+    number = {language: k for k, language in enumerate(languages)}
+    labels = np.array([number[x] for x in table["lang"].to_pylist()], np.int64)
+    n = sum(sizes["n"].to_pylist())
     return fit(table["text"], labels, languages, np.log((1 + n) / (1 + frequency)) + 1)
 
 

@@ -72,6 +72,16 @@ def test_language_of_unseen_documents(spark):
     assert {r["language"] for r in identify_language(docs, train_language_id(docs.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(6)
+    rows = [(i, sentences(rng, ["shu", "ing"] if i % 150 else ["ko", "é"], 2), "xy"[i % 150 == 0]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_id(docs, sample=30)
+    assert model.languages == ["x", "y"]
+    new = spark.createDataFrame([(i, sentences(rng, ["ko", "é"], 2)) for i in range(20)], "doc_id long, text string")
+    assert {r["language"] for r in identify_language(new, model).collect()} == {"y"}
+
+
 def test_chances_of_all_characters_sum_to_one(spark):
     rng = random.Random(3)
     text = sentences(rng, ["a", "b", "ab", "bca"], 40)
