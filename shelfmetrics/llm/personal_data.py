@@ -33,7 +33,20 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WITH_USER = re.compile(r"://[^\s/@\"'<>]{1,256}@[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s\"'<>]*)?")
-_IDENTIFIER = re.compile(r"(?:[ \t]+(?:no|number|id)\b\.?)?[ \t]*[:=#]?[ \t]*[\"']?([A-Za-z0-9][A-Za-z0-9-]{5,127})")
+# What may stand between the word that announces an identifier and the identifier.
+_BETWEEN = r"(?:[ \t]++(?i:no|number|id)\b\.?)?[ \t]*+[:=#]?+[ \t]*+[\"']?+"
+_IDENTIFIER = re.compile(_BETWEEN + "([A-Za-z0-9][A-Za-z0-9-]{5,127})")
+_IBAN = re.compile(_BETWEEN + "([A-Za-z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Za-z0-9]){11,30})")  # 34 characters at most by the standard
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -42,6 +55,20 @@ def passes_luhn(digits: str) -> bool:
     return (sum(doubled) + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def _iban_after(text: str, at: int) -> tuple[int, int] | None:
+    """Place of the international account number that a cue ending at ``at`` announces, in groups or in one piece."""
+    if not (found := _IBAN.match(text, at)):
+        return None
+    places = [k for k in range(found.start(1), found.end(1)) if text[k].isalnum()]
+    length = _IBAN_LENGTHS.get(found[1][:2].upper(), 0)
+    if not 0 < length <= len(places) or text[places[length - 1] + 1 : places[length - 1] + 2].isalnum():
+        return None
+    number = "".join(text[k] for k in places[:length])
+    if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 != 1:
+        return None
+    return places[0], places[length - 1] + 1
+
+
 @lru_cache(maxsize=1)
 def _anchors():
     import ahocorasick
@@ -98,9 +125,11 @@ def spans_of(text: str) -> list[tuple[str, int, int]]:
                 start -= 1
             if start < at and (rest := _WITH_USER.match(text, at)):
                 add("url", start, rest.end())
-        elif at >= done["account"] and not text[at - 1 : at].isalnum() and (rest := _IDENTIFIER.match(text, last + 1)):
-            if sum(map(str.isdigit, rest[1])) >= 5:
-                add("account", rest.start(1), rest.end(1))
+        elif last + 1 >= done["account"] and not text[at - 1 : at].isalnum():  # a cue may end what was read, as in "my-token: ..."
+            if iban := _iban_after(text, last + 1):
+                add("account", *iban)
+            elif rest := _IDENTIFIER.match(text, last + 1):
+                add("account", rest.start(1), rest.end(1), sum(map(str.isdigit, rest[1])) >= 5)
     return [span for kind in KINDS for span in found[kind]]
 
 

@@ -50,6 +50,22 @@ def test_added_kinds_and_masking():
     assert masked("Mail é bob@example.org now, +1 555 010 9999.") == "Mail é [EMAIL] now, [PHONE]."
 
 
+def test_written_forms_of_account_numbers():
+    forms = {
+        "IBAN DE89 3704 0044 0532 0130 00 AND MORE": "DE89 3704 0044 0532 0130 00",
+        "iban: gb82-west-1234-5698-7654-32.": "gb82-west-1234-5698-7654-32",
+        "IBAN No. NO9386011117947": "NO9386011117947",
+        "Account No. 12345678": "12345678",
+        "ACCOUNT NUMBER: 12345678": "12345678",
+        "Passport Id #X1234567": "X1234567",
+        "token my-token: 12345678": "12345678",
+        "IBAN DE88 3704 0044 0532 0130 00": None,  # wrong check digits
+        "IBAN DE89 3704 0044 0532 0130": None,  # too short
+    }
+    for text, want in forms.items():
+        assert [text[a:b] for k, a, b in spans_of(text) if k == "account"] == [want] * (want is not None), text
+
+
 def test_tables_with_nulls_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, None, "s"), (2, "", None), (3, "a@b.cd " * 5000, "s")], "doc_id long, text string, spans string")
     got = {r["doc_id"]: len(r["spans"]) for r in find_personal_data(docs).collect()}
