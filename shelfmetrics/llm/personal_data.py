@@ -32,10 +32,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WITH_USER = re.compile(r"://[^\s/@\"'<>]{1,256}@[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s\"'<>]*)?")
+_WITH_USER = re.compile(r"://[^\s/@\"'<>]++@[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s\"'<>]*)?")
 # What may stand between the word that announces an identifier and the identifier.
 _BETWEEN = r"(?:[ \t]++(?i:no|number|id)\b\.?)?[ \t]*+[:=#]?+[ \t]*+[\"']?+"
-_IDENTIFIER = re.compile(_BETWEEN + "([A-Za-z0-9][A-Za-z0-9-]{5,127})")
+_IDENTIFIER = re.compile(_BETWEEN + "([A-Za-z0-9][A-Za-z0-9-]{5,})")
 _IBAN = re.compile(_BETWEEN + "([A-Za-z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Za-z0-9]){11,30})")  # 34 characters at most by the standard
 _IBAN_LENGTHS = {
     country: length

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from shelfmetrics.llm.personal_data import find_personal_data, mask_personal_data, masked, passes_luhn, spans_of
 
@@ -66,6 +67,19 @@ def test_written_forms_of_account_numbers():
         assert [text[a:b] for k, a, b in spans_of(text) if k == "account"] == [want] * (want is not None), text
 
 
+def test_long_secrets_are_masked_whole():
+    secret = "a1b2c3d4" * 5000
+    assert masked(f"token {secret} end") == "token [ACCOUNT] end"
+    assert masked(f"see ftp://bob:{secret}@files.example.org/x now") == "see [URL] now"
+
+
+def test_time_grows_with_length_only():
+    for piece in ("-tokenx", "token ", "x://", "x://a", "token=", " "):
+        start = time.process_time()
+        spans_of("token" + piece * 100_000 + ".")
+        assert time.process_time() - start < 5, piece
+
+
 def test_tables_with_nulls_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, None, "s"), (2, "", None), (3, "a@b.cd " * 5000, "s")], "doc_id long, text string, spans string")
     got = {r["doc_id"]: len(r["spans"]) for r in find_personal_data(docs).collect()}
