@@ -67,25 +67,21 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must be present. In local mode, where no shared
-    storage exists anyway, a private folder is created and registered so that
-    ``DataFrame.checkpoint()`` and stream checkpoints work the same way.
+    On a cluster the setting must be present, unless the job has given the
+    context a checkpoint folder. In local mode, where no shared storage exists
+    anyway, a private folder is created and given to the context, so that
+    ``DataFrame.checkpoint()`` and later calls use it too.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        sc = spark.sparkContext
-        current = sc.getCheckpointDir()
-        if current:
-            return current
+    sc, root = spark.sparkContext, spark.conf.get(CHECKPOINT_CONF, None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    if not root and not sc.getCheckpointDir():
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; a shared folder is required for published outputs"
             )
-        root = tempfile.mkdtemp(prefix="shelfmetrics-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmetrics-"))
+    return root or sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -27,7 +26,5 @@ def tiny(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="shelfmetrics-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelfmetrics-tests-"))
     yield session
     session.stop()
