@@ -22,6 +22,8 @@ from shelfmetrics.llm.repeated_passages import remove_repeated_passages
 from shelfmetrics.llm.token_files import token_digests, write_token_files
 from shelfmetrics.llm.toxicity import score_toxicity, train_toxicity
 from shelfmetrics.llm.vector_search import nearest_vectors
+from shelfmetrics.llm.web_archives import read_archives, write_archives
+from shelfmetrics.llm.whitening import whiten_embeddings
 from shelfmetrics.session import work_dir
 from shelfmetrics.sources.tables import read_table
 
@@ -111,3 +113,20 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each document's tokens in sequences of 1,024."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), END_ID, SEQUENCE_LENGTH)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and report each page's record as read back."""
+    root = work_dir(spark, "page_archives")
+    write_archives(read_table(spark, folder, "pages"), f"{root}/archives")
+    found = read_archives(spark, f"{root}/archives", f"{root}/gaps", payloads=False)
+
+    def page(record_id: str) -> Column:
+        return F.regexp_extract(record_id, r"(-?\d+)>$", 1).cast("bigint")
+
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading components of every vector, with unit variance over the distinct vectors."""
+    return whiten_embeddings(read_table(spark, folder, "embeddings"), count=4, scale=256).withColumn("deviation", F.col("deviation").try_cast("bigint"))
