@@ -33,6 +33,7 @@ MERGE_T0, MERGE_T1 = "2023-06-14", "2023-06-28"
 MIN_PAIR_COUNT = 20
 SAMPLE_FRACTION, SAMPLE_SEED = 0.01, 42
 EXPORT_TZ = "America/Edmonton"
+MAX_EXPORT_BYTES = 107_772_160
 RUN_PARTITIONS = {"weekly_fact": "yr_wk_num", "store_dim": "market_key", "product_dim": "category_key", "calendar_dim": "year_num"}
 
 
@@ -170,6 +171,11 @@ def snapshot_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export.export_snapshot(spark, T.source_tables(spark, sf_dir), work_dir(spark, "landing"), AS_OF)
 
 
+def size_capped_snapshot_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All rows up to the calendar's end as CSV files that a receiver with a size limit takes."""
+    return export.export_size_capped(spark, T.source_tables(spark, sf_dir), work_dir(spark, "capped_landing"), _calendar_end(spark, sf_dir), MAX_EXPORT_BYTES)
+
+
 def raw_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "raw_load")
     as_of = _calendar_end(spark, sf_dir)

@@ -12,7 +12,12 @@ line breaks never split a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmetrics.sources import fs
@@ -75,6 +80,59 @@ def write_csv(
             raise ValueError(f"CSV files over {max_bytes} bytes: {too_big[:5]}")
 
 
+def line_bytes(df: DataFrame) -> Column:
+    """How many bytes each row of ``df`` takes in a CSV file, line end included."""
+    return F.octet_length(F.to_csv(F.struct(*df.columns), WRITE_OPTIONS)).cast("bigint") + 1
+
+
+def header_bytes(df: DataFrame) -> int:
+    return len(",".join(df.columns).encode()) + 1
+
+
+def _numbered_files(room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replace each row's size, the last column, by the number of the task's file that it goes to.
+
+    Rows fill a file in order for as long as their running total stays within ``room``.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, used = 0, 0
+        for batch in batches:
+            ends = np.cumsum(batch.columns[-1].to_numpy())
+            files, at, before = np.zeros(len(ends), np.int32), 0, 0
+            while at < len(ends):
+                to = int(np.searchsorted(ends, before + room - used, "right"))
+                files[at:to] = file
+                if to < len(ends):
+                    file, used, before = file + 1, 0, int(ends[to - 1]) if to else 0
+                else:
+                    used += int(ends[-1]) - before
+                at = to
+            yield pa.record_batch([*batch.columns[:-1], pa.array(files)], names=[*batch.schema.names[:-1], FILE_COLUMN])
+
+    return number
+
+
+FILE_COLUMN = "_file"
+
+
+def write_csv_files(df: DataFrame, path: str, max_bytes: int) -> None:
+    """Write ``df`` as a folder of CSV files, each with a header and none above ``max_bytes``.
+
+    Every task fills one file after the other with whole rows, so rows are neither
+    shuffled nor held back. The caller makes sure that each row fits a file.
+    """
+    spark, staging = df.sparkSession, f"{path}.parts"
+    schema = T.StructType([*df.schema.fields, T.StructField(FILE_COLUMN, T.IntegerType())])
+    numbered = df.select("*", line_bytes(df).alias(FILE_COLUMN)).mapInArrow(_numbered_files(max_bytes - header_bytes(df)), schema)
+    numbered.write.options(**WRITE_OPTIONS).partitionBy(FILE_COLUMN).csv(staging)
+    fs.mkdirs(spark, path)
+    parts = sorted(p for p, _, _ in fs.list_files(spark, staging) if p.endswith(".csv"))
+    for i, part in enumerate(parts):
+        fs.rename(spark, part, f"{path}/part-{i:06d}.csv")
+    fs.remove(spark, staging)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV snapshot with its declared schema.
 

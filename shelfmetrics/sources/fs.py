@@ -61,3 +61,15 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
         st = it.next()
         out.append((str(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
     return out
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made itself, such as a staging folder."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
+def list_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly below ``root``, sorted; none if it is absent."""
+    fs, p = _path(spark, root)
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
