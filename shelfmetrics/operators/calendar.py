@@ -28,10 +28,11 @@ def week_end_dates(calendar: DataFrame) -> DataFrame:
 def date_weeks(calendar: DataFrame, fail_on_conflict: bool = True) -> DataFrame:
     """One row per calendar date: its business week and that week's last date.
 
-    Identical calendar rows count once. A date listed under two different
-    weeks aborts the job, since it would count its sales twice.
+    Identical calendar rows count once, and a date without a week has NULL for
+    both. A date listed under two different weeks aborts the job, since it
+    would count its sales twice.
     """
-    days = calendar.where(F.col("cal_dt").isNotNull() & F.col("yr_wk_num").isNotNull())
+    days = calendar.where(F.col("cal_dt").isNotNull())
     per_day = days.groupBy("cal_dt").agg(
         F.min("yr_wk_num").alias("yr_wk_num"), F.max("yr_wk_num").alias("_wk_hi")
     )
@@ -43,11 +44,11 @@ def date_weeks(calendar: DataFrame, fail_on_conflict: bool = True) -> DataFrame:
             )
         )
     ends = week_end_dates(calendar).select("yr_wk_num", "week_end_dt")
-    return per_day.select("cal_dt", "yr_wk_num").join(ends, "yr_wk_num").select("cal_dt", "yr_wk_num", "week_end_dt")
+    return per_day.select("cal_dt", "yr_wk_num").join(ends, "yr_wk_num", "left").select("cal_dt", "yr_wk_num", "week_end_dt")
 
 
 def days_with_week(daily_fact_df: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attach each daily row's business week and week-end date; other days drop out."""
+    """Attach each daily row's business week and week-end date; days that the calendar lacks drop out."""
     return daily_fact_df.join(date_weeks(calendar), "cal_dt")
 
 

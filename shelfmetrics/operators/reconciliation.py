@@ -11,8 +11,6 @@ from shelfmetrics.operators.daily import snapshot_groups
 from shelfmetrics.schemas import KEY
 
 QTY = "decimal(38,2)"
-# Outcomes on which the weekly job refuses to run.
-STOPPING = ("repeated_date", "conflict")
 
 
 def late_sales_lines(sales: DataFrame, postings: DataFrame, calendar: DataFrame) -> DataFrame:

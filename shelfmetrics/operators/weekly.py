@@ -41,9 +41,13 @@ WEEKLY_COLUMNS = [
 
 def weekly_fact_from_daily(daily_fact_df: DataFrame, calendar: DataFrame, strict: bool = False) -> DataFrame:
     """Aggregate daily fact rows to weeks and derive the ratio metrics."""
-    dated = days_with_week(daily_fact_df, calendar)
+    return weekly_fact_from_dated(days_with_week(daily_fact_df, calendar), strict)
+
+
+def weekly_fact_from_dated(dated: DataFrame, strict: bool = False) -> DataFrame:
+    """As :func:`weekly_fact_from_daily`, from daily rows that have their week; rows without one drop out."""
     agg = (
-        dated.groupBy("yr_wk_num", "week_end_dt", "store_key", "prod_key")
+        dated.where("yr_wk_num IS NOT NULL").groupBy("yr_wk_num", "week_end_dt", "store_key", "prod_key")
         .agg(*M.weekly_metrics(strict))
         .withColumnRenamed("week_end_dt", "cal_dt")
     )

@@ -7,16 +7,58 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StringType
 
 from shelfmetrics.operators import daily as DL
 from shelfmetrics.operators import dimensions as D
 from shelfmetrics.plans.weekly_job import OUTPUTS, Published
-from shelfmetrics.sources.parquet import TOKEN_PATTERN, stored_schema, value_column
+from shelfmetrics.sources import fs
+from shelfmetrics.sources.parquet import PARTITION_COLUMN, PARTITION_TYPE, TOKEN_PATTERN, stored_schema, value_column
+
+
+def discover_outputs(spark: SparkSession, root: str) -> Published:
+    """What the tables in the folders below ``root`` look like, from their files alone.
+
+    One file of each table is opened: its schema lists the columns, and the metadata
+    of the first tells the partition column and its type. Tables of other writers are
+    left to Spark's own discovery. Hidden folders and those without table files are
+    passed over.
+    """
+    found = Published({}, {}, {})
+    for name in fs.list_folders(spark, root):
+        path = f"{root.rstrip('/')}/{name}"
+        sample = None if name.startswith(("_", ".")) else fs.first_file(spark, path, ".parquet")
+        if sample is None:
+            continue
+        fields = spark.read.parquet(sample).schema.fields
+        by = fields[0].metadata.get(PARTITION_COLUMN)
+        if by:
+            stated = T.StructField(by, T.StructType.fromDDL(f"`v` {fields[0].metadata[PARTITION_TYPE]}")["v"].dataType)
+            fields = [*(f for f in fields if f.name != value_column(by)), stated]
+        else:
+            fields = spark.read.parquet(path).schema.fields
+            folders = [part.partition("=")[0] for part in sample.split("/") if "=" in part]
+            by = next((f.name for f in fields if f.name in folders), None)
+        found.paths[name], found.partition_columns[name] = path, by
+        found.schemas[name] = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
+    return found
+
+
+def column_report(spark: SparkSession, published: Published, names: dict[str, str]) -> DataFrame:
+    """Per registered table and column: its type, whether it partitions the table, and its values that are not NULL."""
+    reports = []
+    for out, name in names.items():
+        fields, by = published.schemas[out].fields, published.partition_columns[out]
+        counts = spark.table(name).agg(*[F.count(f"`{f.name}`").alias(f"n{i}") for i, f in enumerate(fields)])
+        columns = [F.struct(F.lit(f.name.lower()), F.lit(f.dataType.simpleString()), F.lit(f.name == by), F.col(f"n{i}").alias("n")) for i, f in enumerate(fields)]
+        reports.append(counts.select(F.lit(out), F.inline(F.array(*columns))).toDF("table_name", "column_name", "data_type", "is_partition", "value_count"))
+    schema = "table_name string, column_name string, data_type string, is_partition boolean, value_count bigint"
+    return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame([], schema)
 
 
 def catalog_outputs(spark: SparkSession, published: Published, prefix: str = "") -> dict[str, str]:
-    """Register the four published folders under ``prefix`` and their output name.
+    """Register the published folders under ``prefix`` and their output name.
 
     Each folder becomes a partitioned table, whose partition folders are
     recovered so every published partition is visible at once. Where folder
@@ -25,9 +67,13 @@ def catalog_outputs(spark: SparkSession, published: Published, prefix: str = "")
     values. Returns output name -> registered name.
     """
     names = {}
-    for out in OUTPUTS:
+    for out in published.schemas:
         names[out] = f"{prefix}{out}"
         by = published.partition_columns[out]
+        if by is None:
+            spark.sql(f"DROP TABLE IF EXISTS {names[out]}")
+            spark.catalog.createTable(names[out], published.paths[out], "parquet", published.schemas[out])
+            continue
         exact_view = isinstance(published.schemas[out][by].dataType, StringType)
         table = f"{names[out]}_files" if exact_view else names[out]
         schema = stored_schema(published.schemas[out], by)

@@ -39,12 +39,14 @@ EXPORT_RESULT = T.StructType([
 ])
 
 
-def snapshot_rows(tables: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
-    """The rows each snapshot file holds, in declared column order."""
+def snapshot_rows(tables: dict[str, DataFrame], as_of: dt.date, whole: bool = False) -> dict[str, DataFrame]:
+    """The rows each snapshot file holds, in declared column order; ``whole`` leaves the facts uncut."""
     out = {}
     for name in SNAPSHOT_TABLES:
         df = tables[name]
-        if name == "sales":
+        if whole:
+            pass
+        elif name == "sales":
             df = sales_as_of(df, as_of)
         elif name == "inventory":
             df = inventory_as_of(df, as_of)
@@ -81,15 +83,16 @@ def _show(spark: SparkSession, complete: str, root: str, file_name: str, token:
     fs.rename(spark, complete, final)
 
 
-def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, as_of: str | dt.date) -> DataFrame:
+def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, as_of: str | dt.date, whole: bool = False) -> DataFrame:
     """Export the five tables as dated CSV snapshots below ``root``.
 
+    Facts are cut off at the run date unless the ``whole`` tables are asked for.
     Returns one row per file: short table name, file name, rows written and
     the run date.
     """
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     fs.mkdirs(spark, root)
-    frames = snapshot_rows(tables, as_of)
+    frames = snapshot_rows(tables, as_of, whole)
     counts = row_counts(frames)
     rows = []
     for name, df in frames.items():

@@ -21,6 +21,8 @@ from shelfmetrics.operators import validation
 from shelfmetrics.schemas import NOT_NULL, SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES, STRING_LIMITS
 from shelfmetrics.sources.csv import read_csv_text
 
+REJECTED_FOLDER = "_rejected"
+
 LOAD_RESULT = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows_loaded", T.LongType()),
@@ -87,10 +89,16 @@ def rule_report(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 
 def raw_table_load(spark: SparkSession, manifest: dict[str, str], location_root: str) -> DataFrame:
-    """Create the five typed tables and load one batch of snapshots into them."""
+    """Create the five typed tables and load one batch of snapshots into them.
+
+    For a rejected table, the rule that each bad row breaks is written below
+    ``_rejected`` in ``location_root``.
+    """
     rows = []
     for table in SNAPSHOT_TABLES:
         target = create_table(spark, table, f"{location_root}/{table}")
         loaded, bad = load_table(spark, table, manifest[table], target)
+        if bad:
+            rule_report(spark, table, manifest[table]).write.mode("overwrite").parquet(f"{location_root}/{REJECTED_FOLDER}/{table}")
         rows.append((table, loaded, bad))
     return spark.createDataFrame(rows, LOAD_RESULT)

@@ -4,11 +4,10 @@ Exports are cumulative and cut off by date, so a batch cut off at ``t1``
 differs from the previous one at ``t0`` only in rows dated after ``t0``.
 Only the business weeks containing such dates can change; each week's rows
 depend on that week's days alone. Those weeks are recomputed from the new
-batch restricted to their dates, and their ``cal_dt`` partitions (one per
-week: its last day) are overwritten dynamically. Spark stages the new files
-and swaps partitions only when the job commits, so a stopped merge leaves
-the previous table intact, and a rerun of the same batch writes the same
-rows.
+batch restricted to their dates. Their ``cal_dt`` partitions (one per week:
+its last day) are written anew, and a new version of the table takes them
+together with the old partitions of all other weeks. Readers go from the old
+version to the new one at once, wherever a merge may stop.
 """
 
 from __future__ import annotations
@@ -18,7 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmetrics.operators.calendar import date_weeks
 from shelfmetrics.operators.weekly import weekly_fact
+from shelfmetrics.plans import versions
 
 
 def touched_weeks(calendar: DataFrame, t0: str | dt.date, t1: str | dt.date) -> DataFrame:
@@ -39,13 +40,17 @@ def recompute_touched(tables: dict[str, DataFrame], t0: str | dt.date, t1: str |
     return weekly_fact(sales, inventory, calendar)
 
 
-def merge_weekly_fact(spark: SparkSession, tables: dict[str, DataFrame], path: str, t0: str | dt.date, t1: str | dt.date) -> None:
-    """Overwrite only the ``cal_dt`` partitions of the weeks touched since ``t0``."""
-    fresh = recompute_touched(tables, t0, t1)
-    (
-        fresh.hint("rebalance", "cal_dt")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("cal_dt")
-        .parquet(path)
-    )
+def merge_weekly_fact(spark: SparkSession, tables: dict[str, DataFrame], root: str, t0: str | dt.date, t1: str | dt.date) -> versions.Version:
+    """A version of the fact published below ``root`` with the weeks touched since ``t0`` as of ``t1``.
+
+    A merge that has been done already is not repeated.
+    """
+    before = versions.current(spark, root)
+    if before.label == str(t1):
+        return before
+    touched = date_weeks(tables["calendar"]).join(touched_weeks(tables["calendar"], t0, t1), "cal_dt", "left_semi")
+    ends = [row[0] for row in touched.select("week_end_dt").distinct().collect()]
+    fact = versions.replace_partitions(spark, root, "weekly_fact", before.outputs["weekly_fact"], recompute_touched(tables, t0, t1), ends)
+    merged = versions.commit(spark, root, str(t1), {**before.outputs, "weekly_fact": fact})
+    versions.switch(spark, root, merged.number)
+    return merged

@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.operators.reconciliation import STOPPING
-
 
 class ReconciliationAlert(RuntimeError):
     """The weekly fact's totals differ from what its sources published."""
 
 
-def stops_weekly_job(outcomes: DataFrame) -> bool:
-    """Whether rows have an outcome on which the weekly job refuses to run."""
-    return not outcomes.where(F.col("outcome").isin(*STOPPING)).isEmpty()
-
-
 def check_published(outcomes: DataFrame, weekly_fact: DataFrame) -> None:
     """Raise an alert unless units and revenue of the published lines equal the weekly fact's."""
     published = outcomes.where("source_table = 'sales_txn' AND outcome = 'published'")

@@ -1,34 +1,40 @@
 """The daily batch job: one snapshot of five tables in, four Parquet tables out.
 
 1. Read the batch's five CSV snapshots with their declared schemas.
-2. Reduce sales and snapshots once to one row per day, store and product
-   (kept for the rest of the job); a day, store and product with differing
-   snapshots aborts the run (the check runs inside that aggregation).
+2. Reduce sales and snapshots once to one row per day, store and product,
+   written to the shared work folder for the rest of the job; a day, store and
+   product with differing snapshots aborts the run (the check runs inside that
+   aggregation).
 3. Aggregate the weekly fact with all thirteen metrics.
 4. Publish the store, product and calendar dimensions and the fact as
    partitioned Parquet, each replacing its previous version whole, so a
    rerun yields the same tables.
 5. Report how many rows were left out for a NULL key or a date outside the
-   calendar.
+   calendar, as a small table beside the outputs.
+
+A snapshot that the job refuses raises :class:`UnfitSnapshot`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark import StorageLevel
-
 from shelfmetrics.functions.columns import all_not_null
 from shelfmetrics.operators import daily as DL
 from shelfmetrics.operators import dimensions as D
 from shelfmetrics.operators.calendar import calendar_integrity
-from shelfmetrics.operators.weekly import weekly_fact_from_daily
+from shelfmetrics.operators.weekly import weekly_fact, weekly_fact_from_daily
 from shelfmetrics.schemas import KEY, SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
+from shelfmetrics.session import materialize
 from shelfmetrics.sources.csv import read_csv
 from shelfmetrics.sources.parquet import read_partitioned, write_partitioned
 
@@ -41,18 +47,39 @@ DROP_REPORT = T.StructType([
 ])
 
 
+# Below the folder of the outputs; the leading underscore keeps it from being taken for one.
+REPORT_FOLDER = "_left_out_rows"
+
+
+class UnfitSnapshot(ValueError):
+    """The job refuses the snapshot: a repeated calendar date or conflicting stock rows."""
+
+
+@contextmanager
+def refusals() -> Iterator[None]:
+    """Turn what a check inside a Spark task raised into :class:`UnfitSnapshot`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if "USER_RAISED_EXCEPTION" not in str(error):
+            raise
+        raise UnfitSnapshot(str(error).split("\n")[0]) from error
+
+
 @dataclass(frozen=True)
 class RunRequest:
     """What one run reads and where it publishes.
 
     ``snapshots`` maps each source table to its CSV location, ``folders`` each
     output to its folder, and ``partition_columns`` an output to one of its
-    columns (case aside) where the usual one does not suit.
+    columns (case aside) where the usual one does not suit. ``report`` is a
+    folder for the report of left-out rows.
     """
 
     snapshots: dict[str, str]
     folders: dict[str, str]
     partition_columns: dict[str, str] = field(default_factory=dict)
+    report: str | None = None
 
 
 @dataclass
@@ -107,15 +134,13 @@ def read_batch(spark: SparkSession, manifest: dict[str, str]) -> dict[str, DataF
 def staged_inputs(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Daily sales totals and de-duplicated snapshots, NULL-key groups included.
 
-    Both are kept (memory, spilling to disk) after their first use, so the
-    raw snapshot files are parsed a single time: the weekly fact and the
-    report of left-out rows both read these reduced tables, and the cached
-    tables keep their hash partitioning on the key, so the daily join still
-    needs no shuffle. A lost cache block is recomputed from its lineage.
+    Both are written to the shared work folder, so the raw snapshot files are
+    parsed a single time and a lost executor costs nothing: the weekly fact and
+    the report of left-out rows both read these reduced tables.
     """
-    sales_days = DL.sales_by_day(tables["sales"]).persist(StorageLevel.MEMORY_AND_DISK)
-    snapshots = DL.unique_snapshots(tables["inventory"], keep_null_keys=True).persist(StorageLevel.MEMORY_AND_DISK)
-    return sales_days, snapshots
+    with refusals():
+        snapshots = materialize(DL.unique_snapshots(tables["inventory"], keep_null_keys=True), "stock_days")
+    return materialize(DL.sales_by_day(tables["sales"]), "sales_days"), snapshots
 
 
 def staged_dropped_rows(sales_days: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -153,7 +178,7 @@ def require_unique_calendar_dates(calendar: DataFrame, shown: int = 5) -> None:
     )
     if dups:
         listed = ", ".join(f"{r['cal_dt']} ({r['detail']} rows)" for r in dups)
-        raise ValueError(f"calendar lists dates more than once: {listed}")
+        raise UnfitSnapshot(f"calendar lists dates more than once: {listed}")
 
 
 def chosen_columns(outputs: dict[str, DataFrame], requested: dict[str, str]) -> dict[str, str]:
@@ -171,37 +196,36 @@ def chosen_columns(outputs: dict[str, DataFrame], requested: dict[str, str]) ->
 
 
 def publish_outputs(
-    spark: SparkSession, tables: dict[str, DataFrame], folders: dict[str, str], partition_columns: dict[str, str], check_calendar: bool = True
+    spark: SparkSession, tables: dict[str, DataFrame], folders: dict[str, str], partition_columns: dict[str, str], check_calendar: bool = True, report: str | None = None
 ) -> Published:
     """Build the dimensions and the weekly fact and publish each in its folder, by its column."""
     if check_calendar:
         require_unique_calendar_dates(tables["calendar"])
+    outputs = {
+        "store_dim": D.store_dim(tables["store"]),
+        "product_dim": D.product_dim(tables["product"]),
+        "calendar_dim": D.calendar_dim(tables["calendar"]),
+    }
+    # The fact's columns do not depend on its rows, so a bad request is refused before any work.
+    columns = {**outputs, "weekly_fact": weekly_fact(tables["sales"], tables["inventory"], tables["calendar"])}
+    published = Published(dict(folders), chosen_columns(columns, partition_columns))
     sales_days, snapshots = staged_inputs(tables)
-    try:
-        daily = DL.daily_fact(
-            sales_days.where(all_not_null(*KEY)).drop("lines"), DL.inventory_stage(snapshots.drop("rows"))
-        )
-        outputs = {
-            "store_dim": D.store_dim(tables["store"]),
-            "product_dim": D.product_dim(tables["product"]),
-            "calendar_dim": D.calendar_dim(tables["calendar"]),
-            "weekly_fact": weekly_fact_from_daily(daily, tables["calendar"]),
-        }
-        published = Published(dict(folders), chosen_columns(outputs, partition_columns))
-        for name in OUTPUTS:
-            df = outputs[name]
-            published.schemas[name] = df.schema
+    daily = DL.daily_fact(sales_days.where(all_not_null(*KEY)).drop("lines"), DL.inventory_stage(snapshots.drop("rows")))
+    outputs["weekly_fact"] = weekly_fact_from_daily(daily, tables["calendar"])
+    for name in OUTPUTS:
+        df = outputs[name]
+        published.schemas[name] = df.schema
+        with refusals():
             PUBLISHERS[name](df, published.paths[name], published.partition_columns[name])
-        published.dropped = [tuple(r) for r in staged_dropped_rows(sales_days, snapshots, tables["calendar"]).collect()]
-    finally:
-        sales_days.unpersist()
-        snapshots.unpersist()
+    published.dropped = [tuple(r) for r in staged_dropped_rows(sales_days, snapshots, tables["calendar"]).collect()]
+    if report:
+        spark.createDataFrame(published.dropped, DROP_REPORT).coalesce(1).write.mode("overwrite").parquet(report)
     return published
 
 
 def run_weekly_job(spark: SparkSession, tables: dict[str, DataFrame], output_root: str, check_calendar: bool = True) -> Published:
     """Build and publish the dimensions and the weekly fact below ``output_root``."""
-    return publish_outputs(spark, tables, {name: f"{output_root}/{name}" for name in OUTPUTS}, {}, check_calendar)
+    return publish_outputs(spark, tables, {name: f"{output_root}/{name}" for name in OUTPUTS}, {}, check_calendar, f"{output_root}/{REPORT_FOLDER}")
 
 
 def run_request(spark: SparkSession, request: RunRequest) -> Published:
@@ -209,7 +233,7 @@ def run_request(spark: SparkSession, request: RunRequest) -> Published:
     lacking = [t for t in SNAPSHOT_TABLES if not request.snapshots.get(t)] + [o for o in OUTPUTS if not request.folders.get(o)]
     if lacking:
         raise ValueError(f"the request names no location for: {', '.join(lacking)}")
-    return publish_outputs(spark, read_batch(spark, request.snapshots), request.folders, request.partition_columns)
+    return publish_outputs(spark, read_batch(spark, request.snapshots), request.folders, request.partition_columns, report=request.report)
 
 
 def partition_report(spark: SparkSession, published: Published) -> DataFrame:

@@ -11,19 +11,21 @@ Default parameters (dates, country, thresholds) are module constants.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmetrics.operators import approx, arrivals, baskets, calendar as CAL, daily, dimensions as D, history, quality, reports
-from shelfmetrics.operators import models, reconciliation, snapshots, stock_planning, validation, weekly
-from shelfmetrics.plans import catalog, export, load, merge, reconcile, weekly_job
+from shelfmetrics.operators import models, reconciliation, snapshots, stock_planning, transfers, validation, weekly
+from shelfmetrics.plans import arrival_check, catalog, change_feed, export, load, merge, reconcile, versions, weekly_job
 from shelfmetrics.schemas import INVENTORY, PRODUCT, STORE
 from shelfmetrics.session import materialize, work_dir
 from shelfmetrics.sources import tables as T
 from shelfmetrics.sources.csv import read_csv, write_csv
 from shelfmetrics.sources.parquet import read_partitioned, write_partitioned
-from shelfmetrics.streaming import arrival_refresh, daily_store_sales, stockout_alerts
+from shelfmetrics.streaming import daily_store_sales, stockout_alerts
 
 # Default parameters of the parameterised queries.
 AS_OF = "2023-06-30"
@@ -52,10 +54,10 @@ def _calendar_end(spark: SparkSession, sf_dir: str):
 
 
 def publish_batch(spark: SparkSession, sf_dir: str, name: str) -> weekly_job.Published:
-    """Export one snapshot of the tables (cut off at the calendar's end) and run the weekly job on it."""
+    """Export one snapshot of the whole tables and run the weekly job on it."""
     root = work_dir(spark, name)
     as_of = _calendar_end(spark, sf_dir)
-    export.export_snapshot(spark, T.source_tables(spark, sf_dir), f"{root}/landing", as_of)
+    export.export_snapshot(spark, T.source_tables(spark, sf_dir), f"{root}/landing", as_of, whole=True)
     manifest = export.snapshot_manifest(f"{root}/landing", as_of)
     return weekly_job.run_batch(spark, manifest, f"{root}/published")
 
@@ -69,9 +71,9 @@ def weekly_inventory_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_request(spark: SparkSession, sf_dir: str, root: str) -> weekly_job.RunRequest:
     """Export the tables below ``root`` and ask for outputs there, partitioned by numbers of weeks, markets, categories and years."""
     as_of = _calendar_end(spark, sf_dir)
-    export.export_snapshot(spark, T.source_tables(spark, sf_dir), f"{root}/landing", as_of)
+    export.export_snapshot(spark, T.source_tables(spark, sf_dir), f"{root}/landing", as_of, whole=True)
     folders = {name: f"{root}/{name}" for name in weekly_job.OUTPUTS}
-    return weekly_job.RunRequest(export.snapshot_manifest(f"{root}/landing", as_of), folders, RUN_PARTITIONS)
+    return weekly_job.RunRequest(export.snapshot_manifest(f"{root}/landing", as_of), folders, RUN_PARTITIONS, f"{root}/{weekly_job.REPORT_FOLDER}")
 
 
 def configured_weekly_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -184,6 +186,10 @@ def raw_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def row_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Broken rules of store and calendar rows; clean and rejected rows are written apart first."""
+    root = work_dir(spark, "validated")
+    validation.set_apart(T.stores(spark, sf_dir), "store", f"{root}/store")
+    validation.set_apart(T.calendar(spark, sf_dir), "calendar", f"{root}/calendar")
     return validation.row_validation(T.stores(spark, sf_dir), T.calendar(spark, sf_dir))
 
 
@@ -228,7 +234,6 @@ def published_fact_date_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_fact_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "incremental_merge")
-    path = f"{root}/weekly_fact"
     base = T.source_tables(spark, sf_dir)
 
     def cut_off(day: str) -> dict[str, DataFrame]:
@@ -240,14 +245,53 @@ def weekly_fact_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame
 
     before = cut_off(MERGE_T0)
     first = weekly.weekly_fact(before["sales"], before["inventory"], base["calendar"])
-    write_partitioned(first, path, "cal_dt")
-    merge.merge_weekly_fact(spark, cut_off(MERGE_T1), path, MERGE_T0, MERGE_T1)
-    return read_partitioned(spark, path, first.schema, "cal_dt").select(
+    published = versions.commit(spark, root, MERGE_T0, {"weekly_fact": versions.write_output(root, "weekly_fact", first, "cal_dt")})
+    versions.switch(spark, root, published.number)
+    merged = merge.merge_weekly_fact(spark, cut_off(MERGE_T1), root, MERGE_T0, MERGE_T1)
+    return versions.read(spark, root, merged, "weekly_fact").select(
         "yr_wk_num", "cal_dt", "store_key", "prod_key", "total_sales_qty", "total_sales_amt",
         "eow_stock_on_hand_qty", "no_stock_instances", "weeks_of_supply",
     )
 
 
+def published_version_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every dated export as one version, withdraw the newest, and report what all versions hold."""
+    root = work_dir(spark, "versions")
+    for day in T.export_dates(spark, sf_dir):
+        try:
+            versions.publish_batch(spark, root, day.isoformat(), T.dated_tables(spark, sf_dir, day))
+        except weekly_job.UnfitSnapshot as refusal:
+            logging.getLogger(__name__).warning("the export of %s makes no version: %s", day, refusal)
+    seen = versions.roll_back(spark, root)
+    counts = [
+        versions.read(spark, root, v, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(v.label).cast("date").alias("batch_dt"), F.lit(name).alias("table_name"), "row_count", F.lit(v == seen).alias("current")
+        )
+        for v in versions.versions(spark, root) for name in weekly_job.OUTPUTS
+    ]
+    return reduce(DataFrame.unionByName, counts) if counts else spark.createDataFrame([], "batch_dt date, table_name string, row_count bigint, current boolean")
+
+
+def weekly_fact_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring the weekly fact up to date export by export, and return the rows that each one changed."""
+    root = work_dir(spark, "change_feed")
+    for day in T.export_dates(spark, sf_dir, T.DATED[:2]):
+        dated = T.dated_tables(spark, sf_dir, day)
+        try:
+            change_feed.take_export(spark, root, day.isoformat(), dated["sales"], dated["inventory"], dated["calendar"])
+        except weekly_job.UnfitSnapshot as refusal:
+            logging.getLogger(__name__).warning("the export of %s is skipped: %s", day, refusal)
+    return change_feed.measures_changed(spark, root)
+
+
+def published_output_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Columns of all tables below a folder of published outputs, found and registered from its path alone."""
+    root = work_dir(spark, "discovery")
+    weekly_job.run_weekly_job(spark, T.source_tables(spark, sf_dir), root)
+    found = catalog.discover_outputs(spark, root)
+    return catalog.column_report(spark, found, catalog.catalog_outputs(spark, found, prefix="discovered_"))
+
+
 # Arrivals in the landing area.
 
 def matched_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -291,13 +335,10 @@ def manifest_json_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def batch_arrival_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return arrivals.batch_arrival_check(T.landing(spark, sf_dir), ARRIVAL_CHECK_DATE)
-
-
-def arrival_triggered_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    root = work_dir(spark, "arrival_refresh")
-    arrival_refresh.run(spark, T.stream_source(spark, sf_dir, T.LANDING), f"{root}/completions", f"{root}/checkpoint")
-    return arrival_refresh.refresh_history(spark, f"{root}/completions")
+    """Whether one batch has landed; its payload is written, or an alert names what is missing."""
+    checked = arrivals.batch_arrival_check(T.landing(spark, sf_dir), ARRIVAL_CHECK_DATE)
+    arrival_check.announce(spark, arrival_check.outcome(checked, ARRIVAL_CHECK_DATE), work_dir(spark, "triggers"))
+    return checked
 
 
 # Data quality.
@@ -336,8 +377,12 @@ def source_to_fact_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame
     """Every source row's outcome, checked against the published weekly fact where the job can run."""
     outcomes = reconciliation.source_outcomes(T.sales(spark, sf_dir), T.inventory(spark, sf_dir), T.calendar(spark, sf_dir))
     outcomes = materialize(outcomes, "source_outcomes")
-    if not reconcile.stops_weekly_job(outcomes):
-        reconcile.check_published(outcomes, publish_batch(spark, sf_dir, "reconciliation").read(spark, "weekly_fact"))
+    try:
+        published = publish_batch(spark, sf_dir, "reconciliation")
+    except weekly_job.UnfitSnapshot as refusal:
+        logging.getLogger(__name__).warning("nothing is published to compare with: %s", refusal)
+    else:
+        reconcile.check_published(outcomes, published.read(spark, "weekly_fact"))
     return outcomes
 
 
@@ -347,6 +392,10 @@ def replenishment_order_proposal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stock_planning.order_proposal(T.inventory(spark, sf_dir), T.sales(spark, sf_dir), T.products(spark, sf_dir))
 
 
+def stock_transfer_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return transfers.transfer_sources(T.inventory(spark, sf_dir), T.stores(spark, sf_dir))
+
+
 def weekly_stock_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stock_planning.weekly_stock_ledger(T.inventory(spark, sf_dir), T.sales(spark, sf_dir), T.calendar(spark, sf_dir))
 

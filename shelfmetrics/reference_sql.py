@@ -36,7 +36,11 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The statement called ``name`` with its ``@other@`` markers expanded."""
-    text = _files()[name]
+    return expanded(_files()[name])
+
+
+def expanded(text: str) -> str:
+    """A statement's text with its ``@other@`` markers expanded."""
 
     def expand(m: re.Match[str]) -> str:
         inner = statement(m.group(1))

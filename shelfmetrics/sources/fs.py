@@ -7,6 +7,8 @@ the driver here; file contents never do.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -63,6 +65,44 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def first_file(spark: SparkSession, root: str, suffix: str) -> str | None:
+    """Some file below ``root`` with the given ending, or None; the search ends with the first."""
+    fs, p = _path(spark, root)
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        found = str(it.next().getPath().toString())
+        if found.endswith(suffix) and not found.rsplit("/", 1)[1].startswith(("_", ".")):
+            return found
+    return None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, such as a manifest."""
+    fs, p = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all; raises when ``path`` exists."""
+    folder, name = path.rsplit("/", 1)
+    staging = f"{folder}/.{name}.{uuid.uuid4().hex[:12]}"
+    fs, p = _path(spark, staging)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    try:
+        rename(spark, staging, path)
+    except FileExistsError:
+        remove(spark, staging)
+        raise
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a file or folder that the caller has made itself, such as a staging folder."""
     fs, p = _path(spark, path)

@@ -10,6 +10,10 @@ value, the exact value is kept in a data column ``_<column>_value``, and
 :func:`read_partitioned` restores it. Ordinary values thus keep plain folder
 names that prune directly (``prod_name=Gala Apples``).
 
+The files do not hold the partition column, and a folder name does not tell its
+type (``007`` may be text). Each file therefore states the column and its type in
+the metadata of its first column, so a table can be read knowing only its path.
+
 Writes rebalance on the partition column first, so each folder is written by
 few tasks while adaptive execution still splits a hot value over several.
 """
@@ -24,6 +28,8 @@ from pyspark.sql import types as T
 # triple a byte, so 80 bytes stay below a 255-byte path segment.
 MAX_SAFE_BYTES = 80
 PREFIX_CHARS = 24
+# Keys under which a file's first column tells of the partition column.
+PARTITION_COLUMN, PARTITION_TYPE = "partition_column", "partition_type"
 # What every token ends in, as a LIKE pattern: "~" and 16 digits of the digest.
 TOKEN_PATTERN = "%~" + "_" * 16
 
@@ -47,6 +53,9 @@ def is_string(df: DataFrame, by: str) -> bool:
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
     """Write ``df`` as Parquet partitioned by ``by``, replacing ``path`` whole."""
+    first = next((c for c in df.columns if c != by), None)
+    if first:
+        df = df.withMetadata(first, {PARTITION_COLUMN: by, PARTITION_TYPE: df.schema[by].dataType.simpleString()})
     if is_string(df, by):
         token = partition_token(F.col(by))
         df = df.withColumn(value_column(by), F.when(token.eqNullSafe(F.col(by)), F.lit(None)).otherwise(F.col(by)))
@@ -75,7 +84,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, by: s
     The declared schema keeps partition values typed as written (``007``
     stays a string); the original column order is restored.
     """
-    df = spark.read.schema(stored_schema(schema, by)).parquet(path)
+    return exact_values(spark.read.schema(stored_schema(schema, by)).parquet(path), schema, by)
+
+
+def exact_values(df: DataFrame, schema: T.StructType, by: str) -> DataFrame:
+    """Rows as stored with the partition column's exact values, in the columns of ``schema``."""
     if isinstance(schema[by].dataType, T.StringType):
         df = df.withColumn(by, F.coalesce(F.col(value_column(by)), F.col(by)))
     return df.select(*[f.name for f in schema.fields])

@@ -7,7 +7,10 @@ Reads are lazy: Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmetrics.sources import fs
 
@@ -18,6 +21,7 @@ STORES = "stores"
 PRODUCTS = "products"
 CALENDAR = "calendar_days"
 LANDING = "landing_files"
+DATED = ("dated_sales", "dated_inventory", "dated_stores", "dated_products")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,6 +66,18 @@ def landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LANDING)
 
 
+def export_dates(spark: SparkSession, folder: str, names: tuple[str, ...] = DATED) -> list[dt.date]:
+    """Dates, in order, of the whole exports that all the named dated tables hold."""
+    held = [{r[0] for r in read_table(spark, folder, name).select("batch_dt").distinct().collect()} for name in names]
+    return sorted(set.intersection(*held))
+
+
+def dated_tables(spark: SparkSession, folder: str, day: dt.date) -> dict[str, DataFrame]:
+    """The five tables as one dated export holds them; all exports share the calendar."""
+    dated = {short: read_table(spark, folder, name) for short, name in zip(("sales", "inventory", "store", "product"), DATED)}
+    return {short: df.where(F.col("batch_dt") == F.lit(day)).drop("batch_dt") for short, df in dated.items()} | {"calendar": calendar(spark, folder)}
+
+
 def source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five retail tables keyed by their short snapshot name."""
     return {

@@ -5,11 +5,15 @@ date, state keeps the earliest arrival of each of the five tables; the batch
 completes at the first instant all five are present. Completions are logged
 idempotently per micro-batch. A completed batch is published unless a later
 batch date had already completed by then, so an older batch never replaces
-a newer one; each newly published batch can start the weekly job.
+a newer one. Each newly published batch starts the weekly job, whose outputs
+become one version (see :mod:`shelfmetrics.plans.versions`). The list of
+versions is the ledger: after a stop at any step the micro-batch runs again,
+and batches that have their version are not published twice.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -19,7 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfmetrics.functions.files import parse_path
-from shelfmetrics.plans.weekly_job import run_batch
+from shelfmetrics.plans import versions
+from shelfmetrics.plans.weekly_job import UnfitSnapshot, read_batch
 from shelfmetrics.schemas import LANDING, SNAPSHOT_TABLES
 from shelfmetrics.streaming import changelog
 
@@ -127,14 +132,18 @@ def run(
     query.awaitTermination()
 
 
-def weekly_job_trigger(spark: SparkSession, output_root: str) -> Callable[[str, dict], None]:
-    """A publication callback that runs the weekly job on the batch's snapshots.
+def weekly_job_trigger(spark: SparkSession, root: str) -> Callable[[str, dict], None]:
+    """A publication callback that publishes a batch's four outputs below ``root``, exactly once.
 
-    Each published batch date gets its own output folder, so a replayed
-    micro-batch rewrites the same folder and never mixes two batches.
+    A batch that the weekly job refuses is logged and leaves readers where they are; it
+    does not hold up later ones. Any other failure stops the stream, which tries again
+    when it is next started.
     """
     def trigger(batch_dt: str, manifest: dict) -> None:
-        run_batch(spark, manifest, f"{output_root}/batch_dt={batch_dt}")
+        try:
+            versions.publish_batch(spark, root, batch_dt, read_batch(spark, manifest))
+        except UnfitSnapshot as refusal:
+            logging.getLogger(__name__).error("batch %s is not published: %s", batch_dt, refusal)
 
     return trigger
 

@@ -121,6 +121,8 @@ def test_load_is_all_or_nothing(spark, tiny):
     out = {r["table_name"]: (r["rows_loaded"], r["bad_rows"]) for r in load.raw_table_load(spark, export.snapshot_manifest(f"{root}/landing", "2022-06-30"), f"{root}/tables").collect()}
     assert out["store"] == (0, 1)
     assert out["calendar"] == (tables.calendar(spark, tiny).count(), 0)
+    rules = spark.read.parquet(f"{root}/tables/_rejected/store").collect()
+    assert [(r["key_value"], r["column_name"], r["rule"]) for r in rules] == [("2", "postal_zip_cd", "too_long")]
     assert spark.table("raw_store").count() == 0
     assert spark.table("raw_calendar").count() == out["calendar"][0]
 
@@ -134,7 +136,8 @@ def test_weekly_job_reports_left_out_rows_and_publishes_four_tables(spark, tiny)
 
     out = fresh("published")
     published = weekly_job.run_weekly_job(spark, tables.source_tables(spark, tiny), out)
-    assert sorted(os.listdir(out)) == ["calendar_dim", "product_dim", "store_dim", "weekly_fact"]
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/_left_out_rows").collect()} == set(published.dropped)
+    assert sorted(f for f in os.listdir(out) if not f.startswith("_")) == ["calendar_dim", "product_dim", "store_dim", "weekly_fact"]
     got = {(t, r): n for t, r, n in published.dropped}
     con = duckdb.connect()
     sales = os.path.join(tiny, "sales_txn.parquet")
@@ -172,6 +175,13 @@ def test_bad_rows_are_kept_aside_with_their_rules(spark):
     assert [(r["store_key"], [(v["column_name"], v["rule"]) for v in r["_violations"]]) for r in bad] == [(2, [("postal_zip_cd", "too_long")])]
 
 
+def test_clean_and_rejected_rows_are_written_apart(spark):
+    root = fresh("validated")
+    validation.set_apart(spark.createDataFrame([store(1), store(2, postal="12345678901")], STORE), "store", root)
+    assert [r["store_key"] for r in spark.read.parquet(f"{root}/clean").collect()] == [1]
+    assert [(r["store_key"], r["_violations"][0]["rule"]) for r in spark.read.parquet(f"{root}/rejected").collect()] == [(2, "too_long")]
+
+
 def test_rule_report_names_bad_types_in_a_snapshot(spark):
     path = fresh("store.csv")
     text = spark.createDataFrame([("1", "x"), ("not a number", "y")], "store_key string, store_num string")
@@ -200,19 +210,21 @@ def test_incremental_merge_rewrites_only_touched_weeks_and_is_idempotent(spark,
     def cut(day):
         return {**base, "sales": snapshots.sales_as_of(base["sales"], day), "inventory": snapshots.inventory_as_of(base["inventory"], day)}
 
-    path = fresh("weekly_fact")
+    from shelfmetrics.plans import versions
+
+    root = fresh("weekly_fact")
     first = weekly_fact(cut("2023-06-14")["sales"], cut("2023-06-14")["inventory"], base["calendar"])
-    write_partitioned(first, path, "cal_dt")
-    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("cal_dt=")}
-    merge.merge_weekly_fact(spark, cut("2023-06-28"), path, "2023-06-14", "2023-06-28")
-    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("cal_dt=")}
+    before = versions.commit(spark, root, "2023-06-14", {"weekly_fact": versions.write_output(root, "weekly_fact", first, "cal_dt")})
+    versions.switch(spark, root, before.number)
+    (old_run,) = before.outputs["weekly_fact"].folders
+    merged = merge.merge_weekly_fact(spark, cut("2023-06-28"), root, "2023-06-14", "2023-06-28")
+    folders = merged.outputs["weekly_fact"].folders
     touched = {"cal_dt=2023-06-17", "cal_dt=2023-06-24", "cal_dt=2023-07-01"}
-    assert {d for d in after if after[d] != before.get(d)} <= touched
-    assert all(after[d] == before[d] for d in before if d not in touched)
+    assert {f.split("/")[1] for f in folders if not f.startswith(old_run)} <= touched
+    untouched = {d for d in os.listdir(f"{root}/weekly_fact/{old_run}") if d.startswith("cal_dt=")} - touched
+    assert {f.split("/")[1] for f in folders if f.startswith(old_run)} == untouched
     full = weekly_fact(cut("2023-06-28")["sales"], cut("2023-06-28")["inventory"], base["calendar"])
-    merged = read_partitioned(spark, path, first.schema, "cal_dt")
-    assert merged.count() == full.count() and merged.exceptAll(full).count() == 0
-    rows = sorted(map(str, merged.collect()))
-    merge.merge_weekly_fact(spark, cut("2023-06-28"), path, "2023-06-14", "2023-06-28")
-    again = read_partitioned(spark, path, first.schema, "cal_dt")
-    assert sorted(map(str, again.collect())) == rows
+    back = versions.read(spark, root, versions.current(spark, root), "weekly_fact")
+    assert back.count() == full.count() and back.exceptAll(full).count() == 0
+    assert versions.read(spark, root, before, "weekly_fact").exceptAll(first).count() == 0
+    assert merge.merge_weekly_fact(spark, cut("2023-06-28"), root, "2023-06-14", "2023-06-28") == merged

@@ -80,7 +80,7 @@ def test_an_older_batch_completing_late_is_not_published(spark):
 def test_a_completed_real_batch_runs_the_weekly_job(spark, tiny):
     from shelfmetrics.plans import export
     from shelfmetrics.sources.landing import list_landing
-    from shelfmetrics.sources.parquet import read_partitioned
+    from shelfmetrics.plans import versions
 
     root = tempfile.mkdtemp(prefix="shelfmetrics-refresh-")
     landing = f"{root}/landing"
@@ -91,11 +91,49 @@ def test_a_completed_real_batch_runs_the_weekly_job(spark, tiny):
     arrival_refresh.run(spark, f"{root}/listing", f"{root}/log", f"{root}/ck", on_publish=arrival_refresh.weekly_job_trigger(spark, out))
     history = arrival_refresh.refresh_history(spark, f"{root}/log").collect()
     assert [(r["batch_dt"], r["published"]) for r in history] == [(dt.date(2023, 12, 30), True)]
-    fact_path = f"{out}/batch_dt=2023-12-30/weekly_fact"
-    assert os.path.isdir(fact_path)
     from shelfmetrics.operators.weekly import weekly_fact
 
     expected = weekly_fact(T.sales(spark, tiny), T.inventory(spark, tiny), T.calendar(spark, tiny))
-    back = read_partitioned(spark, fact_path, expected.schema, "cal_dt")
+    back = versions.read(spark, out, versions.current(spark, out), "weekly_fact")
     assert back.count() == expected.count()
     assert back.exceptAll(expected).count() == 0
+
+
+def test_a_stop_neither_repeats_nor_skips_a_batch(spark, tiny, monkeypatch):
+    from shelfmetrics.plans import export, versions, weekly_job
+    from shelfmetrics.sources.landing import list_landing
+
+    root = tempfile.mkdtemp(prefix="shelfmetrics-refresh-")
+    landing, out, days = f"{root}/landing", f"{root}/published", T.export_dates(spark, tiny)[:2]
+    for day in days:
+        export.export_snapshot(spark, T.dated_tables(spark, tiny, day), landing, day, whole=True)
+    listing = list_landing(spark, landing).select(F.concat(F.lit(landing + "/"), "path").alias("path"), "length", "modification_time")
+    listing.coalesce(1).write.parquet(f"{root}/listing")
+    publish, ran = weekly_job.publish_outputs, []
+    monkeypatch.setattr(weekly_job, "publish_outputs", lambda *args, **more: ran.append(1) or publish(*args, **more))
+
+    def start(stopped_at=None):
+        with monkeypatch.context() as patch:
+            if stopped_at:
+                real, calls = getattr(versions, stopped_at), []
+
+                def stops(*args, **more):
+                    calls.append(1)
+                    if len(calls) == 2:  # while the second batch is published
+                        raise OSError("stopped here")
+                    return real(*args, **more)
+
+                patch.setattr(versions, stopped_at, stops)
+            arrival_refresh.run(spark, f"{root}/listing", f"{root}/log", f"{root}/ck", on_publish=arrival_refresh.weekly_job_trigger(spark, out))
+
+    labels = [day.isoformat() for day in days]
+    for step, runs, seen in [("commit", 2, labels[0]), ("switch", 3, labels[1])]:
+        try:
+            start(step)
+        except Exception as stop:
+            assert "stopped here" in str(stop)
+        assert len(ran) == runs and versions.current(spark, out).label == seen
+    start()
+    start()
+    assert len(ran) == 3 and [v.label for v in versions.versions(spark, out)] == labels
+    assert versions.current(spark, out).label == labels[1]
