@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from shelfmetrics.operators.snapshots import inventory_as_of, sales_as_of
 from shelfmetrics.schemas import SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
+from shelfmetrics.session import together
 from shelfmetrics.sources import fs
 from shelfmetrics.sources.csv import header_bytes, line_bytes, write_csv, write_csv_files
 
@@ -94,10 +95,9 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str
     fs.mkdirs(spark, root)
     frames = snapshot_rows(tables, as_of, whole)
     counts = row_counts(frames)
-    rows = []
-    for name, df in frames.items():
-        file_name = f"{name}_{as_of.isoformat()}.csv"
-        rows.append((name, file_name, publish_file(spark, df, root, file_name, counts[name]), as_of))
+    names = {name: f"{name}_{as_of.isoformat()}.csv" for name in frames}
+    written = together(*[partial(publish_file, spark, df, root, names[name], counts[name]) for name, df in frames.items()])
+    rows = [(name, names[name], n, as_of) for name, n in zip(frames, written)]
     return spark.createDataFrame(rows, EXPORT_RESULT)
 
 

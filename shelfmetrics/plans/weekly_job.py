@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -34,7 +34,7 @@ from shelfmetrics.operators import dimensions as D
 from shelfmetrics.operators.calendar import calendar_integrity
 from shelfmetrics.operators.weekly import weekly_fact, weekly_fact_from_daily
 from shelfmetrics.schemas import KEY, SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
-from shelfmetrics.session import materialize
+from shelfmetrics.session import materialize, together
 from shelfmetrics.sources.csv import read_csv
 from shelfmetrics.sources.parquet import read_partitioned, write_partitioned
 
@@ -212,12 +212,11 @@ def publish_outputs(
     sales_days, snapshots = staged_inputs(tables)
     daily = DL.daily_fact(sales_days.where(all_not_null(*KEY)).drop("lines"), DL.inventory_stage(snapshots.drop("rows")))
     outputs["weekly_fact"] = weekly_fact_from_daily(daily, tables["calendar"])
-    for name in OUTPUTS:
-        df = outputs[name]
-        published.schemas[name] = df.schema
-        with refusals():
-            PUBLISHERS[name](df, published.paths[name], published.partition_columns[name])
-    published.dropped = [tuple(r) for r in staged_dropped_rows(sales_days, snapshots, tables["calendar"]).collect()]
+    published.schemas = {name: outputs[name].schema for name in OUTPUTS}
+    left_out = staged_dropped_rows(sales_days, snapshots, tables["calendar"])
+    with refusals():
+        writes = [partial(PUBLISHERS[name], outputs[name], published.paths[name], published.partition_columns[name]) for name in OUTPUTS]
+        published.dropped = [tuple(r) for r in together(left_out.collect, *writes)[0]]
     if report:
         spark.createDataFrame(published.dropped, DROP_REPORT).coalesce(1).write.mode("overwrite").parquet(report)
     return published

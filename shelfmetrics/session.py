@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -99,6 +102,16 @@ def local_path(path: str) -> str:
     return path
 
 
+def together(*steps: Callable[[], object]) -> list:
+    """Run steps that do not need each other at the same time; the first failure is raised once all have ended.
+
+    Writing a small table keeps few cores busy, so the writes of one job share the cluster.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(step)) for step in steps]
+    return [one.result() for one in started]
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
