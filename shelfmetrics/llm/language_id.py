@@ -120,7 +120,8 @@ def fit(column: pa.ChunkedArray, labels: np.ndarray, languages: list[str], idf:
     if vectors:
         logits = np.array([value @ model.weights[used] for used, value in vectors[::5]])
         own = labels[::5]
-        loss = {t: -np.log(_softmax(logits / t)[np.arange(len(own)), own] + 1e-12).mean() for t in np.geomspace(0.1, 10, 60)}
+        # From high to low: where all texts are told apart ever more clearly, the first that gets as good as certain counts.
+        loss = {t: -np.log(_softmax(logits / t)[np.arange(len(own)), own] + 1e-12).mean() for t in np.geomspace(1e3, 1e-3, 240)}
         model.temperature = float(min(loss, key=loss.get))
     return model
 

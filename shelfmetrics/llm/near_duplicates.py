@@ -10,8 +10,9 @@ steps, none of which forms all pairs of a group:
 2. *Chosen paths.* Each of several independent trees deals the documents to nodes
    by a minwise shingle. Nodes that are still large branch again, by further
    minwise shingles that the path itself selects; similar documents stay together
-   with high probability, others part. Small nodes are compared exhaustively by
-   sketch. With similarity s a pair shares a root of one of t trees with
+   with high probability, others part. A large node whose members mostly resemble its
+   first document would only be copied from branch to branch, so it goes to the
+   clusters as a whole. Small nodes are compared exhaustively by sketch. With similarity s a pair shares a root of one of t trees with
    probability 1 - (1-s)^t, over 0.999997 for s = 0.8 and t = 8.
 3. *Clusters.* What the nodes suggest is joined to clusters, generously: members of
    a node that stays large after all branchings are joined without comparison.
@@ -42,6 +43,8 @@ SAMPLES = 128
 # Members of a node that are compared with each other; larger nodes branch.
 NODE_SIZE = 500
 LEVELS = 3
+# Share of a large node's members like its first document from which on it branches no more.
+MOSTLY_ALIKE = 0.8
 # A sketch of 128 samples is off by 0.18 or more in one of a million pairs.
 SKETCH_SLACK = 0.17
 # Shingles of the clusters that one task confirms at a time.
@@ -144,19 +147,36 @@ def _node_links(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return compare
 
 
+def _alike(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Of members beside the sketch of their node's first document: whether the two are alike."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, SAMPLES) for c in ("sketch", "first_sketch"))
+            yield pa.record_batch([batch["node"], pa.array(((one == other).mean(axis=1) >= least).astype(np.int32))], names=["node", "alike"])
+
+    return compare
+
+
 def _suggested_links(classes: DataFrame, least: float, node_size: int) -> DataFrame:
     """Links that the nodes of all trees suggest between the first documents of the classes."""
     nodes = classes.select("doc_id", "sketch", F.posexplode("roots").alias("tree", "root")).select("doc_id", "sketch", F.xxhash64("tree", "root").alias("node"))
-    small, dense = [], None
+    small, dense = [], []
     for level in range(LEVELS + 1):
         large = materialize(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("src")).where(F.col("n") > node_size), "large_nodes")
         if large.isEmpty():
             small.append(nodes)
             break
         small.append(nodes.join(large, "node", "left_anti"))
-        inside = nodes.join(large, "node")
+        inside = materialize(nodes.join(large, "node"), "large_node_members")
+        if level < LEVELS:
+            firsts = inside.where("src = doc_id").select("node", F.col("sketch").alias("first_sketch"))
+            compared = inside.join(firsts, "node").select("node", "sketch", "first_sketch").mapInArrow(_alike(least), "node bigint, alike int")
+            settled = materialize(compared.groupBy("node").agg(F.avg("alike").alias("share")).where(F.col("share") >= MOSTLY_ALIKE).select("node"), "copied_nodes")
+            dense.append(inside.join(settled, "node", "left_semi"))
+            inside = inside.join(settled, "node", "left_anti")
         if level == LEVELS:
-            dense = inside.where("src != doc_id").select("src", F.col("doc_id").alias("dst"))
+            dense.append(inside)
         else:
             chosen = F.array_distinct(F.array(*[F.pmod(F.xxhash64("node", F.lit(k)), F.lit(SAMPLES)).cast("int") for k in range(2)]))
             paths = inside.select("doc_id", "sketch", "node", F.explode(chosen).alias("sample"))
@@ -165,7 +185,8 @@ def _suggested_links(classes: DataFrame, least: float, node_size: int) -> DataFr
     ranges = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = reduce(DataFrame.unionByName, small).repartition(ranges, "node").sortWithinPartitions("node", "doc_id")
     links = members.mapInArrow(_node_links(least), "src bigint, dst bigint")
-    return links if dense is None else links.unionByName(dense)
+    whole = [members.where("src != doc_id").select("src", F.col("doc_id").alias("dst")) for members in dense]
+    return reduce(DataFrame.unionByName, whole, links)
 
 
 class _Sets:

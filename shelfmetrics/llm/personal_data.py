@@ -34,9 +34,14 @@ _GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WITH_USER = re.compile(r"://[^\s/@\"'<>]++@[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s\"'<>]*)?")
 # What may stand between the word that announces an identifier and the identifier.
-_BETWEEN = r"(?:[ \t]++(?i:no|number|id)\b\.?)?[ \t]*+[:=#]?+[ \t]*+[\"']?+"
-_IDENTIFIER = re.compile(_BETWEEN + "([A-Za-z0-9][A-Za-z0-9-]{5,})")
-_IBAN = re.compile(_BETWEEN + "([A-Za-z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Za-z0-9]){11,30})")  # 34 characters at most by the standard
+_BETWEEN = r"(?![A-Za-z])[\"']?+(?:[ \t]++(?i:no|number|id)\b\.?)?[ \t]*+(?P<sign>[:=#]?+)[ \t]*+(?P<quote>[\"']?+)"
+_IDENTIFIER = re.compile(_BETWEEN + r"(?P<value>[^\s\"'<>:=#][^\s\"'<>]*+)")
+_LEAST_IDENTIFIER = 6
+_CLOSING = ".,;:!?)]}"
+# What tells a secret without many digits from a word of prose.
+_UNLIKE_WORDS = re.compile("[0-9_=$@!%&*+]|[a-z][A-Z]")
+_LINE_END = re.compile(r"[ \t]*+(?:[\r\n]|\Z)")
+_IBAN = re.compile(_BETWEEN + "(?P<value>[A-Za-z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Za-z0-9]){11,30})")  # 34 characters at most by the standard
 _IBAN_LENGTHS = {
     country: length
     for length, countries in {
@@ -59,8 +64,8 @@ def _iban_after(text: str, at: int) -> tuple[int, int] | None:
     """Place of the international account number that a cue ending at ``at`` announces, in groups or in one piece."""
     if not (found := _IBAN.match(text, at)):
         return None
-    places = [k for k in range(found.start(1), found.end(1)) if text[k].isalnum()]
-    length = _IBAN_LENGTHS.get(found[1][:2].upper(), 0)
+    places = [k for k in range(*found.span("value")) if text[k].isalnum()]
+    length = _IBAN_LENGTHS.get(found["value"][:2].upper(), 0)
     if not 0 < length <= len(places) or text[places[length - 1] + 1 : places[length - 1] + 2].isalnum():
         return None
     number = "".join(text[k] for k in places[:length])
@@ -69,6 +74,23 @@ def _iban_after(text: str, at: int) -> tuple[int, int] | None:
     return places[0], places[length - 1] + 1
 
 
+def _identifies(text: str, cue: str, found: re.Match, value: str) -> bool:
+    """Whether what follows a cue is an identifier rather than prose.
+
+    Five digits always make one. Passwords and tokens may do without: then they are
+    assigned, quoted, alone on the rest of their line, or unlike a word.
+    """
+    if len(value) < _LEAST_IDENTIFIER:
+        return False
+    if sum(map(str.isdigit, value)) >= 5:
+        return True
+    if cue not in ("password", "token"):
+        return False
+    if found["sign"] == "=" or found["quote"]:
+        return True
+    return found["sign"] == ":" and bool(_UNLIKE_WORDS.search(value) or _LINE_END.match(text, found.end()))
+
+
 @lru_cache(maxsize=1)
 def _anchors():
     import ahocorasick
@@ -129,7 +151,8 @@ def spans_of(text: str) -> list[tuple[str, int, int]]:
             if iban := _iban_after(text, last + 1):
                 add("account", *iban)
             elif rest := _IDENTIFIER.match(text, last + 1):
-                add("account", rest.start(1), rest.end(1), sum(map(str.isdigit, rest[1])) >= 5)
+                value, start = rest["value"].rstrip(_CLOSING), rest.start("value")
+                add("account", start, start + len(value), _identifies(text, text[at : last + 1].lower(), rest, value))
     return [span for kind in KINDS for span in found[kind]]
 
 

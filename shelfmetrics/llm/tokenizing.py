@@ -10,9 +10,9 @@ from functools import lru_cache
 # Words remembered by one Python worker, about 200 bytes each.
 REMEMBERED_WORDS = 600_000
 
-# A space with another space on either side may be merged with it by a
-# tokenizer, so a text is cut at single spaces only.
-_SINGLE_SPACE = re.compile(r"(?<! ) (?! )")
+# White space beside a space may be merged with it by a tokenizer, so a text is cut
+# only at spaces between two other characters.
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Letters, then something that starts with ASCII punctuation: tokenizers part them there.
 _ENDING = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~].*)", re.DOTALL)
 
@@ -24,8 +24,8 @@ class WordwiseEncoder:
     single space, and a space belongs to the word after it. A text is thus the
     sequence of its first word and further words with a leading space, and each
     may be looked up where it was seen before. Punctuation after a word is looked
-    up by itself, since a word occurs with several endings. Texts that name special
-    tokens are ordinary text.
+    up by itself, since a word occurs with several endings. The ids are those of a
+    plain call for the whole text, which also knows special tokens by their names.
     """
 
     def __init__(self, path: str):
@@ -33,7 +33,6 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
         self._endings: dict[str, bytes] = {}
@@ -73,7 +72,9 @@ class WordwiseEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        parts = _SINGLE_SPACE.split(text) if "  " in text else text.split(" ")
+        parts = text.split(" ")
+        if parts != text.split():
+            parts = _SINGLE_SPACE.split(text)
         known = self._known
         try:
             rest = [known[p] for p in parts[1:]]

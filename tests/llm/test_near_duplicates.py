@@ -49,5 +49,19 @@ def test_equals_brute_force(spark, limits):
     assert got == by_brute_force(rows, 4, 80)
 
 
+@pytest.mark.parametrize("limits", [{}, {"task_shingles": 20_000}])
+def test_a_large_group_of_near_copies_equals_brute_force(spark, limits):
+    rng = random.Random(5)
+    base, rows = [f"w{k}" for k in range(60)], []
+    for k in range(700):
+        own = list(base)
+        for _ in range(rng.randrange(4)):
+            own[rng.randrange(60)] = f"x{rng.randrange(900)}"
+        rows.append((k, " ".join(own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(docs, 4, 80, node_size=50, **limits).collect()}
+    assert got == by_brute_force(rows, 4, 80)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -67,6 +67,22 @@ def test_written_forms_of_account_numbers():
         assert [text[a:b] for k, a, b in spans_of(text) if k == "account"] == [want] * (want is not None), text
 
 
+def test_secrets_are_read_to_their_end():
+    """All of these are made up."""
+    kept = {
+        "password: ab12345_cd98765/efg now": "password: [ACCOUNT] now",
+        "token=ghp_a1b2c3d4e5f6": "token=[ACCOUNT]",
+        "Token: eyJhbGciOi.eyJzdWIiOiIx.c2ln-bmF0, next": "Token: [ACCOUNT], next",
+        "{'password': 'swordfish'}": "{'password': '[ACCOUNT]'}",
+        "Password: swordfish\nUser: x": "Password: [ACCOUNT]\nUser: x",
+        "account: A1-234_567/8.": "account: [ACCOUNT].",
+    }
+    for text, want in kept.items():
+        assert masked(text) == want
+    for prose in ("Your password protects you.", "password: please enter yours here", "The token economy", "tokens: several kinds of them", "account: see below", "Passwords should be long", "token: well-known words"):
+        assert masked(prose) == prose
+
+
 def test_long_secrets_are_masked_whole():
     secret = "a1b2c3d4" * 5000
     assert masked(f"token {secret} end") == "token [ACCOUNT] end"

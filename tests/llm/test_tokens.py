@@ -7,14 +7,16 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from shelfmetrics.llm.packing import pack_documents, packing_patterns
 from shelfmetrics.llm.token_files import read_token_files, token_digests, write_token_files
+from shelfmetrics.llm.tokenizing import encoder
 from shelfmetrics.session import work_dir
 
 TEXTS = [
     None, "", " ", "  ", "a", "Hello  world", "tabs\t and \n lines", "\n x", "x \n y   z ", "naïve café — ünïcode", "<|endoftext|> is text",
-    "é ́x", "it's 'S fine 12345", "word " * 3000, "ends. ", "  b  c", "日本語 テキスト", "a \x00b",
+    "é ́x", "it's 'S fine 12345", "x\n \ny", "line\n ", "a <|endoftext|> b", "a<|endoftext|>b <|startoftext|>", " \u00a0 x \u2003y\x1cz \x1c a", "word " * 3000, "ends. ", "  b  c", "日本語 テキスト", "a \x00b",
 ]
 
 
@@ -26,13 +28,20 @@ def tokenizer_file(name):
 
 
 def plain_ids(path, text):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_any_text_has_the_ids_of_a_plain_call(name):
+    path, rng = tokenizer_file(name), random.Random(7)
+    pieces = [" ", " ", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "a", "Word", "IT'S", "don't", "\u00e9", "e\u0301", "ß", "12", "3.5", "...", "!?", "<|endoftext|>", "<|startoftext|>", "<|", "|>", "日本", "x_y", "-", "\x1c", "\x00", "😀"]
+    plain = Tokenizer.from_file(path)
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randrange(16)))
+        assert np.frombuffer(encoder(path).encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 @pytest.fixture
 def documents(spark):
     order = random.Random(3).sample(range(len(TEXTS)), len(TEXTS))
