@@ -96,7 +96,7 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str
     frames = snapshot_rows(tables, as_of, whole)
     counts = row_counts(frames)
     names = {name: f"{name}_{as_of.isoformat()}.csv" for name in frames}
-    written = together(*[partial(publish_file, spark, df, root, names[name], counts[name]) for name, df in frames.items()])
+    written = together(spark, *[partial(publish_file, spark, df, root, names[name], counts[name]) for name, df in frames.items()])
     rows = [(name, names[name], n, as_of) for name, n in zip(frames, written)]
     return spark.createDataFrame(rows, EXPORT_RESULT)
 

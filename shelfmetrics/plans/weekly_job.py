@@ -216,7 +216,7 @@ def publish_outputs(
     left_out = staged_dropped_rows(sales_days, snapshots, tables["calendar"])
     with refusals():
         writes = [partial(PUBLISHERS[name], outputs[name], published.paths[name], published.partition_columns[name]) for name in OUTPUTS]
-        published.dropped = [tuple(r) for r in together(left_out.collect, *writes)[0]]
+        published.dropped = [tuple(r) for r in together(spark, left_out.collect, *writes)[0]]
     if report:
         spark.createDataFrame(published.dropped, DROP_REPORT).coalesce(1).write.mode("overwrite").parquet(report)
     return published

@@ -102,13 +102,13 @@ def local_path(path: str) -> str:
     return path
 
 
-def together(*steps: Callable[[], object]) -> list:
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that do not need each other at the same time; the first failure is raised once all have ended.
 
     Writing a small table keeps few cores busy, so the writes of one job share the cluster.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(step)) for step in steps]
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [one.result() for one in started]
 
 
