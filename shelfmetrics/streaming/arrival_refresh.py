@@ -114,7 +114,7 @@ def run(
     stream = completions(reader.parquet(folder))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(df, batch_id, output)
+        changelog.write_batch(df, batch_id, output, ["batch_dt"])
         if on_publish is None:
             return
         every = changelog.latest(spark, output, COMPLETIONS, ["batch_dt"])

@@ -56,7 +56,7 @@ def run(
     query = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: changelog.write_batch(df, batch_id, output))
+        .foreachBatch(lambda df, batch_id: changelog.write_batch(df, batch_id, output, KEYS))
         .trigger(availableNow=True)
         .start()
     )
