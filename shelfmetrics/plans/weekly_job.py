@@ -107,7 +107,7 @@ def publish_store_dim(df: DataFrame, path: str, by: str = D.PARTITION_COLUMNS["s
 
 def publish_product_dim(df: DataFrame, path: str, by: str = D.PARTITION_COLUMNS["product_dim"]) -> None:
     """The product dimension, one folder per product name unless told otherwise."""
-    write_partitioned(df, path, by)
+    write_partitioned(df, path, by, small_folders=True)
 
 
 def publish_calendar_dim(df: DataFrame, path: str, by: str = D.PARTITION_COLUMNS["calendar_dim"]) -> None:

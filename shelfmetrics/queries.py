@@ -131,10 +131,10 @@ def weekly_fact_with_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Published dimensions, sinks and sources.
 
-def _publish_and_read(spark: SparkSession, df: DataFrame, name: str, by: str) -> DataFrame:
+def _publish_and_read(spark: SparkSession, df: DataFrame, name: str, by: str, small_folders: bool = False) -> DataFrame:
     path = work_dir(spark, name)
     schema = df.schema
-    write_partitioned(df, path, by)
+    write_partitioned(df, path, by, small_folders)
     return read_partitioned(spark, path, schema, by)
 
 
@@ -143,7 +143,7 @@ def store_dimension_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_dimension_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _publish_and_read(spark, D.product_dim(T.products(spark, sf_dir)), "product_dim", "prod_name")
+    return _publish_and_read(spark, D.product_dim(T.products(spark, sf_dir)), "product_dim", "prod_name", small_folders=True)
 
 
 def calendar_dimension_publish(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,15 +15,19 @@ type (``007`` may be text). Each file therefore states the column and its type i
 the metadata of its first column, so a table can be read knowing only its path.
 
 Writes rebalance on the partition column first, so each folder is written by
-few tasks while adaptive execution still splits a hot value over several.
+few tasks while adaptive execution still splits a hot value over several. That goes by
+bytes, so hundreds of tiny folders end up in one task, which then spends its time on
+opening files. Tables of that kind are packed by row counts instead (:func:`packed`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfmetrics.session import materialize
+
 # Longest value, in UTF-8 bytes, kept as its own folder name. Escaping can
 # triple a byte, so 80 bytes stay below a 255-byte path segment.
 MAX_SAFE_BYTES = 80
@@ -32,6 +36,10 @@ PREFIX_CHARS = 24
 PARTITION_COLUMN, PARTITION_TYPE = "partition_column", "partition_type"
 # What every token ends in, as a LIKE pattern: "~" and 16 digits of the digest.
 TOKEN_PATTERN = "%~" + "_" * 16
+# Opening a file in a new folder takes a task about as long as writing this many rows.
+FOLDER_ROWS = 10_000
+# Rows, or their worth in folders, that one writer task is given at most.
+TASK_ROWS = 5_000_000
 
 
 def value_column(by: str) -> str:
@@ -51,8 +59,33 @@ def is_string(df: DataFrame, by: str) -> bool:
     return isinstance(df.schema[by].dataType, T.StringType)
 
 
-def write_partitioned(df: DataFrame, path: str, by: str) -> None:
-    """Write ``df`` as Parquet partitioned by ``by``, replacing ``path`` whole."""
+def packed(df: DataFrame, by: str, folder_rows: int = FOLDER_ROWS, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``df`` dealt to writer tasks that have about equally much to do.
+
+    All folders lie side by side on a line, each as long as its rows and the cost of opening it.
+    The line is cut into equal pieces, one for each task: a task gets many small folders, and
+    a folder longer than a piece goes to several tasks. ``df`` is read twice, so it should be
+    cheap to compute.
+    """
+    folders = df.groupBy(F.col(by).alias("_folder")).agg((F.count(F.lit(1)) + folder_rows).alias("_length"))
+    folders = materialize(folders, "folder_lengths")
+    total = folders.agg(F.sum("_length")).first()[0]
+    if total is None:
+        return df
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-total // task_rows))
+    # The window holds one row per folder, as does the file system's own listing.
+    end = F.sum("_length").over(Window.orderBy("_folder").rowsBetween(Window.unboundedPreceding, 0))
+    places = folders.select("_folder", "_length", (end - F.col("_length")).alias("_start"))
+    within = F.pmod(F.xxhash64(*df.columns), F.col("_length") - folder_rows)
+    task = F.floor((F.col("_start") + within) / F.lit(total / tasks)).cast("int")
+    return df.join(places, F.col(by).eqNullSafe(F.col("_folder"))).repartitionById(tasks, task).select(*df.columns)
+
+
+def write_partitioned(df: DataFrame, path: str, by: str, small_folders: bool = False) -> None:
+    """Write ``df`` as Parquet partitioned by ``by``, replacing ``path`` whole.
+
+    ``small_folders`` is for tables with few rows for each value of ``by``; see :func:`packed`.
+    """
     first = next((c for c in df.columns if c != by), None)
     if first:
         df = df.withMetadata(first, {PARTITION_COLUMN: by, PARTITION_TYPE: df.schema[by].dataType.simpleString()})
@@ -60,9 +93,9 @@ def write_partitioned(df: DataFrame, path: str, by: str) -> None:
         token = partition_token(F.col(by))
         df = df.withColumn(value_column(by), F.when(token.eqNullSafe(F.col(by)), F.lit(None)).otherwise(F.col(by)))
         df = df.withColumn(by, token)
+    dealt = packed(df, by) if small_folders else df.hint("rebalance", by)
     (
-        df.hint("rebalance", by)
-        .write.mode("overwrite")
+        dealt.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(by)
         .parquet(path)
