@@ -11,7 +11,9 @@ logistic function of the sum and the maximum of these, fitted to the document la
 
 The field is fitted on a bounded sample of labelled documents (``sample`` of each label,
 the ones whose ids hash lowest); the model is a few thousand weights. Scoring reads whole
-texts. A chain is a line of text, and continues in a new one after ``CHAIN_WORDS`` words.
+texts. A chain is a line of text of any length. Scoring works on pieces of a long line side by
+side and hands each the exact messages of the words before and after it (``tag_words``); the field's
+weights are fitted on pieces of ``PIECE_WORDS`` words.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import types as T
 
 from shelfmetrics.llm.text_arrays import ASCII_LOWER, FIRST, Texts, Words, mixed, texts, words
 
-CHAIN_WORDS = 64
+PIECE_WORDS = 64
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 LEAST_SURROUNDINGS = 6
 LEAST_ODDS = 25.0
@@ -75,38 +77,56 @@ def _features(part: Texts, found: Words) -> Iterator[tuple[np.ndarray, np.ndarra
         yield long, mixed(FIRST.spans(sums, found.starts[long], found.starts[long] + n) + np.uint64(n))
 
 
-def _chains(part: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word and length of each chain, longest first."""
+def _lines(part: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and length of each line that has words."""
     n = len(found.starts)
     lines = np.concatenate([[0], np.cumsum(part.data == 10)])[found.starts]
     row = np.repeat(np.arange(len(found.firsts) - 1), np.diff(found.firsts))
     new = np.ones(n, bool)
     new[1:] = (np.diff(lines) != 0) | (np.diff(row) != 0)
     starts = np.flatnonzero(new)
-    place = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
-    starts = np.flatnonzero(place % CHAIN_WORDS == 0)
-    length = np.diff(np.append(starts, n))
-    order = np.argsort(-length, kind="stable")
-    return starts[order], length[order]
+    return starts, np.diff(np.append(starts, n))
+
+
+class _Pieces(NamedTuple):
+    """Pieces of lines, longest first, with the number of each piece's line and its place there."""
+
+    starts: np.ndarray
+    length: np.ndarray
+    line: np.ndarray
+    place: np.ndarray
+
 
+def _pieces(starts: np.ndarray, length: np.ndarray) -> _Pieces:
+    count = -(-length // PIECE_WORDS)
+    line = np.repeat(np.arange(len(length)), count)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
+    size = np.minimum(length[line] - place * PIECE_WORDS, PIECE_WORDS)
+    order = np.argsort(-size, kind="stable")
+    return _Pieces(*(x[order] for x in (starts[line] + place * PIECE_WORDS, size, line, place)))
 
-def forward_backward(score: np.ndarray, starts: np.ndarray, length: np.ndarray, transitions: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+
+def forward_backward(
+    score: np.ndarray, starts: np.ndarray, length: np.ndarray, transitions: np.ndarray, times: np.ndarray | None = None, messages: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability of the toxic tag, and expected numbers of tag changes.
 
     ``score`` is the log odds that the word itself gives; ``transitions[i, j]`` the
     score of tag j after tag i. Chains are ordered by length, so that step t works on
     the first ones only. ``times`` says how often each chain counts in the tag changes.
+    ``messages`` are what each chain's first and last tag receive from words outside it.
     """
     times = np.ones(len(length)) if times is None else times
+    entering, back = np.ones((2, len(length), 2)) if messages is None else messages
     gain, t = np.exp(np.clip(score, -30, 30)), np.exp(transitions)
     ahead = np.zeros((len(score), 2))
     active = np.searchsorted(-length, -np.arange(1, (length[0] if len(length) else 0) + 1), "right")
     for step, n in enumerate(active):
         at = starts[:n] + step
-        before = ahead[at - 1] @ t if step else np.ones((n, 2))
+        before = ahead[at - 1] @ t if step else entering[:n]
         now = before * np.stack([np.ones(n), gain[at]], axis=1)
         ahead[at] = now / now.sum(axis=1, keepdims=True)
-    toxic, changes, back = np.zeros(len(score)), np.zeros((2, 2)), np.ones((len(length), 2))
+    toxic, changes, back = np.zeros(len(score)), np.zeros((2, 2)), back.copy()
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         at = starts[:n] + step
@@ -121,6 +141,49 @@ def forward_backward(score: np.ndarray, starts: np.ndarray, length: np.ndarray,
     return toxic, changes
 
 
+def _messages(score: np.ndarray, pieces: _Pieces, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the first and last tag of each piece receive from the other pieces of its line.
+
+    A piece passes a message on through one matrix of two rows and columns, the product over its
+    words. So a line takes as many steps as it has pieces, and all lines take them together.
+    """
+    entering, leaving = np.ones((2, len(pieces.starts), 2))
+    count = np.bincount(pieces.line)
+    held = np.flatnonzero(count[pieces.line] > 1)
+    if not len(held):
+        return entering, leaving
+    gain, t = np.exp(np.clip(score, -30, 30)), np.exp(transitions)
+    passing, length = np.tile(np.eye(2), (len(held), 1, 1)), pieces.length[held]
+    for step in range(length[0]):
+        n = np.searchsorted(-length, -step, "left")  # pieces that have this word
+        now = passing[:n] @ t if step else passing[:n]
+        now = now * np.stack([np.ones(n), gain[pieces.starts[held[:n]] + step]], axis=1)[:, None, :]
+        passing[:n] = now / now.sum(axis=(1, 2), keepdims=True)
+    # By place in the line, lines of most pieces first: those with a piece at a place are the first ones.
+    order = np.lexsort((pieces.line[held], -count[pieces.line[held]], pieces.place[held]))
+    ends = np.cumsum(np.bincount(pieces.place[held]))
+    steps = np.split(order, ends[:-1])
+    message = np.ones((len(steps[0]), 2))
+    for of in steps:
+        message = message[: len(of)]
+        entering[held[of]] = message
+        message = (message[:, None, :] @ passing[of] @ t)[:, 0]
+        message /= message.sum(axis=1, keepdims=True)
+    message = np.ones((len(steps[0]), 2))
+    for of in reversed(steps):
+        n = len(of)
+        leaving[held[of]] = message[:n]
+        message[:n] = (t @ (passing[of] @ message[:n, :, None]))[:, :, 0]
+        message[:n] /= message[:n].sum(axis=1, keepdims=True)
+    return entering, leaving
+
+
+def tag_words(score: np.ndarray, starts: np.ndarray, length: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Each word's probability of the toxic tag, given the first word and length of each line."""
+    pieces = _pieces(starts, length)
+    return forward_backward(score, pieces.starts, pieces.length, transitions, messages=_messages(score, pieces, transitions))[0]
+
+
 def _document_features(toxic: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """1, the logarithm of the expected number of toxic words, and the highest probability."""
     out = np.zeros((len(firsts) - 1, 3))
@@ -170,8 +233,9 @@ class _Condensed(NamedTuple):
 
 def _condensed(data: list) -> _Condensed:
     """Chains without features differ in length only, so equal ones are counted, not repeated."""
-    ats, whiches, hits, lengths, size, plain = [], [], [], [], 0, np.zeros(CHAIN_WORDS + 1, np.int64)
-    for at, which, tags, starts, length, _ in data:
+    ats, whiches, hits, lengths, size, plain = [], [], [], [], 0, np.zeros(PIECE_WORDS + 1, np.int64)
+    for at, which, tags, lines, _ in data:
+        starts, length, *_ = _pieces(*lines)
         by_place = np.argsort(starts)
         owner = by_place[np.searchsorted(starts[by_place], at, "right") - 1]
         held = np.zeros(len(starts), bool)
@@ -218,7 +282,7 @@ def fit(column: pa.ChunkedArray, labels: np.ndarray, rounds: int = 40) -> Toxici
         tags = np.zeros(len(found.starts), bool)
         tags[at] = True
         tags &= labels[np.repeat(np.arange(len(found.firsts) - 1), np.diff(found.firsts)) + part.first_row] == 1
-        data.append((at, which, tags, *_chains(part, found), found.firsts))
+        data.append((at, which, tags, _lines(part, found), found.firsts))
     # Adaptive gradient ascent on the likelihood of the tags.
     chains, total = _condensed(data), [np.zeros(len(features)), 0.0, np.zeros((2, 2))]
     by_place = np.argsort(chains.starts)
@@ -237,9 +301,9 @@ def fit(column: pa.ChunkedArray, labels: np.ndarray, rounds: int = 40) -> Toxici
         step = [0.5 * g / (np.sqrt(s) + 1e-9) for g, s in zip(gradient, total, strict=True)]
         model.weights, model.bias, model.transitions = model.weights + step[0], model.bias + step[1], model.transitions + step[2]
     documents = []
-    for at, which, tags, starts, length, firsts in data:
+    for at, which, tags, lines, firsts in data:
         score = model.bias + np.bincount(at, model.weights[which], len(tags))
-        documents.append(_document_features(forward_backward(score, starts, length, model.transitions)[0], firsts))
+        documents.append(_document_features(tag_words(score, *lines, model.transitions), firsts))
     model.document = _logistic(np.concatenate(documents), labels)
     return model
 
@@ -278,7 +342,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
             for at, hashes in _features(part, found):
                 rows, which = model.places(hashes)
                 np.add.at(points, at[rows], model.weights[which])
-            toxic, _ = forward_backward(points, *_chains(part, found), model.transitions)
+            toxic = tag_words(points, *_lines(part, found), model.transitions)
             logit = _document_features(toxic, found.firsts) @ model.document
             scores.append(1 / (1 + np.exp(-np.clip(logit, -500, 500))))
             hits = np.flatnonzero(toxic >= 0.5)

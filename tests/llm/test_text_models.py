@@ -10,7 +10,7 @@ from shelfmetrics.llm import quality_model, word_model
 from shelfmetrics.llm.language_id import identify_language, train_language_id
 from shelfmetrics.llm.quality_model import gram_chances, score_quality
 from shelfmetrics.llm.text_arrays import texts
-from shelfmetrics.llm.toxicity import forward_backward, score_toxicity, train_toxicity
+from shelfmetrics.llm.toxicity import forward_backward, score_toxicity, tag_words, train_toxicity
 
 ODD = [None, "", " \n ", "12 345!", "x" * 200_000, "é"]
 
@@ -35,6 +35,18 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(toxic, want) and np.allclose(changes, pairs)
 
 
+def test_long_lines_are_tagged_as_one_chain():
+    rng = np.random.default_rng(1)
+    length = np.array([3, 10_000, 64, 65, 129, 1, 700])
+    starts = np.cumsum(length) - length
+    # Tags that hardly change carry a word's influence far beyond its piece.
+    score, t = rng.normal(scale=0.3, size=length.sum()), np.array([[4.0, -4.0], [-4.0, 4.0]])
+    order = np.argsort(-length)
+    want, _ = forward_backward(score, starts[order], length[order], t)
+    assert np.allclose(tag_words(score, starts, length, t), want, atol=1e-12)
+    assert len(tag_words(np.zeros(0), np.zeros(0, int), np.zeros(0, int), t)) == 0
+
+
 def test_toxicity_of_unseen_documents(spark):
     rng = random.Random(1)
     rows, labels = [], []
