@@ -7,7 +7,9 @@ stands in many different surroundings in toxic documents and hardly any in clean
 (Counting surroundings keeps copies of one document from making all its words toxic.)
 
 Forward-backward gives each word's probability of being toxic. A document's score is a
-logistic function of the sum and the maximum of these, fitted to the document labels.
+logistic function of the sum and the maximum of these, fitted to the document labels. The sum
+takes only what exceeds the probability of a word without any evidence, so a long clean
+document does not add up to a toxic one.
 
 The field is fitted on a bounded sample of labelled documents (``sample`` of each label,
 the ones whose ids hash lowest); the model is a few thousand weights. Scoring reads whole
@@ -184,13 +186,19 @@ def tag_words(score: np.ndarray, starts: np.ndarray, length: np.ndarray, transit
     return forward_backward(score, pieces.starts, pieces.length, transitions, messages=_messages(score, pieces, transitions))[0]
 
 
-def _document_features(toxic: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """1, the logarithm of the expected number of toxic words, and the highest probability."""
+def _background(model: ToxicityModel) -> float:
+    """The highest probability of being toxic that a word gets where no word is a feature."""
+    length = np.arange(1, PIECE_WORDS + 1)
+    return tag_words(np.full(length.sum(), model.bias), np.cumsum(length) - length, length, model.transitions).max()
+
+
+def _document_features(toxic: np.ndarray, firsts: np.ndarray, background: float) -> np.ndarray:
+    """1, the logarithm of the expected number of toxic words beyond the background, and the highest probability."""
     out = np.zeros((len(firsts) - 1, 3))
     out[:, 0] = 1
     full = np.flatnonzero(np.diff(firsts))
     if len(full):
-        out[full, 1] = np.log1p(np.add.reduceat(toxic, firsts[full]))
+        out[full, 1] = np.log1p(np.add.reduceat(np.maximum(toxic - background, 0), firsts[full]))
         out[full, 2] = np.maximum.reduceat(toxic, firsts[full])
     return out
 
@@ -300,10 +308,10 @@ def fit(column: pa.ChunkedArray, labels: np.ndarray, rounds: int = 40) -> Toxici
             total[k] = total[k] + g * g
         step = [0.5 * g / (np.sqrt(s) + 1e-9) for g, s in zip(gradient, total, strict=True)]
         model.weights, model.bias, model.transitions = model.weights + step[0], model.bias + step[1], model.transitions + step[2]
-    documents = []
+    documents, background = [], _background(model)
     for at, which, tags, lines, firsts in data:
         score = model.bias + np.bincount(at, model.weights[which], len(tags))
-        documents.append(_document_features(tag_words(score, *lines, model.transitions), firsts))
+        documents.append(_document_features(tag_words(score, *lines, model.transitions), firsts, background))
     model.document = _logistic(np.concatenate(documents), labels)
     return model
 
@@ -335,7 +343,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """
 
     def tag(column: pa.Array) -> pa.Array:
-        scores, counts, places = [], [], []
+        scores, counts, places, background = [], [], [], _background(model)
         for part in texts(column):
             part, found = _read(part)
             points = np.full(len(found.starts), model.bias)
@@ -343,7 +351,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
                 rows, which = model.places(hashes)
                 np.add.at(points, at[rows], model.weights[which])
             toxic = tag_words(points, *_lines(part, found), model.transitions)
-            logit = _document_features(toxic, found.firsts) @ model.document
+            logit = _document_features(toxic, found.firsts, background) @ model.document
             scores.append(1 / (1 + np.exp(-np.clip(logit, -500, 500))))
             hits = np.flatnonzero(toxic >= 0.5)
             row = np.searchsorted(found.firsts, hits, "right") - 1
