@@ -4,6 +4,10 @@ Each stage takes the session, the documents that the stage before it left, and t
 folder of the tables, and returns documents with the same columns; the last one returns
 the packed sequences. Between stages the documents are written as Parquet to the shared
 work folder, so a lost executor costs one stage at most.
+
+All stages read whole texts of any length and leave other columns as they are. A null or
+empty text is clean, like nothing else and free of leaks, so its row stays, and is packed as its end
+mark alone. Every stage turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,19 +26,22 @@ from shelfmetrics.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents whose toxicity score is below one half; without labels of both kinds all stay."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity("text", model)["score"] < 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
+    """The document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Rows that repeat an id stay or go together.
+    """
     groups = near_duplicate_groups(docs, shingle_words=5, percent=80)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no ten-word window of any benchmark item."""
+    """Documents that hold no ten-word window of any benchmark item; a shorter item is one window."""
     hits = benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"), window=10)
     return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti")
 
