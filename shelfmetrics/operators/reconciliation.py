@@ -21,7 +21,7 @@ def late_sales_lines(sales: DataFrame, postings: DataFrame, calendar: DataFrame)
     """
     days = calendar.where(all_not_null("cal_dt", "yr_wk_num")).select(F.col("cal_dt").alias("trans_dt"), "yr_wk_num").distinct()
     weeks = days.join(week_end_dates(calendar).select("yr_wk_num", "week_end_dt"), "yr_wk_num")
-    posted = postings.where(F.col("posted_dt").isNotNull()).select("trans_id", "posted_dt")
+    posted = postings.where(F.col("posted_dt").isNotNull()).select("trans_id", "posted_dt").hint("shuffle_hash")
     late = sales.join(weeks, "trans_dt").join(posted, "trans_id").where(F.col("posted_dt") > F.col("week_end_dt"))
     return late.select("posted_dt", "yr_wk_num", *sales.columns)
 
