@@ -58,18 +58,14 @@ def sales_by_day(sales: DataFrame) -> DataFrame:
 def snapshot_groups(inventory: DataFrame) -> DataFrame:
     """One row per day, store and product (NULL keys kept as groups), with ``rows`` and ``differs``.
 
-    All rows of a key are equal exactly when, in every column, the values are
-    all NULL or all non-NULL with equal least and greatest value; so one hash
-    aggregation both removes identical repeats and finds differing rows.
+    All rows of a key are equal exactly when the least and the greatest are, NULLs
+    counting as equal; of differing rows the least is returned. Nearly every key has a
+    single row, so adding up before the shuffle would save nothing and hold all keys
+    of an input split in memory: the rows are dealt out by key first.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in SNAPSHOT_COLUMNS:
-        aggs += [F.min(c).alias(c), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
-    differs = F.lit(False)
-    for c in SNAPSHOT_COLUMNS:
-        nn = F.col(f"_nn_{c}")
-        differs = differs | ((nn > 0) & (nn < F.col("rows"))) | F.coalesce(F.col(c) != F.col(f"_hi_{c}"), F.lit(False))
-    return inventory.groupBy(*KEY).agg(*aggs).select(*KEY, *SNAPSHOT_COLUMNS, "rows", differs.alias("differs"))
+    row = F.struct(*SNAPSHOT_COLUMNS)
+    groups = inventory.repartition(*KEY).groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), F.min(row).alias("least"), F.max(row).alias("greatest"))
+    return groups.select(*KEY, "least.*", "rows", (~F.col("least").eqNullSafe(F.col("greatest"))).alias("differs"))
 
 
 def agreeing_snapshots(inventory: DataFrame) -> DataFrame:

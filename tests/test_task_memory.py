@@ -37,6 +37,22 @@ def before_shuffle(df, column):
     return "\n".join(plan[exchange + 1:scan])
 
 
+SNAPSHOT_QUERIES = {
+    "daily_inventory_stage": lambda t: daily.daily_inventory(t["inventory"]),
+}
+
+
+@pytest.mark.parametrize("query", SNAPSHOT_QUERIES)
+def test_snapshots_are_dealt_out_before_they_are_grouped(tables, query):
+    assert "Aggregate" not in before_shuffle(SNAPSHOT_QUERIES[query](tables), "waste_qty")
+
+
+def test_identical_snapshots_merge_and_differing_ones_are_told(spark):
+    rows = [snapshot(1), snapshot(1), snapshot(2, None), snapshot(2, None), snapshot(3), snapshot(3, 6), snapshot(4, None), snapshot(4), snapshot(None), snapshot(None)]
+    groups = daily.snapshot_groups(spark.createDataFrame(rows, INVENTORY))
+    assert {(r.store_key, r.rows, r.differs) for r in groups.collect()} == {(1, 2, False), (2, 2, False), (3, 2, True), (4, 2, True), (None, 2, False)}
+
+
 def test_late_lines_are_not_sorted_to_find_their_posting(spark, tables):
     postings = spark.createDataFrame([(1, DAY)], "trans_id bigint, posted_dt date")
     plan = reconciliation.late_sales_lines(tables["sales"], postings, tables["calendar"])._jdf.queryExecution().executedPlan().toString()
