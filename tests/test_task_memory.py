@@ -40,6 +40,7 @@ def before_shuffle(df, column):
 SNAPSHOT_QUERIES = {
     "daily_inventory_stage": lambda t: daily.daily_inventory(t["inventory"]),
     "stock_transfer_sources": lambda t: daily.agreeing_snapshots(t["inventory"]),
+    "stockout_streaks": lambda t: history.stockout_streaks(daily.daily_inventory(t["inventory"])),
 }
 
 
