@@ -41,6 +41,7 @@ SNAPSHOT_QUERIES = {
     "daily_inventory_stage": lambda t: daily.daily_inventory(t["inventory"]),
     "stock_transfer_sources": lambda t: daily.agreeing_snapshots(t["inventory"]),
     "stockout_streaks": lambda t: history.stockout_streaks(daily.daily_inventory(t["inventory"])),
+    "daily_store_stock_position": lambda t: reports.daily_store_stock_position(daily.daily_inventory(t["inventory"])),
 }
 
 
