@@ -1,13 +1,13 @@
 """Data-quality reports on the raw tables.
 
-Each report is a grouped aggregation, pre-aggregated map-side, over the
-table it checks; lookups against dimensions join the already-reduced keys,
+Each report groups the table it checks. Where groups are large they are
+pre-aggregated map-side, where nearly all are single rows they are sorted; lookups against dimensions join the already-reduced keys,
 never raw lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.columns import all_not_null
@@ -18,12 +18,17 @@ INVENTORY_COLUMNS = [f.name for f in INVENTORY.fields]
 
 
 def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
-    """Sales lines occurring more than once with every column equal (NULL = NULL)."""
-    return (
-        sales.groupBy(*SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
+    """Sales lines occurring more than once with every column equal (NULL = NULL).
+
+    Hardly any line has a copy, so counting before the shuffle would save nothing and
+    hold every line of an input split in memory. Equal lines are sorted side by side
+    instead, and the last of them tells their number.
+    """
+    copies = Window.partitionBy(*SALES_COLUMNS).orderBy("trans_id")
+    lines = sales.select(
+        *SALES_COLUMNS, F.row_number().over(copies).cast("bigint").alias("copies"), F.lead(F.lit(True), 1, False).over(copies).alias("_more")
     )
+    return lines.where(~F.col("_more") & (F.col("copies") > 1)).drop("_more")
 
 
 def orphan_sales_keys(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

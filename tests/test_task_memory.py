@@ -61,3 +61,9 @@ def test_late_lines_are_not_sorted_to_find_their_posting(spark, tables):
     plan = reconciliation.late_sales_lines(tables["sales"], postings, tables["calendar"])._jdf.queryExecution().executedPlan().toString()
     join = next(text for text in plan.splitlines() if "Join [trans_id" in text)
     assert "ShuffledHashJoin" in join
+
+
+def test_copies_of_lines_are_counted_after_the_shuffle(spark):
+    found = quality.duplicate_sales_lines(spark.createDataFrame([line(1), line(1), line(1), line(2), line(2, 3), line(None), line(None)], SALES))
+    assert "Aggregate" not in before_shuffle(found, "ship_cost")
+    assert {(r.trans_id, r.copies) for r in found.collect()} == {(1, 3), (None, 2)}
