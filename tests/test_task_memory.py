@@ -42,6 +42,7 @@ SNAPSHOT_QUERIES = {
     "stock_transfer_sources": lambda t: daily.agreeing_snapshots(t["inventory"]),
     "stockout_streaks": lambda t: history.stockout_streaks(daily.daily_inventory(t["inventory"])),
     "daily_store_stock_position": lambda t: reports.daily_store_stock_position(daily.daily_inventory(t["inventory"])),
+    "stock_carry_forward": lambda t: history.stock_carry_forward(daily.daily_sales(t["sales"]), daily.daily_inventory(t["inventory"])),
 }
 
 
