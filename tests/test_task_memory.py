@@ -4,9 +4,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from shelfmetrics.operators import daily, history, quality, reconciliation, reports
 from shelfmetrics.schemas import CALENDAR, INVENTORY, PRODUCT, SALES
+from shelfmetrics.session import work_dir
+from shelfmetrics.sources.csv import OPEN_WRITERS_CONF, write_csv_files
 
 DAY = dt.date(2023, 1, 1)
 
@@ -69,3 +72,12 @@ def test_copies_of_lines_are_counted_after_the_shuffle(spark):
     found = quality.duplicate_sales_lines(spark.createDataFrame([line(1), line(1), line(1), line(2), line(2, 3), line(None), line(None)], SALES))
     assert "Aggregate" not in before_shuffle(found, "ship_cost")
     assert {(r.trans_id, r.copies) for r in found.collect()} == {(1, 3), (None, 2)}
+
+
+def test_rows_are_not_sorted_by_file(spark, monkeypatch):
+    open_writers, write = [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, *a, **b: (open_writers.append(int(spark.conf.get(OPEN_WRITERS_CONF))), write(self, *a, **b))[1])
+    path, before = work_dir(spark, "open_writers"), spark.conf.get(OPEN_WRITERS_CONF)
+    write_csv_files(spark.range(100).coalesce(1), path, 50)
+    assert open_writers[0] > 1 and spark.conf.get(OPEN_WRITERS_CONF) == before
+    assert sorted(r.id for r in spark.read.csv(path, header=True, schema="id long").collect()) == list(range(100))
