@@ -47,6 +47,7 @@ SNAPSHOT_QUERIES = {
     "daily_store_stock_position": lambda t: reports.daily_store_stock_position(daily.daily_inventory(t["inventory"])),
     "stock_carry_forward": lambda t: history.stock_carry_forward(daily.daily_sales(t["sales"]), daily.daily_inventory(t["inventory"])),
     "dead_stock_pairs": lambda t: history.dead_stock_pairs(daily.daily_sales(t["sales"]), daily.daily_inventory(t["inventory"]), t["calendar"]),
+    "promotion_stockout_risk": lambda t: reports.promotion_stockout_risk(t["inventory"], t["product"], t["calendar"]),
 }
 
 
