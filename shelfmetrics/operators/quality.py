@@ -72,17 +72,20 @@ def out_of_calendar_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def inventory_key_conflicts(inventory: DataFrame) -> DataFrame:
-    """Keys with several snapshot rows; conflicting when those rows differ."""
-    rows = (
-        inventory.where(all_not_null(*KEY))
-        .groupBy(*INVENTORY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
+    """Keys with several snapshot rows; conflicting when those rows differ.
+
+    The last of a key's ordered rows tells their number and how many are distinct, so
+    no task holds more than the rows it sorts, which can go to disk.
+    """
+    ordered = Window.partitionBy(*KEY).orderBy(*[c for c in INVENTORY_COLUMNS if c not in KEY])
+    rows = inventory.where(all_not_null(*KEY)).select(
+        *KEY,
+        F.row_number().over(ordered).cast("bigint").alias("total_rows"),
+        F.dense_rank().over(ordered).cast("bigint").alias("distinct_rows"),
+        F.lead(F.lit(True), 1, False).over(ordered).alias("_more"),
     )
-    return (
-        rows.groupBy(*KEY)
-        .agg(F.sum("n").cast("bigint").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("total_rows") >= 2)
-        .select(*KEY, "total_rows", "distinct_rows", (F.col("distinct_rows") > 1).alias("conflicting"))
+    return rows.where(~F.col("_more") & (F.col("total_rows") >= 2)).select(
+        *KEY, "total_rows", "distinct_rows", (F.col("distinct_rows") > 1).alias("conflicting")
     )
 
 

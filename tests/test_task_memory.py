@@ -75,6 +75,13 @@ def test_copies_of_lines_are_counted_after_the_shuffle(spark):
     assert {(r.trans_id, r.copies) for r in found.collect()} == {(1, 3), (None, 2)}
 
 
+def test_conflicts_are_counted_after_the_shuffle(spark):
+    rows = [snapshot(1), snapshot(1), snapshot(2), snapshot(2, None), snapshot(2), snapshot(3), snapshot(None), snapshot(None)]
+    found = quality.inventory_key_conflicts(spark.createDataFrame(rows, INVENTORY))
+    assert "Aggregate" not in before_shuffle(found, "waste_qty")
+    assert {(r.store_key, r.total_rows, r.distinct_rows, r.conflicting) for r in found.collect()} == {(1, 2, 1, False), (2, 3, 2, True)}
+
+
 def test_rows_are_not_sorted_by_file(spark, monkeypatch):
     open_writers, write = [], DataFrameWriter.csv
     monkeypatch.setattr(DataFrameWriter, "csv", lambda self, *a, **b: (open_writers.append(int(spark.conf.get(OPEN_WRITERS_CONF))), write(self, *a, **b))[1])
