@@ -12,13 +12,22 @@ from shelfmetrics.plans import load
 from shelfmetrics.schemas import SALES
 from shelfmetrics.session import work_dir
 from shelfmetrics.sources import tables as T
+from shelfmetrics.streaming import arrival_refresh
+
+
+def arrivals_streamed(spark, path):
+    """What the arrival stream makes of the landing files below ``path``."""
+    root = work_dir(spark, "arrivals")
+    arrival_refresh.run(spark, T.stream_source(spark, path, T.LANDING), f"{root}/completions", f"{root}/checkpoint")
+    return arrival_refresh.refresh_history(spark, f"{root}/completions")
 
 
 @pytest.mark.parametrize("query, table", [("streaming_daily_store_sales", T.SALES), ("streaming_stockout_alerts", T.INVENTORY), ("arrival_triggered_refresh", T.LANDING)])
 def test_streams_read_a_folder_of_parts_like_a_single_file(spark, tiny, query, table):
     folder = work_dir(spark, "parts")
     T.read_table(spark, tiny, table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
-    single, parts = (sorted(map(str, getattr(Q, query)(spark, path).collect())) for path in (tiny, folder))
+    run = arrivals_streamed if query == "arrival_triggered_refresh" else getattr(Q, query)
+    single, parts = (sorted(map(str, run(spark, path).collect())) for path in (tiny, folder))
     assert single and parts == single
 
 
