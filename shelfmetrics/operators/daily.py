@@ -7,12 +7,13 @@ stock flags once per sales line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.functions.columns import all_not_null, fail_when, flag01
+from shelfmetrics.functions.columns import all_not_null, col, fail_when, flag01
 from shelfmetrics.schemas import KEY
 
+PAIR = ["store_key", "prod_key"]
 SNAPSHOT_COLUMNS = [
     "inventory_on_hand_qty",
     "inventory_on_order_qty",
@@ -85,18 +86,23 @@ def unique_snapshots(inventory: DataFrame, fail_on_conflict: bool = True, keep_n
     """
     groups = snapshot_groups(inventory if keep_null_keys else inventory.where(all_not_null(*KEY)))
     if fail_on_conflict:
-        message = F.concat(
-            F.lit("differing inventory snapshots for cal_dt="),
-            F.col("cal_dt").cast("string"),
-            F.lit(", store_key="),
-            F.col("store_key").cast("string"),
-            F.lit(", prod_key="),
-            F.col("prod_key").cast("string"),
-        )
-        groups = groups.where(fail_when(all_not_null(*KEY) & F.col("differs"), message))
+        groups = groups.where(agreement("differs"))
     return groups.drop("differs") if keep_null_keys else groups.drop("rows", "differs")
 
 
+def agreement(differs: str | Column) -> Column:
+    """A filter that aborts the job, naming the key, where snapshots of one key differ."""
+    message = F.concat(
+        F.lit("differing inventory snapshots for cal_dt="),
+        F.col("cal_dt").cast("string"),
+        F.lit(", store_key="),
+        F.col("store_key").cast("string"),
+        F.lit(", prod_key="),
+        F.col("prod_key").cast("string"),
+    )
+    return fail_when(all_not_null(*KEY) & col(differs), message)
+
+
 def daily_inventory(inventory: DataFrame, fail_on_conflict: bool = True) -> DataFrame:
     """Daily stock staging with the stock levels renamed for the weekly metrics."""
     return inventory_stage(unique_snapshots(inventory, fail_on_conflict))
@@ -139,7 +145,11 @@ def daily_fact(
     the day's net units sold, and stock valued at the day's selling price.
     """
     s = daily_sales_df.withColumn("_has_sales", F.lit(True))
-    joined = s.join(daily_inventory_df, KEY, "full")
+    return _flagged_days(s.join(daily_inventory_df, KEY, "full"), low_stock, stock_on_hand_amt)
+
+
+def _flagged_days(joined: DataFrame, low_stock: F.Column | None = None, stock_on_hand_amt: F.Column | None = None, more: tuple[str, ...] = ()) -> DataFrame:
+    """Sales and stock of each day, 0 where nothing was sold, with the stock condition and ``more`` columns."""
     has_sales = F.col("_has_sales").isNotNull()
 
     def from_sales(c: str) -> F.Column:
@@ -154,6 +164,7 @@ def daily_fact(
         "ordered_stock_qty",
         "snapshot_dt",
         F.coalesce(F.col("out_of_stock_flg"), F.lit(0)).alias("out_of_stock_flg"),
+        *more,
     )
     if low_stock is None:
         low_stock = (F.col("out_of_stock_flg") == 0) & (F.col("stock_on_hand_qty") < F.col("sales_qty"))
@@ -166,6 +177,32 @@ def daily_fact(
     )
 
 
+def daily_fact_by_item(sales_days: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The daily fact of :func:`sales_by_day` and of snapshots as they come, dealt out by store and product.
+
+    Rows are those of :func:`daily_fact`, but NULL keys stay as groups, and ``lines`` and
+    ``rows`` count the sales lines and snapshots of each. Differing snapshots of a key
+    abort the job. A join would have to shuffle both sides by day, and then its rows again
+    for any work by week; here all days of an item meet in one task at once.
+    """
+    sold = sales_days.select(*KEY, F.struct("sales_qty", "sales_amt", "cost_amt", "lines").alias("sold"))
+    held = inventory.select(*KEY, F.struct(*SNAPSHOT_COLUMNS).alias("held"))
+    days = sold.unionByName(held, allowMissingColumns=True).repartition(*PAIR).groupBy(*KEY).agg(
+        F.max("sold").alias("sold"), F.min("held").alias("least"), F.max("held").alias("greatest"), F.count("held").alias("rows")
+    )
+    joined = days.where(agreement(~F.col("least").eqNullSafe(F.col("greatest")))).select(
+        *KEY,
+        "sold.*",
+        F.when(F.col("sold").isNotNull(), True).alias("_has_sales"),
+        F.col("least.inventory_on_hand_qty").alias("stock_on_hand_qty"),
+        F.col("least.inventory_on_order_qty").alias("ordered_stock_qty"),
+        flag01("least.out_of_stock_flg").alias("out_of_stock_flg"),
+        F.when(F.col("rows") > 0, F.col("cal_dt")).alias("snapshot_dt"),
+        "rows",
+    )
+    return _flagged_days(joined, more=("lines", "rows"))
+
+
 def low_stock_days(daily_fact_df: DataFrame) -> DataFrame:
     """Days an item was in stock but held less than it sold that day."""
     return daily_fact_df.where(F.col("low_stock_flg") == 1).select(

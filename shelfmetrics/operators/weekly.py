@@ -9,7 +9,7 @@ product holding a large share of the lines never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shelfmetrics.functions import metrics as M
 from shelfmetrics.operators.calendar import days_with_week
@@ -46,9 +46,15 @@ def weekly_fact_from_daily(daily_fact_df: DataFrame, calendar: DataFrame, strict
 
 def weekly_fact_from_dated(dated: DataFrame, strict: bool = False) -> DataFrame:
     """As :func:`weekly_fact_from_daily`, from daily rows that have their week; rows without one drop out."""
+    return weekly_groups(dated.where("yr_wk_num IS NOT NULL"), strict)
+
+
+def weekly_groups(dated: DataFrame, strict: bool = False, more: dict[str, Column] | None = None) -> DataFrame:
+    """One row per week, store and product, NULLs among them included, with ``more`` aggregates."""
+    more = more or {}
     agg = (
-        dated.where("yr_wk_num IS NOT NULL").groupBy("yr_wk_num", "week_end_dt", "store_key", "prod_key")
-        .agg(*M.weekly_metrics(strict))
+        dated.groupBy("yr_wk_num", "week_end_dt", "store_key", "prod_key")
+        .agg(*M.weekly_metrics(strict), *[c.alias(name) for name, c in more.items()])
         .withColumnRenamed("week_end_dt", "cal_dt")
     )
     return agg.select(
@@ -70,6 +76,7 @@ def weekly_fact_from_dated(dated: DataFrame, strict: bool = False) -> DataFrame:
         "low_stock_instances",
         "no_stock_instances",
         M.weeks_of_supply(),
+        *more,
     )
 
 

@@ -1,11 +1,11 @@
 """The daily batch job: one snapshot of five tables in, four Parquet tables out.
 
 1. Read the batch's five CSV snapshots with their declared schemas.
-2. Reduce sales and snapshots once to one row per day, store and product,
-   written to the shared work folder for the rest of the job; a day, store and
-   product with differing snapshots aborts the run (the check runs inside that
-   aggregation).
-3. Aggregate the weekly fact with all thirteen metrics.
+2. Reduce sales and snapshots to one row per day, store and product; a day, store
+   and product with differing snapshots aborts the run (the check runs inside
+   that aggregation).
+3. Aggregate these days to weeks with all thirteen metrics, written to the shared
+   work folder together with the numbers of source rows that have no place in the fact.
 4. Publish the store, product and calendar dimensions and the fact as
    partitioned Parquet, each replacing its previous version whole, so a
    rerun yields the same tables.
@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 from shelfmetrics.functions.columns import all_not_null
 from shelfmetrics.operators import daily as DL
 from shelfmetrics.operators import dimensions as D
-from shelfmetrics.operators.calendar import calendar_integrity
-from shelfmetrics.operators.weekly import weekly_fact, weekly_fact_from_daily
+from shelfmetrics.operators.calendar import calendar_integrity, date_weeks
+from shelfmetrics.operators.weekly import WEEKLY_COLUMNS, weekly_groups
 from shelfmetrics.schemas import KEY, SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
 from shelfmetrics.session import materialize, together
 from shelfmetrics.sources.csv import read_csv
@@ -47,6 +47,10 @@ DROP_REPORT = T.StructType([
 ])
 
 
+# Columns that count a table's source rows, and why rows of a table may be left out.
+SOURCE_ROWS = {"sales": "lines", "inventory": "rows"}
+LEFT_OUT = [(table, reason) for table in SOURCE_ROWS for reason in ("null_key", "outside_calendar")]
+
 # Below the folder of the outputs; the leading underscore keeps it from being taken for one.
 REPORT_FOLDER = "_left_out_rows"
 
@@ -131,41 +135,27 @@ def read_batch(spark: SparkSession, manifest: dict[str, str]) -> dict[str, DataF
     return {t: read_csv(spark, manifest[t], SNAPSHOT_SCHEMAS[t]) for t in SNAPSHOT_TABLES}
 
 
-def staged_inputs(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Daily sales totals and de-duplicated snapshots, NULL-key groups included.
+def staged_weeks(tables: dict[str, DataFrame]) -> DataFrame:
+    """The weekly fact's rows, and groups without a key or week, with numbers of left-out source rows.
 
-    Both are written to the shared work folder, so the raw snapshot files are
-    parsed a single time and a lost executor costs nothing: the weekly fact and
-    the report of left-out rows both read these reduced tables.
+    All days of an item are in one task from the first to the last aggregation. The
+    result is written to the shared work folder, so the snapshot files are parsed a
+    single time and a lost executor costs nothing: the published fact and the report
+    of left-out rows both read it.
     """
+    days = DL.daily_fact_by_item(DL.sales_by_day(tables["sales"]), tables["inventory"])
+    dated = days.join(date_weeks(tables["calendar"]), "cal_dt", "left")
+    keyed = all_not_null(*KEY)
+    reasons = {"null_key": ~keyed, "outside_calendar": keyed & F.col("yr_wk_num").isNull()}
+    numbers = {f"{table}_{reason}": F.sum(F.when(reasons[reason], F.col(SOURCE_ROWS[table]))) for table, reason in LEFT_OUT}
     with refusals():
-        snapshots = materialize(DL.unique_snapshots(tables["inventory"], keep_null_keys=True), "stock_days")
-    return materialize(DL.sales_by_day(tables["sales"]), "sales_days"), snapshots
-
-
-def staged_dropped_rows(sales_days: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Rows the weekly fact leaves out, per table and reason, from the staged tables."""
-    days = calendar.where(F.col("cal_dt").isNotNull() & F.col("yr_wk_num").isNotNull()).select(
-        "cal_dt", F.lit(True).alias("_in_calendar")
-    ).distinct()
-
-    def report(df: DataFrame, name: str, count_col: str) -> DataFrame:
-        keyed = df.select(*KEY, count_col).join(days, "cal_dt", "left")
-        null_key = ~all_not_null(*KEY)
-        agg = keyed.agg(
-            F.coalesce(F.sum(F.when(null_key, F.col(count_col))), F.lit(0)).cast("bigint").alias("null_key"),
-            F.coalesce(F.sum(F.when(~null_key & F.col("_in_calendar").isNull(), F.col(count_col))), F.lit(0)).cast("bigint").alias("outside_calendar"),
-        )
-        return agg.select(
-            F.explode(
-                F.array(
-                    F.struct(F.lit(name).alias("table_name"), F.lit("null_key").alias("reason"), F.col("null_key").alias("rows")),
-                    F.struct(F.lit(name).alias("table_name"), F.lit("outside_calendar").alias("reason"), F.col("outside_calendar").alias("rows")),
-                )
-            ).alias("r")
-        ).select("r.*")
-
-    return report(sales_days, "sales", "lines").unionByName(report(snapshots, "inventory", "rows"))
+        return materialize(weekly_groups(dated, more=numbers), "item_weeks")
+
+
+def left_out_rows(weeks: DataFrame) -> list[tuple[str, str, int]]:
+    """Source rows that the weekly fact leaves out, per table and reason."""
+    totals = weeks.agg(*[F.coalesce(F.sum(f"{table}_{reason}"), F.lit(0)) for table, reason in LEFT_OUT]).first()
+    return [(table, reason, int(n)) for (table, reason), n in zip(LEFT_OUT, totals, strict=True)]
 
 
 def require_unique_calendar_dates(calendar: DataFrame, shown: int = 5) -> None:
@@ -181,14 +171,14 @@ def require_unique_calendar_dates(calendar: DataFrame, shown: int = 5) -> None:
         raise UnfitSnapshot(f"calendar lists dates more than once: {listed}")
 
 
-def chosen_columns(outputs: dict[str, DataFrame], requested: dict[str, str]) -> dict[str, str]:
+def chosen_columns(outputs: dict[str, list[str]], requested: dict[str, str]) -> dict[str, str]:
     """The partition column of each output, as requested or the usual one."""
     if unknown := sorted(set(requested) - set(outputs)):
         raise ValueError(f"no such outputs: {', '.join(unknown)}")
     chosen = {}
-    for name, df in outputs.items():
+    for name, columns in outputs.items():
         by = requested.get(name) or D.PARTITION_COLUMNS[name]
-        found = [c for c in df.columns if c.lower() == by.lower()]
+        found = [c for c in columns if c.lower() == by.lower()]
         if not found:
             raise ValueError(f"{name} has no column {by} to partition by")
         chosen[name] = found[0]
@@ -207,16 +197,14 @@ def publish_outputs(
         "calendar_dim": D.calendar_dim(tables["calendar"]),
     }
     # The fact's columns do not depend on its rows, so a bad request is refused before any work.
-    columns = {**outputs, "weekly_fact": weekly_fact(tables["sales"], tables["inventory"], tables["calendar"])}
+    columns = {name: df.columns for name, df in outputs.items()} | {"weekly_fact": WEEKLY_COLUMNS}
     published = Published(dict(folders), chosen_columns(columns, partition_columns))
-    sales_days, snapshots = staged_inputs(tables)
-    daily = DL.daily_fact(sales_days.where(all_not_null(*KEY)).drop("lines"), DL.inventory_stage(snapshots.drop("rows")))
-    outputs["weekly_fact"] = weekly_fact_from_daily(daily, tables["calendar"])
+    weeks = staged_weeks(tables)
+    outputs["weekly_fact"] = weeks.where(all_not_null("yr_wk_num", "store_key", "prod_key")).select(*WEEKLY_COLUMNS)
     published.schemas = {name: outputs[name].schema for name in OUTPUTS}
-    left_out = staged_dropped_rows(sales_days, snapshots, tables["calendar"])
     with refusals():
         writes = [partial(PUBLISHERS[name], outputs[name], published.paths[name], published.partition_columns[name]) for name in OUTPUTS]
-        published.dropped = [tuple(r) for r in together(spark, left_out.collect, *writes)[0]]
+        published.dropped = together(spark, partial(left_out_rows, weeks), *writes)[0]
     if report:
         spark.createDataFrame(published.dropped, DROP_REPORT).coalesce(1).write.mode("overwrite").parquet(report)
     return published

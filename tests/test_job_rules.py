@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shelfmetrics import queries as Q
+from shelfmetrics.operators import daily
+from shelfmetrics.plans import weekly_job
 from shelfmetrics.schemas import CALENDAR, INVENTORY, PRODUCT, SALES, STORE
 from shelfmetrics.session import work_dir
 
@@ -64,3 +66,22 @@ def test_rows_of_every_date_reach_the_report(spark):
     published = Q.publish_batch(spark, root, "report")
     report = spark.read.parquet(f"{published.paths['weekly_fact'].rsplit('/', 1)[0]}/_left_out_rows")
     assert {tuple(r) for r in report.collect()} == {("sales", "null_key", 1), ("sales", "outside_calendar", 2), ("inventory", "null_key", 0), ("inventory", "outside_calendar", 1)}
+
+
+def test_days_by_item_are_the_daily_fact_and_need_one_shuffle_of_snapshots(spark):
+    sales = spark.createDataFrame([sale(3, 1), sale(3, 2), sale(4, 1), (1, None, 1, *sale(5, 1)[3:])], SALES)
+    stocks = spark.createDataFrame([snapshot(3, 1), snapshot(3, 1), snapshot(6, 0)], INVENTORY)
+    got = daily.daily_fact_by_item(daily.sales_by_day(sales), stocks)
+    want = daily.daily_fact(daily.daily_sales(sales), daily.daily_inventory(stocks))
+    assert sorted(map(str, got.where("prod_key IS NOT NULL").select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    assert {(r.cal_dt, r.prod_key, r.lines, r.rows) for r in got.collect()} == {(day(3), 1, 2, 2), (day(4), 1, 1, 0), (day(5), None, 1, 0), (day(6), 1, None, 1)}
+    plan = got.groupBy("store_key", "prod_key").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2  # sales by day, then everything by item
+
+
+def test_the_job_stages_weeks_not_days(spark, monkeypatch):
+    staged, materialize = [], weekly_job.materialize
+    monkeypatch.setattr(weekly_job, "materialize", lambda df, name: staged.append(df.columns) or materialize(df, name))
+    root = table_set(spark, [sale(3, 1), sale(4, 1)], [snapshot(3, 1)], WEEKS)
+    assert [r.row_count for r in Q.configured_weekly_run(spark, root).where("table_name = 'weekly_fact'").collect()] == [1]
+    assert len(staged) == 1 and "yr_wk_num" in staged[0]
