@@ -14,7 +14,7 @@ from shelfmetrics.operators import daily as DL
 from shelfmetrics.operators import dimensions as D
 from shelfmetrics.plans.weekly_job import OUTPUTS, Published
 from shelfmetrics.sources import fs
-from shelfmetrics.sources.parquet import PARTITION_COLUMN, PARTITION_TYPE, TOKEN_PATTERN, stored_schema, value_column
+from shelfmetrics.sources.parquet import PARTITION_COLUMN, PARTITION_TYPE, TOKEN_PATTERN, shared_listing, stored_schema, value_column
 
 
 def discover_outputs(spark: SparkSession, root: str) -> Published:
@@ -83,6 +83,8 @@ def catalog_outputs(spark: SparkSession, published: Published, prefix: str = "")
             f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (`{by}`) LOCATION '{published.paths[out]}'"
         )
         spark.catalog.recoverPartitions(table)
+        with shared_listing(spark):  # the session remembers the files found for this first row
+            spark.table(table).isEmpty()
         if exact_view:
             spark.sql(f"CREATE OR REPLACE VIEW {names[out]} AS {exact_values_sql(table, published.schemas[out].fieldNames(), by)}")
     return names

@@ -43,3 +43,19 @@ def test_sql_returns_exact_values_and_prunes_folders(spark):
     plan = one._jdf.queryExecution().executedPlan().toString()
     filters = [line.split("PartitionFilters: [")[1].split("]")[0] for line in plan.splitlines() if "PartitionFilters: [" in line]
     assert any("Gala Apples" in f for f in filters) and all("prod_name" in f for f in filters)
+
+
+def test_tasks_list_many_folders_each(spark):
+    folders = 5 * spark.sparkContext.defaultParallelism + 40
+    products = spark.range(folders).selectExpr("id AS prod_key", "concat('item ', id) AS prod_name")
+    out = Published({"product_dim": tempfile.mkdtemp(prefix="shelfmetrics-catalog-")}, {"product_dim": "prod_name"}, {"product_dim": products.schema})
+    write_partitioned(products, out.paths["product_dim"], "prod_name", small_folders=True)
+    sc, status = spark.sparkContext, spark.sparkContext.statusTracker()
+    sc.setJobGroup("listing", "read a table of many folders")
+    try:
+        assert spark.table(catalog_outputs(spark, out, prefix="listed_")["product_dim"]).count() == folders
+        assert out.read(spark, "product_dim").count() == folders
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < folders
