@@ -56,6 +56,22 @@ def sales_by_day(sales: DataFrame) -> DataFrame:
     )
 
 
+# Rows that a task sorts at most, about 100 MB of snapshots.
+SORTED_ROWS = 500_000
+
+
+def dealt_by_key(inventory: DataFrame) -> DataFrame:
+    """Snapshots dealt out by day, store and product, to more tasks the more rows there are.
+
+    Left to itself, Spark merges what it shuffles into large parts, and each is sorted in
+    memory. Rows are counted from the files' statistics and, where rows are filtered, the
+    filter's columns.
+    """
+    tasks = -(-inventory.count() // SORTED_ROWS)
+    few = tasks <= inventory.sparkSession.sparkContext.defaultParallelism
+    return inventory.repartition(*KEY) if few else inventory.repartition(tasks, *KEY)
+
+
 def snapshot_groups(inventory: DataFrame) -> DataFrame:
     """One row per day, store and product (NULL keys kept as groups), with ``rows`` and ``differs``.
 
@@ -65,7 +81,7 @@ def snapshot_groups(inventory: DataFrame) -> DataFrame:
     of an input split in memory: the rows are dealt out by key first.
     """
     row = F.struct(*SNAPSHOT_COLUMNS)
-    groups = inventory.repartition(*KEY).groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), F.min(row).alias("least"), F.max(row).alias("greatest"))
+    groups = dealt_by_key(inventory).groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), F.min(row).alias("least"), F.max(row).alias("greatest"))
     return groups.select(*KEY, "least.*", "rows", (~F.col("least").eqNullSafe(F.col("greatest"))).alias("differs"))
 
 

@@ -56,6 +56,14 @@ def test_snapshots_are_dealt_out_before_they_are_grouped(tables, query):
     assert "Aggregate" not in before_shuffle(SNAPSHOT_QUERIES[query](tables), "waste_qty")
 
 
+@pytest.mark.parametrize("query", SNAPSHOT_QUERIES)
+def test_more_snapshots_are_sorted_by_more_tasks(spark, tables, monkeypatch, query):
+    monkeypatch.setattr(daily, "SORTED_ROWS", 2)
+    tables["inventory"] = spark.createDataFrame([snapshot(n) for n in range(99)], INVENTORY)
+    plan = SNAPSHOT_QUERIES[query](tables)._jdf.queryExecution().executedPlan().toString()
+    assert ", 50), REPARTITION_BY_NUM" in plan
+
+
 def test_identical_snapshots_merge_and_differing_ones_are_told(spark):
     rows = [snapshot(1), snapshot(1), snapshot(2, None), snapshot(2, None), snapshot(3), snapshot(3, 6), snapshot(4, None), snapshot(4), snapshot(None), snapshot(None)]
     groups = daily.snapshot_groups(spark.createDataFrame(rows, INVENTORY))
