@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from shelfmetrics.llm.packing import pack_documents, packing_patterns
 from shelfmetrics.llm.token_files import read_token_files, token_digests, write_token_files
-from shelfmetrics.llm.tokenizing import encoder
+from shelfmetrics.llm.tokenizing import WordwiseEncoder, encoder
 from shelfmetrics.session import work_dir
 
 TEXTS = [
@@ -42,6 +42,18 @@ def test_any_text_has_the_ids_of_a_plain_call(name):
         assert np.frombuffer(encoder(path).encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_at_line_breaks_are_encoded_once(name):
+    path, rng = tokenizer_file(name), random.Random(8)
+    letters = [chr(c) for c in range(0xC0, 0x180)]
+    words = ["".join(rng.choices(letters, k=4)) + end for end in ("", ".") for _ in range(30)]
+    own, plain = WordwiseEncoder(path), Tokenizer.from_file(path)
+    for a in words:
+        text = " ".join(f"{a}\n{b}" for b in words)
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(own._known) <= 4 * len(words)  # not one for every pair of neighbours
+
+
 @pytest.fixture
 def documents(spark):
     order = random.Random(3).sample(range(len(TEXTS)), len(TEXTS))
