@@ -67,9 +67,14 @@ def dealt_by_key(inventory: DataFrame) -> DataFrame:
     memory. Rows are counted from the files' statistics and, where rows are filtered, the
     filter's columns.
     """
-    tasks = -(-inventory.count() // SORTED_ROWS)
-    few = tasks <= inventory.sparkSession.sparkContext.defaultParallelism
-    return inventory.repartition(*KEY) if few else inventory.repartition(tasks, *KEY)
+    return dealt(inventory, inventory.count(), KEY)
+
+
+def dealt(df: DataFrame, rows: int, keys: list[str]) -> DataFrame:
+    """Rows dealt out by ``keys`` for sorting, to more tasks the more ``rows`` there are."""
+    tasks = -(-rows // SORTED_ROWS)
+    few = tasks <= df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(*keys) if few else df.repartition(tasks, *keys)
 
 
 def snapshot_groups(inventory: DataFrame) -> DataFrame:

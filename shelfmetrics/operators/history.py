@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.columns import all_not_null
+from shelfmetrics.operators.daily import dealt
 from shelfmetrics.schemas import KEY
 
 PAIR = ["store_key", "prod_key"]
@@ -99,12 +100,13 @@ def sales_without_snapshot(daily_sales: DataFrame, daily_inventory: DataFrame) -
     )
 
 
-def stock_carry_forward(daily_sales: DataFrame, daily_inventory: DataFrame) -> DataFrame:
+def stock_carry_forward(daily_sales: DataFrame, daily_inventory: DataFrame, rows: int = 0) -> DataFrame:
     """As-of join: each daily sales row with the latest snapshot on or before its day.
 
     Sales days and snapshot days of an item are merged into one date-ordered
     sequence (a snapshot sorts before a sale of the same day); the last
     snapshot seen so far is carried forward with ``last(..., ignorenulls)``.
+    The more ``rows`` of sales and snapshots there are, the more tasks share the sorting.
     """
     s = daily_sales.select(*KEY, "sales_qty", F.lit(1).alias("_kind"), F.lit(None).alias("_snap"))
     i = daily_inventory.select(
@@ -119,7 +121,8 @@ def stock_carry_forward(daily_sales: DataFrame, daily_inventory: DataFrame) -> D
         .orderBy("cal_dt", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    merged = s.unionByName(i).select(*KEY, "sales_qty", "_kind", F.last("_snap", ignorenulls=True).over(w).alias("known"))
+    days = dealt(s.unionByName(i), rows, PAIR)
+    merged = days.select(*KEY, "sales_qty", "_kind", F.last("_snap", ignorenulls=True).over(w).alias("known"))
     return merged.where(F.col("_kind") == 1).select(
         *KEY,
         "sales_qty",

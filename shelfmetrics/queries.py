@@ -422,7 +422,7 @@ def sales_without_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stock_carry_forward(spark: SparkSession, sf_dir: str) -> DataFrame:
     ds, di, _ = _daily(spark, sf_dir)
-    return history.stock_carry_forward(ds, di)
+    return history.stock_carry_forward(ds, di, T.sales(spark, sf_dir).count() + T.inventory(spark, sf_dir).count())
 
 
 def daily_sales_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,6 +64,14 @@ def test_more_snapshots_are_sorted_by_more_tasks(spark, tables, monkeypatch, que
     assert ", 50), REPARTITION_BY_NUM" in plan
 
 
+def test_more_days_are_put_in_order_by_more_tasks(tables, monkeypatch):
+    monkeypatch.setattr(daily, "SORTED_ROWS", 2)
+    found = history.stock_carry_forward(daily.daily_sales(tables["sales"]), daily.daily_inventory(tables["inventory"]), rows=99)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 50), REPARTITION_BY_NUM") == 1 and "Window" in plan
+    assert [(r.known_snapshot_dt, r.known_stock_qty) for r in found.collect()] == [(DAY, 5)]
+
+
 def test_identical_snapshots_merge_and_differing_ones_are_told(spark):
     rows = [snapshot(1), snapshot(1), snapshot(2, None), snapshot(2, None), snapshot(3), snapshot(3, 6), snapshot(4, None), snapshot(4), snapshot(None), snapshot(None)]
     groups = daily.snapshot_groups(spark.createDataFrame(rows, INVENTORY))
