@@ -54,6 +54,14 @@ def test_words_at_line_breaks_are_encoded_once(name):
     assert len(own._known) <= 4 * len(words)  # not one for every pair of neighbours
 
 
+def test_spellings_that_a_tokenizer_takes_as_equal_are_encoded_once():
+    path = tokenizer_file("word_bpe_49k.json")
+    own, plain = WordwiseEncoder(path), Tokenizer.from_file(path)
+    for text in ("salted Évian", "SALTED ÉVIAN", "Évian\nSalted\nÉVIAN", "\tSaltED  évian "):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert set(own._known) == {"salted", "évian"}
+
+
 @pytest.fixture
 def documents(spark):
     order = random.Random(3).sample(range(len(TEXTS)), len(TEXTS))
