@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.columns import all_not_null
-from shelfmetrics.operators.daily import agreeing_snapshots
+from shelfmetrics.operators.daily import agreeing_snapshots, dealt
 from shelfmetrics.schemas import KEY
 from shelfmetrics.session import materialize
 
@@ -46,14 +46,18 @@ def grid_cell(latitude: Column, longitude: Column, reach_km: float, shift: tuple
 
 
 def _nearest_within(missing: DataFrame, held: DataFrame, positions: DataFrame, reach_km: float) -> DataFrame:
-    """For each missing item the nearest store that has it, if one is within reach."""
+    """For each missing item the nearest store that has it, if one is within reach.
+
+    The more items are missing or held, the more tasks share the sorting that brings them together.
+    """
     own = grid_cell(F.col("latitude"), F.col("longitude"), reach_km)
     steps = (-1, 0, 1)
     around = F.array(*[grid_cell(F.col("latitude"), F.col("longitude"), reach_km, (x, y, z)) for x in steps for y in steps for z in steps])
     taken = positions.select(own.alias("cell")).distinct()
     looking = positions.select("*", F.explode(around).alias("cell")).join(taken, "cell", "left_semi")
     there = positions.select(F.col("store_key").alias("from_store_key"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), own.alias("cell"))
-    pairs = missing.join(looking, "store_key").join(held.join(there, "from_store_key"), ["cal_dt", "prod_key", "cell"])
+    wanted, offered, meeting = missing.join(looking, "store_key"), held.join(there, "from_store_key"), ["cal_dt", "prod_key", "cell"]
+    pairs = dealt(wanted, wanted.count() + offered.count(), meeting).join(offered, meeting)
     far = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
     found = pairs.select(*KEY, F.struct(far.alias("distance_km"), "from_store_key", "from_stock_qty").alias("best")).where((F.col("best.distance_km") <= reach_km) & (F.col("from_store_key") != F.col("store_key")))
     return found.groupBy(*KEY).agg(F.min("best").alias("best"))

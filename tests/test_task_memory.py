@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from shelfmetrics.operators import daily, history, quality, reconciliation, reports
+from shelfmetrics.operators import daily, history, quality, reconciliation, reports, transfers
 from shelfmetrics.schemas import CALENDAR, INVENTORY, PRODUCT, SALES
 from shelfmetrics.session import work_dir
 from shelfmetrics.sources.csv import OPEN_WRITERS_CONF, write_csv_files
@@ -72,6 +72,16 @@ def test_more_days_are_put_in_order_by_more_tasks(tables, monkeypatch):
     assert [(r.known_snapshot_dt, r.known_stock_qty) for r in found.collect()] == [(DAY, 5)]
 
 
+def test_more_items_look_for_the_nearest_store_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(daily, "SORTED_ROWS", 2)
+    missing = spark.createDataFrame([(DAY, 1, n) for n in range(60)], "cal_dt date, store_key long, prod_key long")
+    held = missing.selectExpr("cal_dt", "prod_key", "2L AS from_store_key", "5 AS from_stock_qty")
+    positions = spark.createDataFrame([(1, 50.0, 8.0), (2, 50.0, 8.1)], "store_key long, latitude double, longitude double")
+    found = transfers._nearest_within(missing, held, positions, 25.0)
+    assert "), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.prod_key, r.best.from_store_key) for r in found.collect()} == {(n, 2) for n in range(60)}
+
+
 def test_identical_snapshots_merge_and_differing_ones_are_told(spark):
     rows = [snapshot(1), snapshot(1), snapshot(2, None), snapshot(2, None), snapshot(3), snapshot(3, 6), snapshot(4, None), snapshot(4), snapshot(None), snapshot(None)]
     groups = daily.snapshot_groups(spark.createDataFrame(rows, INVENTORY))
